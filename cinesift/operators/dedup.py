@@ -1,0 +1,22 @@
+"""Keep-first deduplication by a source-order column."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def keep_first(df: DataFrame, key: str, order: str, copies: str | None = None) -> DataFrame:
+    """One row per ``key`` (NULL keys form one group): the row with the smallest ``order``.
+
+    An aggregate rather than a window: ``min_by`` combines map-side before the
+    shuffle, so a key scraped many times costs one partial row per task.
+    ``copies`` names an optional column with the group's row count.
+    """
+    others = [c for c in df.columns if c != key]
+    aggs = [F.min_by(F.struct(*others), F.col(order)).alias("_first")]
+    if copies:
+        aggs.append(F.count("*").alias(copies))
+    out = df.groupBy(key).agg(*aggs)
+    return out.select(key, *[F.col(f"_first.`{c}`").alias(c) for c in others],
+                      *([copies] if copies else []))
