@@ -23,7 +23,8 @@ RECOMMENDED_CONF = {
 def build_session(app_name: str = "cinesift", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
