@@ -7,11 +7,12 @@ beside the job they describe; this module only gathers them by job name.
 
 from __future__ import annotations
 
-from cinesift.plans import catalog, ratings
+from cinesift.plans import catalog, loads, ratings, wiki
+from cinesift.streaming import ratings as streams
 
 
 def reference_sql() -> dict[str, str]:
     found: dict[str, str] = {}
-    for module in (ratings, catalog):
+    for module in (wiki, catalog, ratings, loads, streams):
         found.update(getattr(module, "REFERENCE_SQL", {}))
     return found

@@ -115,3 +115,82 @@ def catalog_ids(catalog: DataFrame) -> DataFrame:
     ident = X.to_long_strict(F.col("id"))
     return catalog.select(ident.alias("id")).where(F.col("id").isNotNull()).distinct()
 
+
+
+# ---- reference SQL (DuckDB), over the raw film_catalog table ---------------------------------
+
+_NULL_TOKENS_SQL = ", ".join("'" + t + "'" for t in ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "#N/A"))
+
+
+def _nulled(c: str) -> str:
+    return f"CASE WHEN \"{c}\" IN ({_NULL_TOKENS_SQL}) THEN NULL ELSE \"{c}\" END"
+
+
+_CATALOG_COLUMN_NAMES = (
+    "id", "adult", "belongs_to_collection", "budget", "genres", "homepage", "imdb_id",
+    "original_language", "original_title", "overview", "popularity", "poster_path",
+    "production_companies", "production_countries", "release_date", "revenue", "runtime",
+    "spoken_languages", "status", "tagline", "title", "video", "vote_average", "vote_count",
+)
+
+CATALOG_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE ({_nulled(c)}) IS NULL) AS null_count, "
+    f"count(*) AS row_count FROM film_catalog" for c in _CATALOG_COLUMN_NAMES)
+
+CATALOG_REPEATED_IDS_SQL = """
+SELECT id, sum(n) AS rows, count(*) AS distinct_rows
+FROM (SELECT *, count(*) AS n FROM film_catalog GROUP BY ALL)
+GROUP BY id
+HAVING sum(n) >= 2
+"""
+
+EXCLUDED_CATALOG_ROWS_SQL = f"""
+SELECT id, adult,
+       CASE WHEN ({_nulled('adult')}) = 'True' THEN 'adult'
+            WHEN ({_nulled('adult')}) IS NULL THEN 'missing' ELSE 'malformed' END AS reason
+FROM film_catalog
+WHERE ({_nulled('adult')}) IS DISTINCT FROM 'False'
+"""
+
+_NUMERIC = "'\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*'"
+
+CLEAN_CATALOG_SQL = f"""
+WITH kept AS (
+  SELECT {", ".join(_nulled(c) + ' AS "' + c + '"' for c in _CATALOG_COLUMN_NAMES)}
+  FROM film_catalog)
+SELECT CAST(trim(id) AS BIGINT) AS id, imdb_id, title, original_title, original_language, tagline,
+       belongs_to_collection, genres, overview, homepage, poster_path, production_companies,
+       production_countries, spoken_languages, status, CAST(trim(budget) AS BIGINT) AS budget,
+       CASE WHEN regexp_full_match(popularity, {_NUMERIC}) THEN CAST(trim(popularity) AS DOUBLE) END AS popularity,
+       CAST(strptime(release_date, '%Y-%m-%d') AS DATE) AS release_date,
+       CASE WHEN regexp_full_match(revenue, {_NUMERIC}) THEN CAST(trim(revenue) AS DOUBLE) END AS revenue,
+       CASE WHEN regexp_full_match(runtime, {_NUMERIC}) THEN CAST(trim(runtime) AS DOUBLE) END AS runtime,
+       video IS NOT DISTINCT FROM 'True' AS video,
+       CASE WHEN regexp_full_match(vote_average, {_NUMERIC}) THEN CAST(trim(vote_average) AS DOUBLE) END
+         AS vote_average,
+       CASE WHEN regexp_full_match(vote_count, '\\s*[+-]?[0-9]+(\\.0)?\\s*')
+            THEN CAST(regexp_replace(trim(vote_count), '\\.0$', '') AS BIGINT) END AS vote_count
+FROM kept
+WHERE adult = 'False'
+"""
+
+# Rating histogram for the star levels 0.5 to 5.0, attached to every kept catalog row.
+RATED_NON_ADULT_FILMS_SQL = f"""
+WITH kept AS (
+  SELECT CAST(trim(id) AS BIGINT) AS kaggle_id FROM film_catalog WHERE ({_nulled('adult')}) = 'False'),
+hist AS (
+  SELECT movieId, """ + ", ".join(
+    f"count(userId) FILTER (WHERE rating = {x / 2}) AS rating_{x // 2}_{5 * (x % 2)}" for x in range(1, 11)) + """
+  FROM film_ratings WHERE movieId IS NOT NULL AND rating IS NOT NULL GROUP BY movieId)
+SELECT kaggle_id, """ + ", ".join(
+    f"coalesce(rating_{x // 2}_{5 * (x % 2)}, 0) AS rating_{x // 2}_{5 * (x % 2)}" for x in range(1, 11)) + """
+FROM kept LEFT JOIN hist ON kept.kaggle_id = hist.movieId
+"""
+
+REFERENCE_SQL = {
+    "catalog_null_profile": CATALOG_NULL_PROFILE_SQL,
+    "catalog_repeated_ids": CATALOG_REPEATED_IDS_SQL,
+    "excluded_catalog_rows": EXCLUDED_CATALOG_ROWS_SQL,
+    "clean_catalog": CLEAN_CATALOG_SQL,
+    "rated_non_adult_films": RATED_NON_ADULT_FILMS_SQL,
+}

@@ -228,3 +228,16 @@ def refresh_count_check(spark: SparkSession, wiki_path: str, catalog_path: str,
         raise CountMismatch("; ".join(f"{t}: expected {e}, loaded {got}" for t, e, got, _ in bad))
     return spark.createDataFrame(rows, "table_name string, expected_rows bigint, loaded_rows bigint, "
                                        "matches boolean")
+
+
+# ---- reference SQL (DuckDB), over the raw film_ratings table ---------------------------------
+
+# Batches of 1,000,000 consecutive indexes over gap-free 0-based numbering.
+RATINGS_LOAD_AUDIT_SQL = """
+WITH n AS (SELECT count(*) AS total FROM film_ratings)
+SELECT b AS batch, b * 1000000 AS first_index, least((b + 1) * 1000000, total) - 1 AS last_index,
+       least((b + 1) * 1000000, total) - b * 1000000 AS rows, least((b + 1) * 1000000, total) AS total_rows
+FROM n, range(CAST(ceil(total / 1000000) AS BIGINT)) AS t(b)
+"""
+
+REFERENCE_SQL = {"ratings_load_audit": RATINGS_LOAD_AUDIT_SQL}

@@ -83,3 +83,91 @@ def approx_median_rating(ratings: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 def approx_heavy_hitter_films(ratings: DataFrame, min_share: float = 0.01) -> DataFrame:
     return sketches.heavy_hitters(ratings, "movieId", min_share, "share_estimate")
+
+
+# ---- reference SQL (DuckDB), over the raw film_ratings table ----------------------------------
+
+RATING_LEVEL_COUNTS_SQL = """
+SELECT movieId, rating, count(userId) AS ratings
+FROM film_ratings
+WHERE movieId IS NOT NULL AND rating IS NOT NULL
+GROUP BY movieId, rating
+"""
+
+# Wide counts for the star levels 0.5 to 5.0 in half steps.
+RATING_HISTOGRAM_SQL = """
+SELECT movieId,
+""" + ",\n".join(
+    f"  CASE WHEN count_if(rating = {x / 2}) > 0 THEN count(userId) FILTER (WHERE rating = {x / 2}) END "
+    f"AS rating_{x // 2}_{5 * (x % 2)}" for x in range(1, 11)) + """
+FROM film_ratings
+WHERE movieId IS NOT NULL AND rating IS NOT NULL
+GROUP BY movieId
+"""
+
+TYPED_RATINGS_SQL = """
+SELECT userId, movieId, rating, make_timestamp("timestamp" * 1000000) AS rated_at
+FROM film_ratings
+"""
+
+FILM_RATING_STATS_SQL = """
+SELECT movieId, count(*) AS ratings, count(DISTINCT userId) AS raters, avg(rating) AS mean_rating,
+       min("timestamp") AS first_rated, max("timestamp") AS last_rated
+FROM film_ratings
+WHERE rating IS NOT NULL
+GROUP BY movieId
+"""
+
+MOST_RATED_FILMS_SQL = """
+SELECT row_number() OVER (ORDER BY ratings DESC, movieId) AS rank, movieId, ratings
+FROM (SELECT movieId, count(*) AS ratings FROM film_ratings WHERE rating IS NOT NULL GROUP BY movieId)
+ORDER BY ratings DESC, movieId
+LIMIT 20
+"""
+
+MONTHLY_RATING_COUNTS_SQL = """
+SELECT CAST(date_trunc('month', make_timestamp("timestamp" * 1000000)) AS DATE) AS month, rating,
+       count(*) AS ratings
+FROM film_ratings
+WHERE rating IS NOT NULL
+GROUP BY 1, 2
+"""
+
+ORPHAN_RATINGS_SQL = """
+SELECT movieId, count(*) AS ratings
+FROM film_ratings
+WHERE movieId NOT IN (
+  SELECT CAST(trim(id) AS BIGINT) FROM film_catalog
+  WHERE regexp_full_match(id, '\\s*[+-]?[0-9]+\\s*'))
+GROUP BY movieId
+"""
+
+REPEATED_RATING_ROWS_SQL = """
+SELECT userId, movieId, rating, "timestamp", count(*) AS copies
+FROM film_ratings
+GROUP BY ALL
+HAVING count(*) >= 2
+"""
+
+HEAVY_HITTER_FILMS_SQL = """
+SELECT movieId, count(*) / (SELECT count(*) FROM film_ratings) AS share_estimate
+FROM film_ratings
+GROUP BY movieId
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM film_ratings)
+"""
+
+RAW_RATINGS_SQL = """
+SELECT userId, movieId, rating, "timestamp" FROM film_ratings
+"""
+
+REFERENCE_SQL = {
+    "rating_level_counts": RATING_LEVEL_COUNTS_SQL,
+    "rating_histogram": RATING_HISTOGRAM_SQL,
+    "typed_ratings": TYPED_RATINGS_SQL,
+    "film_rating_stats": FILM_RATING_STATS_SQL,
+    "most_rated_films": MOST_RATED_FILMS_SQL,
+    "monthly_rating_counts": MONTHLY_RATING_COUNTS_SQL,
+    "orphan_ratings": ORPHAN_RATINGS_SQL,
+    "repeated_rating_rows": REPEATED_RATING_ROWS_SQL,
+    "approx_heavy_hitter_films": HEAVY_HITTER_FILMS_SQL,
+}

@@ -257,3 +257,74 @@ def wiki_key_frequency(records: DataFrame) -> DataFrame:
 
 def quarantined_wiki_records(records: DataFrame) -> DataFrame:
     return quarantined_records(records)
+
+
+# ---- reference SQL (DuckDB), over the raw wiki_records table ---------------------------------
+
+# Records whose text is exactly one JSON object, as ``obj`` (NULL otherwise).
+_OBJECTS_CTE = """
+objs AS (
+  SELECT src_pos, record,
+         CASE WHEN json_valid(record) THEN CASE WHEN json_type(record) = 'OBJECT' THEN record END END AS obj
+  FROM wiki_records)"""
+
+
+def _has(key: str) -> str:
+    return f"list_contains(json_keys(obj), '{key}')"
+
+
+_IS_FILM = f"({_has('Director')} OR {_has('Directed by')}) AND {_has('imdb_link')} AND NOT {_has('No. of episodes')}"
+_IMDB_ID = ("CASE WHEN json_type(obj, '$.imdb_link') = 'VARCHAR' "
+            "THEN nullif(regexp_extract(json_extract_string(obj, '$.imdb_link'), 'tt[0-9]{7}'), '') END")
+
+QUARANTINED_WIKI_RECORDS_SQL = f"""
+WITH {_OBJECTS_CTE}
+SELECT src_pos, record FROM objs WHERE obj IS NULL
+"""
+
+FILTER_FILM_RECORDS_SQL = f"""
+WITH {_OBJECTS_CTE}
+SELECT src_pos FROM objs WHERE obj IS NOT NULL AND {_IS_FILM}
+"""
+
+EXCLUDED_WIKI_RECORDS_SQL = f"""
+WITH {_OBJECTS_CTE}
+SELECT src_pos, reason FROM (
+  SELECT src_pos,
+         CASE WHEN obj IS NULL THEN 'not_object'
+              WHEN {_has('No. of episodes')} THEN 'series'
+              WHEN NOT ({_has('Director')} OR {_has('Directed by')}) THEN 'no_director'
+              WHEN NOT {_has('imdb_link')} THEN 'no_link' END AS reason
+  FROM objs)
+WHERE reason IS NOT NULL
+"""
+
+EXTRACT_IMDB_ID_SQL = f"""
+WITH {_OBJECTS_CTE}
+SELECT src_pos, {_IMDB_ID} AS imdb_id FROM objs WHERE obj IS NOT NULL
+"""
+
+DEDUP_WIKI_KEEP_FIRST_SQL = f"""
+WITH {_OBJECTS_CTE}
+SELECT {_IMDB_ID} AS imdb_id, min(src_pos) AS src_pos, count(*) AS copies
+FROM objs WHERE obj IS NOT NULL AND {_IS_FILM}
+GROUP BY 1
+"""
+
+WIKI_KEY_FREQUENCY_SQL = f"""
+WITH {_OBJECTS_CTE},
+keyed AS (SELECT obj, unnest(json_keys(obj)) AS key FROM objs WHERE obj IS NOT NULL)
+SELECT key, count(*) AS records,
+       count(*) FILTER (WHERE json_type(obj, '$."' || key || '"') = 'NULL') AS null_records,
+       count(*) FILTER (WHERE json_type(obj, '$."' || key || '"') = 'ARRAY') AS list_records
+FROM keyed GROUP BY key
+"""
+
+REFERENCE_SQL = {
+    "quarantined_wiki_records": QUARANTINED_WIKI_RECORDS_SQL,
+    "filter_film_records": FILTER_FILM_RECORDS_SQL,
+    "excluded_wiki_records": EXCLUDED_WIKI_RECORDS_SQL,
+    "extract_imdb_id": EXTRACT_IMDB_ID_SQL,
+    "dedup_wiki_keep_first": DEDUP_WIKI_KEEP_FIRST_SQL,
+    "wiki_key_frequency": WIKI_KEY_FREQUENCY_SQL,
+}

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinesift.plans.ratings import rating_month
+from cinesift.plans.ratings import (MONTHLY_RATING_COUNTS_SQL, RATING_LEVEL_COUNTS_SQL, RAW_RATINGS_SQL,
+                                    rating_month)
 from cinesift.sources.tables import RATINGS_SCHEMA
 
 # A row may arrive this far behind the newest timestamp seen and still count.
@@ -119,3 +120,11 @@ def finalized_months(spark: SparkSession, log_path: str, late_days: int = LATE_R
     if newest is None:
         return counts
     return counts.where(F.date_add(F.add_months(F.col("month"), 1), late_days) < F.lit(newest))
+
+
+# The final tables once the whole input is consumed equal these batch statements (DuckDB).
+REFERENCE_SQL = {
+    "stream_rating_histogram": RATING_LEVEL_COUNTS_SQL,
+    "stream_monthly_rating_counts": MONTHLY_RATING_COUNTS_SQL,
+    "stream_ratings_append": RAW_RATINGS_SQL,
+}
