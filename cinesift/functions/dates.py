@@ -1,4 +1,4 @@
-"""Free-text release dates to DATE values."""
+"""Free-text release dates to DATE values (``*_sql`` text forms and Column forms)."""
 
 from __future__ import annotations
 
@@ -18,23 +18,31 @@ DATE_FORMS = (
 DATE_TOKEN_PATTERN = "(?dU)(" + "|".join(DATE_FORMS) + ")"
 
 
-def extract_date_token(text: Column) -> Column:
+def date_token_sql(text: str) -> str:
     """The leftmost date-like substring, or NULL."""
-    return F.nullif(F.regexp_extract(text, DATE_TOKEN_PATTERN, 1), F.lit(""))
+    return f"nullif(regexp_extract({text}, r'{DATE_TOKEN_PATTERN}', 1), '')"
 
 
-def parse_date_token(token: Column) -> Column:
-    """Read a token from ``extract_date_token``; NULL when it is no calendar date."""
-    spaced = F.regexp_replace(token, r"(?U)\s", " ")
-    is_form = [F.regexp_like(token, F.lit("(?dU)^" + form + "$")) for form in DATE_FORMS]
-    ymd = F.concat_ws("-", F.substring(token, 1, 4), F.substring(token, 6, 2), F.substring(token, 9, 2))
-    return (F.when(token.isNull(), F.lit(None).cast("date"))
-            .when(is_form[0], F.try_to_date(spaced, "MMMM d, yyyy"))
-            .when(is_form[1], F.try_to_date(ymd, "yyyy-MM-dd"))
-            .when(is_form[2], F.try_to_date(spaced, "MMMM yyyy"))
-            .when(is_form[3], F.try_to_date(F.concat(token, F.lit("-01-01")), "yyyy-MM-dd")))
+def token_date_sql(token: str) -> str:
+    """Read a token from ``date_token``; NULL when it is no calendar date."""
+    spaced = f"regexp_replace({token}, r'(?U)\\s', ' ')"
+    forms = [f"regexp_like({token}, r'(?dU)^{form}$')" for form in DATE_FORMS]
+    ymd = f"concat_ws('-', substring({token}, 1, 4), substring({token}, 6, 2), substring({token}, 9, 2))"
+    return (f"CASE WHEN {token} IS NULL THEN CAST(NULL AS DATE)"
+            f" WHEN {forms[0]} THEN try_to_date({spaced}, 'MMMM d, yyyy')"
+            f" WHEN {forms[1]} THEN try_to_date({ymd}, 'yyyy-MM-dd')"
+            f" WHEN {forms[2]} THEN try_to_date({spaced}, 'MMMM yyyy')"
+            f" WHEN {forms[3]} THEN try_to_date(concat({token}, '-01-01'), 'yyyy-MM-dd') END")
 
 
-def parse_release_date(text: Column) -> Column:
+def extract_date_token(text: str) -> Column:
+    return F.expr(date_token_sql(text))
+
+
+def parse_date_token(token: str) -> Column:
+    return F.expr(token_date_sql(token))
+
+
+def parse_release_date(text: str) -> Column:
     """DATE from scraped release-date text (already flattened to one string)."""
-    return parse_date_token(extract_date_token(text))
+    return F.expr(token_date_sql(date_token_sql(text)))

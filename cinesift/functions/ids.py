@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from cinesift import settings
 
 
-def extract_imdb_id(link_text: Column) -> Column:
+def imdb_id_sql(link_text: str) -> str:
     """First "tt" plus seven digits in the text; an eight-digit id keeps seven. NULL if none."""
-    return F.nullif(F.regexp_extract(link_text, settings.IMDB_ID_PATTERN, 1), F.lit(""))
+    return f"nullif(regexp_extract({link_text}, r'{settings.IMDB_ID_PATTERN}', 1), '')"
+
+
+def extract_imdb_id(link_text: str) -> Column:
+    return F.expr(imdb_id_sql(link_text))

@@ -1,6 +1,8 @@
 """Per-record operators over scraped key maps (``src_pos``, ``rec MAP<STRING,VARIANT>``).
 
 All of them are narrow projections or filters: no shuffle, one pass per record.
+Expressions are built as SQL text over the map column ``rec`` (see
+``functions.variants``), so each output column is one call into the JVM.
 """
 
 from __future__ import annotations
@@ -14,53 +16,72 @@ from cinesift import settings
 from cinesift.functions import variants as V
 
 
-def has_key(rec: Column, key: str) -> Column:
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal for ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def lookup_sql(key: str, rec: str = "rec") -> str:
+    return f"{rec}[{sql_literal(key)}]"
+
+
+def has_key_sql(key: str, rec: str = "rec") -> str:
     """The key is present, even when it holds JSON null."""
-    return F.map_contains_key(rec, F.lit(key))
+    return f"map_contains_key({rec}, {sql_literal(key)})"
 
 
-def film_record_filter(rec: Column,
-                       any_of: Sequence[str] = settings.DIRECTOR_KEYS,
-                       all_of: Sequence[str] = (settings.LINK_KEY,),
-                       none_of: Sequence[str] = (settings.SERIES_KEY,)) -> Column:
+def film_filter_sql(rec: str = "rec",
+                    any_of: Sequence[str] = settings.DIRECTOR_KEYS,
+                    all_of: Sequence[str] = (settings.LINK_KEY,),
+                    none_of: Sequence[str] = (settings.SERIES_KEY,)) -> str:
     """Presence test: some key of ``any_of``, every key of ``all_of``, no key of ``none_of``."""
-    cond = F.lit(False)
-    for k in any_of:
-        cond = cond | has_key(rec, k)
-    for k in all_of:
-        cond = cond & has_key(rec, k)
-    for k in none_of:
-        cond = cond & ~has_key(rec, k)
-    return cond
+    parts = ["(" + " OR ".join(has_key_sql(k, rec) for k in any_of) + ")"]
+    parts += [has_key_sql(k, rec) for k in all_of]
+    parts += [f"NOT {has_key_sql(k, rec)}" for k in none_of]
+    return " AND ".join(parts)
 
 
 def filter_film_records(objects: DataFrame) -> DataFrame:
     """Keep records with a director key and a catalog link, and no episode count."""
-    return objects.where(film_record_filter(F.col("rec")))
+    return objects.where(F.expr(film_filter_sql()))
 
 
-def exclusion_reason(rec: Column) -> Column:
+def exclusion_reason(rec: str = "rec") -> Column:
     """First reason a record is left out, or NULL when it is kept."""
-    director = F.lit(False)
-    for k in settings.DIRECTOR_KEYS:
-        director = director | has_key(rec, k)
-    return (F.when(rec.isNull(), F.lit("not_object"))
-            .when(has_key(rec, settings.SERIES_KEY), F.lit("series"))
-            .when(~director, F.lit("no_director"))
-            .when(~has_key(rec, settings.LINK_KEY), F.lit("no_link")))
+    director = " OR ".join(has_key_sql(k, rec) for k in settings.DIRECTOR_KEYS)
+    return F.expr(f"CASE WHEN {rec} IS NULL THEN 'not_object'"
+                  f" WHEN {has_key_sql(settings.SERIES_KEY, rec)} THEN 'series'"
+                  f" WHEN NOT ({director}) THEN 'no_director'"
+                  f" WHEN NOT {has_key_sql(settings.LINK_KEY, rec)} THEN 'no_link' END")
 
 
-def alt_titles(rec: Column, keys: Iterable[str] = settings.ALT_TITLE_KEYS) -> Column:
+def alt_titles_sql(rec: str = "rec", keys: Iterable[str] = settings.ALT_TITLE_KEYS) -> str:
     """Map of the alternate-title keys present to their values as text arrays; NULL if none."""
-    keys = list(keys)
-    picked = F.map_filter(rec, lambda k, v: k.isin(*keys))
-    as_arrays = F.transform_values(picked, lambda k, v: V.to_text_array(v))
-    return F.when(F.size(picked) > 0, as_arrays)
+    entries = "array_compact(array(" + ", ".join(
+        f"CASE WHEN {has_key_sql(k, rec)} THEN named_struct('key', {sql_literal(k)}, "
+        f"'value', {V.text_array_sql(lookup_sql(k, rec))}) END" for k in keys) + "))"
+    return f"CASE WHEN size({entries}) > 0 THEN map_from_entries({entries}) END"
+
 
+def alt_titles(rec: str = "rec") -> Column:
+    return F.expr(alt_titles_sql(rec))
 
-def normalize(rec: Column,
-              rules: Mapping[str, Sequence[str]] = settings.SYNONYM_RULES,
-              drop_keys: Iterable[str] = settings.ALT_TITLE_KEYS) -> Column:
+
+def normalized_value_sql(key: str, rec: str = "rec",
+                         rules: Mapping[str, Sequence[str]] = settings.SYNONYM_RULES,
+                         drop_keys: Iterable[str] = settings.ALT_TITLE_KEYS) -> str:
+    """The value ``key`` has after ``normalize``, looked up without building the map."""
+    if key in rules:
+        return "coalesce(" + ", ".join(lookup_sql(k, rec) for k in (*rules[key], key)) + ")"
+    folded = {k for sources in rules.values() for k in sources}
+    if key in folded or key in set(drop_keys):
+        return "CAST(NULL AS VARIANT)"
+    return lookup_sql(key, rec)
+
+
+def normalize_sql(rec: str = "rec",
+                  rules: Mapping[str, Sequence[str]] = settings.SYNONYM_RULES,
+                  drop_keys: Iterable[str] = settings.ALT_TITLE_KEYS) -> str:
     """Fold synonym keys into canonical keys and drop the alternate-title keys.
 
     Each canonical key takes the value of its first present source key, its own
@@ -71,32 +92,29 @@ def normalize(rec: Column,
     for target, sources in rules.items():
         removed.add(target)
         removed.update(sources)
-    removed_list = sorted(removed)
-    base = F.map_filter(rec, lambda k, v: ~k.isin(*removed_list))
-    folded = []
-    for target, sources in rules.items():
-        folded += [F.lit(target), F.coalesce(*[rec[k] for k in (*sources, target)])]
-    canonical = F.map_filter(F.create_map(*folded), lambda k, v: v.isNotNull())
-    return F.map_concat(base, canonical)
+    removed_list = ", ".join(sql_literal(k) for k in sorted(removed))
+    base = f"map_filter({rec}, (k, v) -> NOT k IN ({removed_list}))"
+    folded = ", ".join(f"{sql_literal(t)}, {normalized_value_sql(t, rec, rules, drop_keys)}" for t in rules)
+    canonical = f"map_filter(map({folded}), (k, v) -> v IS NOT NULL)"
+    return f"map_concat({base}, {canonical})"
 
 
 def normalize_records(objects: DataFrame) -> DataFrame:
     """``src_pos`` and the normalized ``rec`` of each record."""
-    return objects.select("src_pos", normalize(F.col("rec")).alias("rec"))
+    return objects.select("src_pos", F.expr(normalize_sql()).alias("rec"))
 
 
 def key_values(objects: DataFrame) -> DataFrame:
     """One row per record and key: src_pos, key, is_list, value (text array)."""
     exploded = objects.select("src_pos", F.explode(F.col("rec")).alias("key", "v"))
-    return exploded.select("src_pos", "key", V.is_list(F.col("v")).alias("is_list"),
-                           V.to_text_array(F.col("v")).alias("value"))
+    return exploded.select("src_pos", "key", V.is_list("v").alias("is_list"), V.to_text_array("v").alias("value"))
 
 
 def flattened_values(objects: DataFrame) -> DataFrame:
     """One row per record and key with a non-null value: src_pos, key, text."""
     exploded = objects.select("src_pos", F.explode(F.col("rec")).alias("key", "v"))
-    return (exploded.where(~V.is_missing(F.col("v")))
-            .select("src_pos", "key", V.flatten_text(F.col("v")).alias("text")))
+    return (exploded.where(~V.is_missing("v"))
+            .select("src_pos", "key", V.flatten_text("v").alias("text")))
 
 
 def synonym_collisions(objects: DataFrame,
@@ -104,10 +122,10 @@ def synonym_collisions(objects: DataFrame,
     """Records where two or more keys compete for one canonical key."""
     entries = []
     for target, sources in rules.items():
-        ordered = [*sources, target]
-        present = F.filter(F.array(*[F.lit(k) for k in ordered]), lambda k: F.map_contains_key(F.col("rec"), k))
-        entries.append(F.struct(F.lit(target).alias("target"), present.alias("present_keys")))
-    per_target = objects.select("src_pos", F.explode(F.array(*entries)).alias("c"))
+        present = "array_compact(array(" + ", ".join(
+            f"CASE WHEN {has_key_sql(k)} THEN {sql_literal(k)} END" for k in (*sources, target)) + "))"
+        entries.append(f"named_struct('target', {sql_literal(target)}, 'present_keys', {present})")
+    per_target = objects.select("src_pos", F.expr("explode(array(" + ", ".join(entries) + "))").alias("c"))
     return (per_target.where(F.size("c.present_keys") >= 2)
             .select("src_pos", F.col("c.target").alias("target"),
                     F.col("c.present_keys").alias("present_keys"),
@@ -119,5 +137,5 @@ def key_frequency(objects: DataFrame) -> DataFrame:
     exploded = objects.select(F.explode(F.col("rec")).alias("key", "v"))
     return exploded.groupBy("key").agg(
         F.count("*").alias("records"),
-        F.count_if(F.call_function("is_variant_null", F.col("v"))).alias("null_records"),
-        F.count_if(V.is_list(F.col("v"))).alias("list_records"))
+        F.count_if(F.expr("is_variant_null(v)")).alias("null_records"),
+        F.count_if(V.is_list("v")).alias("list_records"))

@@ -7,7 +7,7 @@ columns over the materialized result, then a projection.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinesift import settings
@@ -37,8 +37,8 @@ NEVER_PRUNED = ("src_pos", "imdb_id")
 SPARSE_SHARE = (9, 10)  # a column at least 9/10 missing is returned all NULL
 
 
-def record_imdb_id(rec: Column) -> Column:
-    return ids.extract_imdb_id(V.string_only(rec[settings.LINK_KEY]))
+def record_imdb_id_sql(rec: str = "rec") -> str:
+    return ids.imdb_id_sql(V.string_only_sql(R.lookup_sql(settings.LINK_KEY, rec)))
 
 
 def film_objects(records: DataFrame) -> DataFrame:
@@ -46,42 +46,54 @@ def film_objects(records: DataFrame) -> DataFrame:
     return R.filter_film_records(object_records(records))
 
 
+def _first_copies(records: DataFrame) -> DataFrame:
+    """First copy (smallest src_pos) of each film id: src_pos, imdb_id, rec, alt_titles."""
+    films = film_objects(records).selectExpr(
+        "src_pos", "rec", f"{R.alt_titles_sql()} AS alt_titles", f"{record_imdb_id_sql()} AS imdb_id")
+    return keep_first(films, "imdb_id", "src_pos")
+
+
 def wiki_typed(records: DataFrame) -> DataFrame:
     """First copy of each film with every clean column, before sparse pruning.
 
     Besides the clean columns it carries, per source key, ``_missing_<col>``
     flags (absent or JSON null), the raw money/date texts and tokens, and the
-    Language value as JSON text.
+    Language value as JSON text. The projection is staged (texts, then tokens,
+    then values) so that each regular expression runs once per value.
     """
-    films = film_objects(records)
-    norm = films.select("src_pos", R.normalize(F.col("rec")).alias("rec"),
-                        R.alt_titles(F.col("rec")).alias("alt_titles"))
-    with_id = norm.withColumn("imdb_id", record_imdb_id(F.col("rec")))
-    first = keep_first(with_id, "imdb_id", "src_pos")
-    rec = F.col("rec")
-    box_text = V.flatten_text(rec["Box office"])
-    budget_text = V.flatten_text(rec["Budget"])
-    date_text = V.flatten_text(rec["Release date"])
-    run_text = V.flatten_text(rec["Running time"])
-    cols = [F.col("src_pos"), F.col("imdb_id")]
-    cols += [V.scalar_text(rec[k]).alias(c) for c, k in TEXT_COLUMNS]
-    cols += [money.parse_money(box_text).alias("box_office"),
-             money.parse_money(budget_text).alias("budget"),
-             dates.parse_release_date(date_text).alias("release_date"),
-             durations.running_minutes(run_text).alias("running_time")]
-    cols += [V.to_text_array(rec[k]).alias(c) for c, k in ARRAY_COLUMNS]
-    cols += [F.col("alt_titles")]
+    first = _first_copies(records)
+
+    def value(key: str) -> str:
+        return R.normalized_value_sql(key)
+
     sources = [*TEXT_COLUMNS, *MONEY_COLUMNS, ("release_date", "Release date"),
                ("running_time", "Running time"), *ARRAY_COLUMNS]
-    cols += [V.is_missing(rec[k]).alias(f"_missing_{c}") for c, k in sources]
-    cols += [F.col("alt_titles").isNull().alias("_missing_alt_titles")]
-    cols += [box_text.alias("_box_office_text"), budget_text.alias("_budget_text"),
-             date_text.alias("_release_text"),
-             money.extract_token(money.strip_citations(money.collapse_range(box_text))).alias("_box_office_token"),
-             money.extract_token(money.strip_citations(money.collapse_range(budget_text))).alias("_budget_token"),
-             dates.extract_date_token(date_text).alias("_release_token"),
-             F.when(~V.is_missing(rec["Language"]), V.json_text(rec["Language"])).alias("_language_json")]
-    return first.select(*cols)
+    texts = first.selectExpr(
+        "src_pos", "imdb_id", "alt_titles",
+        *[f"{V.scalar_text_sql(value(k))} AS {c}" for c, k in TEXT_COLUMNS],
+        *[f"{V.text_array_sql(value(k))} AS {c}" for c, k in ARRAY_COLUMNS],
+        *[f"{V.is_missing_sql(value(k))} AS _missing_{c}" for c, k in sources],
+        "alt_titles IS NULL AS _missing_alt_titles",
+        f"{V.flatten_sql(value('Box office'))} AS _box_office_text",
+        f"{V.flatten_sql(value('Budget'))} AS _budget_text",
+        f"{V.flatten_sql(value('Release date'))} AS _release_text",
+        f"{V.flatten_sql(value('Running time'))} AS _running_text",
+        f"CASE WHEN NOT {V.is_missing_sql(value('Language'))} THEN {V.json_text_sql(value('Language'))} END"
+        " AS _language_json")
+    tokens = texts.selectExpr(
+        "*",
+        f"{money.money_token_sql('_box_office_text')} AS _box_office_token",
+        f"{money.money_token_sql('_budget_text')} AS _budget_token",
+        f"{dates.date_token_sql('_release_text')} AS _release_token",
+        f"{durations.duration_parts_sql('_running_text')} AS _running_parts")
+    typed = tokens.selectExpr(
+        "*",
+        f"{money.token_amount_sql('_box_office_token')} AS box_office",
+        f"{money.token_amount_sql('_budget_token')} AS budget",
+        f"{dates.token_date_sql('_release_token')} AS release_date",
+        f"{durations.parts_minutes_sql('_running_parts')} AS running_time")
+    front = list(CLEAN_COLUMNS)
+    return typed.select(*front, *[c for c in typed.columns if c not in front and c != "_running_parts"])
 
 
 def sparse_columns(typed: DataFrame) -> list[str]:
@@ -95,7 +107,7 @@ def sparse_columns(typed: DataFrame) -> list[str]:
 def clean_wiki_movies(records: DataFrame, typed: DataFrame | None = None) -> DataFrame:
     """One typed row per film id; sparse columns are returned all NULL."""
     if typed is None:
-        typed = materialize(wiki_typed(records))
+        typed = materialize(wiki_typed(records), "wiki_films")
     pruned = set(sparse_columns(typed))
     schema = {f.name: f.dataType for f in typed.schema.fields}
     return typed.select(*[F.lit(None).cast(schema[c]).alias(c) if c in pruned else F.col(c)
@@ -104,17 +116,15 @@ def clean_wiki_movies(records: DataFrame, typed: DataFrame | None = None) -> Dat
 
 def wiki_rejects(typed: DataFrame) -> DataFrame:
     """Values of the clean films that did not convert: (source, row_ref, column, raw_value)."""
-    checks = F.array(
-        F.struct(F.lit("Release date").alias("column"), F.col("_release_text").alias("raw_value"),
-                 (F.col("_release_token").isNotNull() & F.col("release_date").isNull()).alias("bad")),
-        F.struct(F.lit("Box office").alias("column"), F.col("_box_office_text").alias("raw_value"),
-                 (F.col("_box_office_token").isNotNull() & F.col("box_office").isNull()).alias("bad")),
-        F.struct(F.lit("Budget").alias("column"), F.col("_budget_text").alias("raw_value"),
-                 (F.col("_budget_token").isNotNull() & F.col("budget").isNull()).alias("bad")),
-    )
-    return (typed.select(F.col("src_pos"), F.inline(checks)).where("bad")
-            .select(F.lit("wiki_records").alias("source"), F.col("src_pos").cast("string").alias("row_ref"),
-                    "column", "raw_value"))
+    checks = ("array("
+              "named_struct('column', 'Release date', 'raw_value', _release_text,"
+              " 'bad', _release_token IS NOT NULL AND release_date IS NULL),"
+              "named_struct('column', 'Box office', 'raw_value', _box_office_text,"
+              " 'bad', _box_office_token IS NOT NULL AND box_office IS NULL),"
+              "named_struct('column', 'Budget', 'raw_value', _budget_text,"
+              " 'bad', _budget_token IS NOT NULL AND budget IS NULL))")
+    return (typed.selectExpr("src_pos", f"inline({checks})").where("bad")
+            .selectExpr("'wiki_records' AS source", "CAST(src_pos AS STRING) AS row_ref", "column", "raw_value"))
 
 
 # ---- per-record views of the scrape -------------------------------------------------
@@ -129,12 +139,12 @@ def filter_film_records(records: DataFrame) -> DataFrame:
 
 def excluded_wiki_records(records: DataFrame) -> DataFrame:
     parsed = parse_records(records)
-    return (parsed.select("src_pos", R.exclusion_reason(F.col("rec")).alias("reason"))
+    return (parsed.select("src_pos", R.exclusion_reason().alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
 def collect_alt_titles(records: DataFrame) -> DataFrame:
-    return (object_records(records).select("src_pos", R.alt_titles(F.col("rec")).alias("alt_titles"))
+    return (object_records(records).select("src_pos", R.alt_titles().alias("alt_titles"))
             .where(F.col("alt_titles").isNotNull()))
 
 
@@ -147,34 +157,27 @@ def synonym_collisions(records: DataFrame) -> DataFrame:
 
 
 def extract_imdb_id(records: DataFrame) -> DataFrame:
-    return object_records(records).select("src_pos", record_imdb_id(F.col("rec")).alias("imdb_id"))
+    return object_records(records).selectExpr("src_pos", f"{record_imdb_id_sql()} AS imdb_id")
 
 
 def dedup_wiki_keep_first(records: DataFrame) -> DataFrame:
-    films = film_objects(records).select("src_pos", record_imdb_id(F.col("rec")).alias("imdb_id"))
+    films = film_objects(records).selectExpr("src_pos", f"{record_imdb_id_sql()} AS imdb_id")
     return films.groupBy("imdb_id").agg(F.min("src_pos").alias("src_pos"), F.count("*").alias("copies"))
 
 
-def _first_normalized(records: DataFrame) -> DataFrame:
-    films = film_objects(records)
-    norm = films.select("src_pos", R.normalize(F.col("rec")).alias("rec"),
-                        R.alt_titles(F.col("rec")).alias("alt_titles"))
-    with_id = norm.withColumn("imdb_id", record_imdb_id(F.col("rec")))
-    return keep_first(with_id, "imdb_id", "src_pos")
-
-
 def wiki_null_profile(records: DataFrame) -> DataFrame:
     """Per normalized key of the first copies: records missing it, and the record count.
 
     One pass: each record explodes to its keys (plus ``alt_titles`` when present)
     and an aggregate counts the keys with a value; ``row_count`` is one count.
     """
-    first = materialize(_first_normalized(records))
+    first = materialize(_first_copies(records).selectExpr(f"{R.normalize_sql()} AS rec", "alt_titles"),
+                        "wiki_first_copies")
     rows = first.count()
-    keyed = first.select(F.map_concat(
-        F.transform_values(F.col("rec"), lambda k, v: ~V.is_missing(v)),
-        F.when(F.col("alt_titles").isNotNull(), F.create_map(F.lit("alt_titles"), F.lit(True)))
-        .otherwise(F.create_map().cast("map<string,boolean>"))).alias("m"))
+    keyed = first.selectExpr(
+        "map_concat(transform_values(rec, (k, v) -> NOT (v IS NULL OR is_variant_null(v))),"
+        " CASE WHEN alt_titles IS NOT NULL THEN map('alt_titles', true)"
+        " ELSE CAST(map() AS MAP<STRING, BOOLEAN>) END) AS m")
     present = (keyed.select(F.explode("m").alias("key", "has_value")).groupBy("key")
                .agg(F.count_if("has_value").alias("_with_value")))
     return present.select("key", (F.lit(rows) - F.col("_with_value")).cast("bigint").alias("null_count"),
@@ -191,35 +194,35 @@ def flatten_list_values(records: DataFrame) -> DataFrame:
 
 
 def _money_texts(records: DataFrame) -> DataFrame:
-    objs = object_records(records)
-    fields = F.array(*[F.struct(F.lit(f).alias("field"), V.flatten_text(F.col("rec")[f]).alias("raw_text"))
-                       for f in MONEY_FIELDS])
-    return objs.select("src_pos", F.inline(fields)).where(F.col("raw_text").isNotNull())
+    fields = "array(" + ", ".join(
+        f"named_struct('field', {R.sql_literal(f)}, 'raw_text', {V.flatten_sql(R.lookup_sql(f))})"
+        for f in MONEY_FIELDS) + ")"
+    return object_records(records).selectExpr("src_pos", f"inline({fields})").where("raw_text IS NOT NULL")
 
 
 def money_range_upper_bound(records: DataFrame) -> DataFrame:
-    return _money_texts(records).select("src_pos", "field", "raw_text",
-                                        money.collapse_range(F.col("raw_text")).alias("collapsed"))
+    return _money_texts(records).selectExpr("src_pos", "field", "raw_text",
+                                            f"{money.collapse_range_sql('raw_text')} AS collapsed")
 
 
 def strip_citations(records: DataFrame) -> DataFrame:
-    return _money_texts(records).select("src_pos", "field", "raw_text",
-                                        money.strip_citations(F.col("raw_text")).alias("stripped"))
+    return _money_texts(records).selectExpr("src_pos", "field", "raw_text",
+                                            f"{money.strip_citations_sql('raw_text')} AS stripped")
 
 
 def extract_money_token(records: DataFrame) -> DataFrame:
-    cleaned = money.strip_citations(money.collapse_range(F.col("raw_text")))
-    return _money_texts(records).select("src_pos", "field", money.extract_token(cleaned).alias("token"))
+    return _money_texts(records).selectExpr("src_pos", "field", f"{money.money_token_sql('raw_text')} AS token")
 
 
 def parse_money_token(records: DataFrame) -> DataFrame:
-    tokens = extract_money_token(records).where(F.col("token").isNotNull())
-    return tokens.select("src_pos", "field", "token", money.token_amount(F.col("token")).alias("amount"))
+    tokens = extract_money_token(records).where("token IS NOT NULL")
+    return tokens.selectExpr("src_pos", "field", "token", f"{money.token_amount_sql('token')} AS amount")
 
 
 def _field_amount(records: DataFrame, field: str, name: str) -> DataFrame:
-    text = V.flatten_text(F.col("rec")[field])
-    return object_records(records).select("src_pos", money.parse_money(text).alias(name))
+    texts = object_records(records).selectExpr("src_pos", f"{V.flatten_sql(R.lookup_sql(field))} AS text")
+    tokens = texts.selectExpr("src_pos", f"{money.money_token_sql('text')} AS token")
+    return tokens.selectExpr("src_pos", f"{money.token_amount_sql('token')} AS {name}")
 
 
 def wiki_box_office(records: DataFrame) -> DataFrame:
@@ -231,24 +234,25 @@ def wiki_budget(records: DataFrame) -> DataFrame:
 
 
 def _normalized_text(records: DataFrame, key: str) -> DataFrame:
-    norm = R.normalize_records(object_records(records))
-    return norm.select("src_pos", V.flatten_text(F.col("rec")[key]).alias("text"))
+    return object_records(records).selectExpr("src_pos", f"{V.flatten_sql(R.normalized_value_sql(key))} AS text")
 
 
 def wiki_release_date(records: DataFrame) -> DataFrame:
-    return _normalized_text(records, "Release date").select(
-        "src_pos", dates.parse_release_date(F.col("text")).alias("release_date"))
+    tokens = _normalized_text(records, "Release date").selectExpr(
+        "src_pos", f"{dates.date_token_sql('text')} AS token")
+    return tokens.selectExpr("src_pos", f"{dates.token_date_sql('token')} AS release_date")
 
 
 def extract_duration_parts(records: DataFrame) -> DataFrame:
-    texts = _normalized_text(records, "Running time").where(F.col("text").isNotNull())
-    return texts.select("src_pos", durations.duration_parts(F.col("text")).alias("p")).select(
+    texts = _normalized_text(records, "Running time").where("text IS NOT NULL")
+    return texts.selectExpr("src_pos", f"{durations.duration_parts_sql('text')} AS p").select(
         "src_pos", "p.hours", "p.minutes", "p.bare_minutes")
 
 
 def wiki_running_time(records: DataFrame) -> DataFrame:
-    return _normalized_text(records, "Running time").select(
-        "src_pos", durations.running_minutes(F.col("text")).alias("running_time"))
+    parts = _normalized_text(records, "Running time").selectExpr(
+        "src_pos", f"{durations.duration_parts_sql('text')} AS p")
+    return parts.selectExpr("src_pos", f"{durations.parts_minutes_sql('p')} AS running_time")
 
 
 def wiki_key_frequency(records: DataFrame) -> DataFrame:

@@ -80,12 +80,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/cinesift/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Cut the lineage of a result that several actions reuse.
 
-    Uses a reliable checkpoint in the shared checkpoint folder when one is set, so
-    the result survives the loss of executors; otherwise the plan is recomputed.
+    The result is written once as a Parquet table in a fresh folder under the
+    shared checkpoint folder and read back, so later actions neither recompute it
+    nor depend on executors that may be lost. Without a checkpoint folder the plan
+    is returned as it is and recomputed by each action.
     """
-    if checkpoint_dir(df.sparkSession) is None:
+    spark = df.sparkSession
+    if checkpoint_dir(spark) is None:
         return df
-    return df.checkpoint(eager=True)
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -11,44 +11,38 @@ from pyspark.sql import functions as F
 
 from cinesift.session import prepare_session
 
-# JSON string literals, replaced before the structural check so that brackets
-# inside strings do not count.
-_JSON_STRING = r'"(?:[^"\\]|\\.)*"'
+# Closing element appended after the record text. The JSON parser stops after the
+# first complete value, so the text is parsed as the array "[<text>, END]": it is a
+# two-element array ending in END exactly when the text is one JSON value with
+# nothing after it (trailing junk either breaks the array or changes its length).
+END_MARKER = "\u0000cinesift-record-end\u0000"
+_END_JSON = '"\\u0000cinesift-record-end\\u0000"'
 
 
-def _single_object_text(record: Column) -> Column:
-    """True when the text holds exactly one JSON object and nothing after it.
-
-    The JSON parser stops after the first complete value and ignores what follows,
-    so the text is also checked structurally: with string literals removed, the
-    brackets must close to depth zero only once, at the end, and the last
-    non-blank character must be the closing brace.
-    """
-    skeleton = F.regexp_replace(record, _JSON_STRING, '""')
-    brackets = F.regexp_replace(skeleton, r"[^\[\]{}]", "")
-    depth = F.aggregate(
-        F.split(brackets, ""),
-        F.struct(F.lit(0).alias("d"), F.lit(0).alias("z")),
-        lambda acc, ch: F.struct(
-            (acc["d"] + F.when(ch.isin("{", "["), 1).otherwise(-1)).alias("d"),
-            (acc["z"] + F.when(acc["d"] + F.when(ch.isin("{", "["), 1).otherwise(-1) == 0, 1)
-             .otherwise(0)).alias("z")),
-    )
-    tail = F.regexp_replace(skeleton, r"[ \t\r\n]+$", "")
-    return (F.length(brackets) > 0) & (depth["d"] == 0) & (depth["z"] == 1) & tail.endswith("}")
+def record_object(record: Column) -> Column:
+    """The record's key map, or NULL when the text is not exactly one JSON object."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), record, F.lit("\n," + _END_JSON + "]")))
+    parts = wrapped.try_cast("array<variant>")
+    closed = (F.size(parts) == 2) & (F.try_element_at(parts, F.lit(2)).try_cast("string") == F.lit(END_MARKER))
+    first = F.try_element_at(parts, F.lit(1)).try_cast("map<string,variant>")
+    return F.when(closed, first)
 
 
 def parse_records(records: DataFrame, text_col: str = "record") -> DataFrame:
     """Add ``rec``: the record's key map, or NULL when the text is not one JSON object."""
     prepare_session(records.sparkSession)
-    text = F.col(text_col)
-    parsed = F.expr(f"try_cast(try_parse_json(`{text_col}`) as map<string,variant>)")
-    return records.withColumn("rec", F.when(_single_object_text(text), parsed))
+    return records.withColumn("rec", record_object(F.col(text_col)))
 
 
 def object_records(records: DataFrame) -> DataFrame:
-    """``src_pos`` and ``rec`` of the records that are valid JSON objects."""
-    return parse_records(records).where(F.col("rec").isNotNull()).select("src_pos", "rec")
+    """``src_pos`` and ``rec`` of the records that are valid JSON objects.
+
+    The map is produced by a generator (zero or one row per record) rather than a
+    filter, so the optimizer cannot copy the parse into a pushed-down predicate.
+    """
+    parsed = parse_records(records)
+    one = F.when(F.col("rec").isNotNull(), F.array(F.struct(F.col("src_pos"), F.col("rec"))))
+    return parsed.select(F.inline(one))
 
 
 def quarantined_records(records: DataFrame) -> DataFrame:

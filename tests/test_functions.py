@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from cinesift.functions import casts, dates, durations, ids, money
 
-NBSP = " "
+NBSP = "\u00a0"
 
 
-def evaluate(spark, fn, values, kind="string"):
+def evaluate(spark, fn, values, kind="string", column=False):
+    """Apply ``fn`` to a one-column table of ``values``; it receives the column name or Column."""
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], f"i int, v {kind}")
-    return [r[0] for r in df.orderBy("i").select(fn(F.col("v"))).collect()]
+    arg = F.col("v") if column else "v"
+    return [r[0] for r in df.orderBy("i").select(fn(arg)).collect()]
 
 
 MONEY_CASES = [
@@ -114,22 +116,22 @@ def test_imdb_id(spark):
 
 
 def test_catalog_casts(spark):
-    assert evaluate(spark, casts.null_tokens, ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "#N/A", "x", None]) \
+    assert evaluate(spark, casts.null_tokens, ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "#N/A", "x", None], column=True) \
         == [None] * 8 + ["x", None]
-    assert evaluate(spark, casts.to_long_strict, ["12", " 7 ", "12.0", "abc", "1988-09-08", None]) == [
+    assert evaluate(spark, casts.to_long_strict, ["12", " 7 ", "12.0", "abc", "1988-09-08", None], column=True) == [
         12, 7, None, None, None, None]
-    assert evaluate(spark, casts.to_double_lenient, ["81.0", "1e3", "12d", "x", None]) == [81.0, 1000.0, None, None, None]
-    assert evaluate(spark, casts.to_whole_long, ["14.0", "14", "14.5", "x"]) == [14, 14, None, None]
-    assert evaluate(spark, casts.to_iso_date, ["2017-01-05", "2017-1-5", "2017-02-30", None]) == [
+    assert evaluate(spark, casts.to_double_lenient, ["81.0", "1e3", "12d", "x", None], column=True) == [81.0, 1000.0, None, None, None]
+    assert evaluate(spark, casts.to_whole_long, ["14.0", "14", "14.5", "x"], column=True) == [14, 14, None, None]
+    assert evaluate(spark, casts.to_iso_date, ["2017-01-05", "2017-1-5", "2017-02-30", None], column=True) == [
         dt.date(2017, 1, 5), None, None, None]
-    assert evaluate(spark, casts.flag_true, ["True", "False", "true", None]) == [True, False, False, False]
+    assert evaluate(spark, casts.flag_true, ["True", "False", "true", None], column=True) == [True, False, False, False]
 
 
 def test_epoch_to_timestamp_ignores_session_zone(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
-        got = evaluate(spark, casts.epoch_to_timestamp_ntz, [0, 789652800], kind="bigint")
+        got = evaluate(spark, casts.epoch_to_timestamp_ntz, [0, 789652800], kind="bigint", column=True)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [dt.datetime(1970, 1, 1), dt.datetime(1995, 1, 9, 12, 0)]
