@@ -58,3 +58,30 @@ def flag_true(c: Column) -> Column:
 def epoch_to_timestamp_ntz(seconds: Column) -> Column:
     """UTC wall-clock time ``seconds`` after the epoch, independent of the session zone."""
     return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+# ---- SQL text forms, for wide projections -----------------------------------------------------
+
+def _sql_list(values: Iterable[str]) -> str:
+    return ", ".join("'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'" for v in values)
+
+
+def null_tokens_sql(c: str, tokens: Iterable[str] = settings.CATALOG_NULL_TOKENS) -> str:
+    return f"CASE WHEN {c} IN ({_sql_list(tokens)}) THEN NULL ELSE {c} END"
+
+
+def to_long_strict_sql(c: str) -> str:
+    return f"CASE WHEN {c} RLIKE r'{INTEGER_TEXT}' THEN try_cast(trim({c}) AS BIGINT) END"
+
+
+def to_double_lenient_sql(c: str) -> str:
+    return f"CASE WHEN {c} RLIKE r'{NUMERIC_TEXT}' THEN try_cast(trim({c}) AS DOUBLE) END"
+
+
+def to_whole_long_sql(c: str) -> str:
+    return (f"CASE WHEN {c} RLIKE r'{WHOLE_NUMBER_TEXT}' "
+            f"THEN try_cast(regexp_replace(trim({c}), r'\\.0$', '') AS BIGINT) END")
+
+
+def to_iso_date_sql(c: str) -> str:
+    return f"CASE WHEN {c} RLIKE r'{ISO_DATE_TEXT}' THEN try_to_date({c}, 'yyyy-MM-dd') END"

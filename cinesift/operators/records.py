@@ -57,10 +57,10 @@ def exclusion_reason(rec: str = "rec") -> Column:
 
 def alt_titles_sql(rec: str = "rec", keys: Iterable[str] = settings.ALT_TITLE_KEYS) -> str:
     """Map of the alternate-title keys present to their values as text arrays; NULL if none."""
-    entries = "array_compact(array(" + ", ".join(
-        f"CASE WHEN {has_key_sql(k, rec)} THEN named_struct('key', {sql_literal(k)}, "
-        f"'value', {V.text_array_sql(lookup_sql(k, rec))}) END" for k in keys) + "))"
-    return f"CASE WHEN size({entries}) > 0 THEN map_from_entries({entries}) END"
+    wanted = ", ".join(sql_literal(k) for k in keys)
+    picked = f"map_filter({rec}, (k, v) -> k IN ({wanted}))"
+    return (f"CASE WHEN cardinality({picked}) > 0 THEN "
+            f"transform_values({picked}, (k, v) -> {V.text_array_sql('v')}) END")
 
 
 def alt_titles(rec: str = "rec") -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinesift.functions import casts as X
 from cinesift.operators.profile import null_profile
 from cinesift.operators.quality import repeated_keys
+from cinesift.session import materialize
 
 CLEAN_CATALOG_COLUMNS = (
     "id", "imdb_id", "title", "original_title", "original_language", "tagline",
@@ -29,72 +30,95 @@ class CatalogValidationError(ValueError):
         super().__init__(f"{total} catalog values fail strict conversion: {listed}")
 
 
+def _nulled_sql(c: str) -> str:
+    return X.null_tokens_sql(f"`{c}`")
+
+
 def with_null_tokens(catalog: DataFrame) -> DataFrame:
     """Every column with the missing-value tokens turned into NULL."""
-    return catalog.select(*[X.null_tokens(F.col(c)).alias(c) for c in catalog.columns])
+    return catalog.selectExpr(*[f"{_nulled_sql(c)} AS `{c}`" for c in catalog.columns])
 
 
 def kept_rows(catalog: DataFrame) -> DataFrame:
     """Rows whose adult flag is exactly 'False' (after null tokens)."""
-    return with_null_tokens(catalog).where(F.col("adult") == F.lit("False"))
+    return with_null_tokens(catalog).where("adult = 'False'")
+
+
+# Strict rules: column -> SQL condition (over null-token-cleaned text) that rejects the value.
+STRICT_REJECTS = {
+    "budget": f"budget IS NULL OR {X.to_long_strict_sql('budget')} IS NULL",
+    "id": f"{X.to_long_strict_sql('id')} IS NULL",
+    "popularity": f"popularity IS NOT NULL AND {X.to_double_lenient_sql('popularity')} IS NULL",
+    "release_date": f"release_date IS NOT NULL AND {X.to_iso_date_sql('release_date')} IS NULL",
+}
+TYPED = {
+    "id": X.to_long_strict_sql("id"),
+    "budget": X.to_long_strict_sql("budget"),
+    "popularity": X.to_double_lenient_sql("popularity"),
+    "release_date": X.to_iso_date_sql("release_date"),
+    "revenue": X.to_double_lenient_sql("revenue"),
+    "runtime": X.to_double_lenient_sql("runtime"),
+    "vote_average": X.to_double_lenient_sql("vote_average"),
+    "vote_count": X.to_whole_long_sql("vote_count"),
+    "video": "video <=> 'True'",
+}
+
+
+def checked_catalog(catalog: DataFrame) -> DataFrame:
+    """Kept rows with typed columns, the raw id and one ``_bad_<column>`` flag per strict rule."""
+    raw = catalog.selectExpr("*", *[f"`{c}` AS `_raw_{c}`" for c in STRICT_REJECTS])
+    kept = raw.selectExpr(*[f"{_nulled_sql(c)} AS `{c}`" for c in catalog.columns],
+                          *[f"`_raw_{c}`" for c in STRICT_REJECTS]).where("adult = 'False'")
+    return kept.selectExpr(
+        *[f"{TYPED[c]} AS `{c}`" if c in TYPED else f"`{c}`" for c in CLEAN_CATALOG_COLUMNS],
+        *[f"`_raw_{c}`" for c in STRICT_REJECTS],
+        *[f"coalesce({cond}, true) AS `_bad_{c}`" for c, cond in STRICT_REJECTS.items()])
+
+
+def rejects_of(checked: DataFrame) -> DataFrame:
+    """(source, row_ref, column, raw_value) for every flagged value of ``checked_catalog``."""
+    checks = "array(" + ", ".join(
+        f"named_struct('column', '{c}', 'raw_value', `_raw_{c}`, 'bad', `_bad_{c}`)" for c in STRICT_REJECTS) + ")"
+    return (checked.selectExpr("`_raw_id` AS row_ref", f"inline({checks})").where("bad")
+            .selectExpr("'film_catalog' AS source", "row_ref", "column", "raw_value"))
 
 
 def catalog_rejects(catalog: DataFrame) -> DataFrame:
     """Strict-conversion failures among kept rows: (source, row_ref, column, raw_value)."""
-    raw = catalog.select(*[F.col(c).alias(f"_raw_{c}") for c in ("id", "budget", "popularity", "release_date")],
-                         *catalog.columns)
-    nulled = raw.select(*[F.col(c) for c in raw.columns if c.startswith("_raw_")],
-                        *[X.null_tokens(F.col(c)).alias(c) for c in catalog.columns])
-    kept = nulled.where(F.col("adult") == F.lit("False"))
-    checks = F.array(
-        F.struct(F.lit("budget").alias("column"), F.col("_raw_budget").alias("raw_value"),
-                 (F.col("budget").isNull() | ~X.is_integer_text(F.col("budget"))
-                  | X.to_long_strict(F.col("budget")).isNull()).alias("bad")),
-        F.struct(F.lit("id").alias("column"), F.col("_raw_id").alias("raw_value"),
-                 (~X.is_integer_text(F.col("id")) | X.to_long_strict(F.col("id")).isNull()).alias("bad")),
-        F.struct(F.lit("popularity").alias("column"), F.col("_raw_popularity").alias("raw_value"),
-                 (F.col("popularity").isNotNull() & X.to_double_lenient(F.col("popularity")).isNull()).alias("bad")),
-        F.struct(F.lit("release_date").alias("column"), F.col("_raw_release_date").alias("raw_value"),
-                 (F.col("release_date").isNotNull() & X.to_iso_date(F.col("release_date")).isNull()).alias("bad")),
-    )
-    return (kept.select(F.col("_raw_id").alias("row_ref"), F.inline(checks)).where("bad")
-            .select(F.lit("film_catalog").alias("source"), "row_ref", "column", "raw_value"))
+    return rejects_of(checked_catalog(catalog))
 
 
-def validate_catalog(catalog: DataFrame) -> None:
+def validate_checked(checked: DataFrame) -> None:
     """Raise ``CatalogValidationError`` when a kept row fails a strict conversion."""
-    rejects = catalog_rejects(catalog)
+    rejects = rejects_of(checked)
     sample = rejects.limit(ERROR_SAMPLE_ROWS).collect()
     if sample:
         raise CatalogValidationError(rejects.count(), sample)
 
 
+def validate_catalog(catalog: DataFrame) -> None:
+    validate_checked(checked_catalog(catalog))
+
+
 def typed_catalog(catalog: DataFrame) -> DataFrame:
     """Kept rows converted to their types; values failing strict rules become NULL."""
-    kept = kept_rows(catalog)
-    typed = {
-        "id": X.to_long_strict(F.col("id")),
-        "budget": X.to_long_strict(F.col("budget")),
-        "popularity": X.to_double_lenient(F.col("popularity")),
-        "release_date": X.to_iso_date(F.col("release_date")),
-        "revenue": X.to_double_lenient(F.col("revenue")),
-        "runtime": X.to_double_lenient(F.col("runtime")),
-        "vote_average": X.to_double_lenient(F.col("vote_average")),
-        "vote_count": X.to_whole_long(F.col("vote_count")),
-        "video": X.flag_true(F.col("video")),
-    }
-    return kept.select(*[typed[c].alias(c) if c in typed else F.col(c) for c in CLEAN_CATALOG_COLUMNS])
+    return checked_catalog(catalog).select(*CLEAN_CATALOG_COLUMNS)
 
 
 def clean_catalog(catalog: DataFrame, strict: bool = True) -> DataFrame:
-    """Typed non-adult catalog rows; with ``strict`` the bad rows stop the job first."""
+    """Typed non-adult catalog rows; with ``strict`` the bad rows stop the job first.
+
+    The typed rows and their rule flags are computed once (materialized when a
+    checkpoint folder is set); validation and the result both read that table.
+    """
+    checked = materialize(checked_catalog(catalog), "catalog") if strict else checked_catalog(catalog)
     if strict:
-        validate_catalog(catalog)
-    return typed_catalog(catalog)
+        validate_checked(checked)
+    return checked.select(*CLEAN_CATALOG_COLUMNS)
 
 
 def catalog_null_profile(catalog: DataFrame) -> DataFrame:
-    return null_profile(catalog, {c: X.null_tokens(F.col(c)).isNull() for c in catalog.columns})
+    return null_profile(catalog, {c: F.expr(f"{_nulled_sql(c)} IS NULL") for c in catalog.columns})
 
 
 def catalog_repeated_ids(catalog: DataFrame) -> DataFrame:
@@ -103,18 +127,15 @@ def catalog_repeated_ids(catalog: DataFrame) -> DataFrame:
 
 def excluded_catalog_rows(catalog: DataFrame) -> DataFrame:
     """Rows left out for their adult flag, with the reason."""
-    flag = X.null_tokens(F.col("adult"))
-    reason = (F.when(flag == F.lit("True"), F.lit("adult"))
-              .when(flag.isNull(), F.lit("missing")).otherwise(F.lit("malformed")))
-    return (catalog.where(~flag.eqNullSafe(F.lit("False")))
-            .select("id", "adult", reason.alias("reason")))
+    flag = _nulled_sql("adult")
+    return (catalog.where(f"NOT ({flag} <=> 'False')")
+            .selectExpr("id", "adult", f"CASE WHEN {flag} = 'True' THEN 'adult' WHEN {flag} IS NULL THEN 'missing'"
+                                       " ELSE 'malformed' END AS reason"))
 
 
 def catalog_ids(catalog: DataFrame) -> DataFrame:
     """Distinct catalog ids read as integers (text that is not an integer is skipped)."""
-    ident = X.to_long_strict(F.col("id"))
-    return catalog.select(ident.alias("id")).where(F.col("id").isNotNull()).distinct()
-
+    return catalog.selectExpr(f"{X.to_long_strict_sql('id')} AS id").where("id IS NOT NULL").distinct()
 
 
 # ---- reference SQL (DuckDB), over the raw film_catalog table ---------------------------------

@@ -48,9 +48,9 @@ def film_objects(records: DataFrame) -> DataFrame:
 
 def _first_copies(records: DataFrame) -> DataFrame:
     """First copy (smallest src_pos) of each film id: src_pos, imdb_id, rec, alt_titles."""
-    films = film_objects(records).selectExpr(
-        "src_pos", "rec", f"{R.alt_titles_sql()} AS alt_titles", f"{record_imdb_id_sql()} AS imdb_id")
-    return keep_first(films, "imdb_id", "src_pos")
+    films = film_objects(records).selectExpr("src_pos", "rec", f"{record_imdb_id_sql()} AS imdb_id")
+    first = keep_first(films, "imdb_id", "src_pos")
+    return first.selectExpr("src_pos", "imdb_id", "rec", f"{R.alt_titles_sql()} AS alt_titles")
 
 
 def wiki_typed(records: DataFrame) -> DataFrame:
@@ -58,27 +58,26 @@ def wiki_typed(records: DataFrame) -> DataFrame:
 
     Besides the clean columns it carries, per source key, ``_missing_<col>``
     flags (absent or JSON null), the raw money/date texts and tokens, and the
-    Language value as JSON text. The projection is staged (texts, then tokens,
-    then values) so that each regular expression runs once per value.
+    Language value as JSON text. The projection is staged (normalized values,
+    texts, tokens, then typed values) so that every lookup and regular
+    expression runs once per value and each expression stays small.
     """
     first = _first_copies(records)
-
-    def value(key: str) -> str:
-        return R.normalized_value_sql(key)
-
     sources = [*TEXT_COLUMNS, *MONEY_COLUMNS, ("release_date", "Release date"),
                ("running_time", "Running time"), *ARRAY_COLUMNS]
-    texts = first.selectExpr(
+    values = first.selectExpr("src_pos", "imdb_id", "alt_titles",
+                              *[f"{R.normalized_value_sql(k)} AS _v_{c}" for c, k in sources])
+    texts = values.selectExpr(
         "src_pos", "imdb_id", "alt_titles",
-        *[f"{V.scalar_text_sql(value(k))} AS {c}" for c, k in TEXT_COLUMNS],
-        *[f"{V.text_array_sql(value(k))} AS {c}" for c, k in ARRAY_COLUMNS],
-        *[f"{V.is_missing_sql(value(k))} AS _missing_{c}" for c, k in sources],
+        *[f"{V.scalar_text_sql(f'_v_{c}')} AS {c}" for c, _ in TEXT_COLUMNS],
+        *[f"{V.text_array_sql(f'_v_{c}')} AS {c}" for c, _ in ARRAY_COLUMNS],
+        *[f"{V.is_missing_sql(f'_v_{c}')} AS _missing_{c}" for c, _ in sources],
         "alt_titles IS NULL AS _missing_alt_titles",
-        f"{V.flatten_sql(value('Box office'))} AS _box_office_text",
-        f"{V.flatten_sql(value('Budget'))} AS _budget_text",
-        f"{V.flatten_sql(value('Release date'))} AS _release_text",
-        f"{V.flatten_sql(value('Running time'))} AS _running_text",
-        f"CASE WHEN NOT {V.is_missing_sql(value('Language'))} THEN {V.json_text_sql(value('Language'))} END"
+        f"{V.flatten_sql('_v_box_office')} AS _box_office_text",
+        f"{V.flatten_sql('_v_budget')} AS _budget_text",
+        f"{V.flatten_sql('_v_release_date')} AS _release_text",
+        f"{V.flatten_sql('_v_running_time')} AS _running_text",
+        f"CASE WHEN NOT {V.is_missing_sql('_v_language')} THEN {V.json_text_sql('_v_language')} END"
         " AS _language_json")
     tokens = texts.selectExpr(
         "*",
