@@ -154,8 +154,7 @@ def excluded_catalog_rows(spark, folder):
 def rejected_values(spark, folder):
     """Every value that fails conversion, from the catalog and the clean films."""
     records = _wiki(spark, folder)
-    typed = W.wiki_typed(records)
-    return C.catalog_rejects(_catalog(spark, folder)).unionByName(W.wiki_rejects(typed))
+    return C.catalog_rejects(_catalog(spark, folder)).unionByName(W.wiki_rejects(W.wiki_typed(records)))
 
 
 # ---- ratings ------------------------------------------------------------------------------
@@ -279,7 +278,8 @@ def ratings_load_audit(spark, folder):
 def _refresh_targets(spark) -> L.RefreshTargets:
     base = scratch_path(spark, "full_refresh")
     return L.RefreshTargets(ParquetTarget(f"{base}/movies"), L.ratings_target(f"{base}/ratings"),
-                            f"{base}/load_log")
+                            f"{base}/load_log", rejects_path=f"{base}/rejected_values",
+                            quarantine_path=f"{base}/quarantined_wiki_records")
 
 
 def full_refresh_movie_data(spark, folder, targets: L.RefreshTargets | None = None):

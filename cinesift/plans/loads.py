@@ -27,6 +27,7 @@ from cinesift.session import materialize
 from cinesift.sinks.targets import (JdbcTarget, ParquetTarget, Target, append_rows, empty_target,
                                     read_target, replace_partitions)
 from cinesift.sources import tables
+from cinesift.sources.records import quarantined_records
 
 LOADED_RATINGS_SCHEMA = T.StructType([T.StructField("index", T.LongType()), *tables.RATINGS_SCHEMA.fields])
 LOG_SCHEMA = T.StructType([
@@ -182,20 +183,30 @@ class RefreshTargets:
     movies: Target
     ratings: Target
     log_path: str
+    # Folders written beside the targets on every run (optional).
+    rejects_path: str | None = None
+    quarantine_path: str | None = None
 
 
 def full_refresh(spark: SparkSession, wiki_path: str, catalog_path: str, ratings_path: str,
                  targets: RefreshTargets, levels=None) -> DataFrame:
     """Rebuild the movies table and reload the raw ratings.
 
-    Order: build and validate everything (a catalog failure stops the run before
-    any target is touched), empty both targets, write movies, then load ratings
-    in batches. Returns one row per target with its row count after the run.
+    Order: type both film sources and write the rejected-value and quarantine
+    lists; validate (a catalog failure stops the run before any target is
+    touched); empty both targets; write movies; then load ratings in batches.
+    Returns one row per target with its row count after the run.
     """
     records = tables.read_wiki_records(spark, wiki_path)
     catalog = tables.read_film_catalog(spark, catalog_path)
     ratings = tables.read_film_ratings(spark, ratings_path)
-    movies = materialize(M.movies_with_ratings(records, catalog, ratings, levels))
+    prepared = M.prepare_inputs(records, catalog, ratings if levels is None else None)
+    if targets.rejects_path:
+        M.rejects_of(records, prepared).write.mode("overwrite").parquet(targets.rejects_path)
+    if targets.quarantine_path:
+        quarantined_records(records).write.mode("overwrite").parquet(targets.quarantine_path)
+    inputs = M.clean_from_prepared(records, prepared)
+    movies = materialize(M.movies_from_clean(inputs, ratings, levels or prepared.levels), "movies")
     movie_schema = movies.schema
     empty_target(spark, movie_schema, targets.movies)
     empty_target(spark, LOADED_RATINGS_SCHEMA, targets.ratings)

@@ -8,6 +8,7 @@ size is under the broadcast threshold, falling back to a sort-merge join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -34,20 +35,52 @@ class CleanInputs:
     catalog: DataFrame
 
 
+@dataclass
+class PreparedInputs:
+    """Both film sources typed and materialized once, before any validation."""
+    checked_catalog: DataFrame
+    wiki_typed: DataFrame
+    levels: list[float] | None
+
+
+def prepare_inputs(records: DataFrame, catalog: DataFrame, ratings: DataFrame | None = None) -> PreparedInputs:
+    """Type the catalog and the scrape, and find the rating levels.
+
+    These are independent Spark jobs, submitted concurrently so that small inputs
+    do not wait on each other's scheduling.
+    """
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        cat_job = pool.submit(lambda: materialize(C.checked_catalog(catalog), "catalog"))
+        wiki_job = pool.submit(lambda: materialize(W.wiki_typed(records), "wiki_films"))
+        level_job = pool.submit(reshape.discover_levels, ratings) if ratings is not None else None
+        return PreparedInputs(cat_job.result(), wiki_job.result(),
+                              level_job.result() if level_job is not None else None)
+
+
+def rejects_of(records: DataFrame, prepared: PreparedInputs) -> DataFrame:
+    """Every value of both sources that fails conversion."""
+    return C.rejects_of(prepared.checked_catalog).unionByName(W.wiki_rejects(prepared.wiki_typed))
+
+
+def clean_from_prepared(records: DataFrame, prepared: PreparedInputs, strict: bool = True) -> CleanInputs:
+    """Validate the catalog (when ``strict``) and return the clean inputs."""
+    if strict:
+        C.validate_checked(prepared.checked_catalog)
+    wiki = W.clean_wiki_movies(records, prepared.wiki_typed)
+    return CleanInputs(wiki, prepared.wiki_typed, prepared.checked_catalog.select(*C.CLEAN_CATALOG_COLUMNS))
+
+
 def clean_inputs(records: DataFrame, catalog: DataFrame, strict: bool = True) -> CleanInputs:
     """Clean both film sources; a strict catalog failure stops here, before any output."""
-    clean_cat = C.clean_catalog(catalog, strict=strict)
-    typed = materialize(W.wiki_typed(records))
-    return CleanInputs(W.clean_wiki_movies(records, typed), typed, clean_cat)
+    return clean_from_prepared(records, prepare_inputs(records, catalog), strict)
 
 
-def join_wiki_catalog(wiki: DataFrame, clean_cat: DataFrame, extra_wiki: Sequence[str] = ()) -> DataFrame:
+def join_wiki_catalog(wiki: DataFrame, clean_cat: DataFrame) -> DataFrame:
     """Pairs of a clean film and a catalog row with the same id (NULL matches NULL)."""
     wiki_side = wiki.drop("production_companies")
     cat_side = clean_cat.withColumnRenamed("id", "kaggle_id").withColumn(
         "budget", F.col("budget").cast("double"))
-    joined = join_suffixed(wiki_side, cat_side, "imdb_id", CLASHES)
-    return joined
+    return join_suffixed(wiki_side, cat_side, "imdb_id", CLASHES)
 
 
 def pair_view(pairs: DataFrame) -> DataFrame:
@@ -94,13 +127,18 @@ def attach_histogram(films: DataFrame, hist: DataFrame, key: str = "kaggle_id")
     return joined.withColumns({c: F.coalesce(F.col(f"`{c}`"), F.lit(0).cast("bigint")) for c in levels})
 
 
+def movies_from_clean(inputs: CleanInputs, ratings: DataFrame, levels: Sequence[float] | None) -> DataFrame:
+    """Join, drop conflicts, backfill, shape, and attach the rating histogram."""
+    pairs = join_wiki_catalog(inputs.wiki, inputs.catalog)
+    return attach_histogram(movies_table(pairs), RT.rating_histogram(ratings, levels))
+
+
 def movies_with_ratings(records: DataFrame, catalog: DataFrame, ratings: DataFrame,
                         levels: Sequence[float] | None = None, strict: bool = True) -> DataFrame:
     """The refresh's movies table: reconciled films with per-level rating counts."""
-    inputs = clean_inputs(records, catalog, strict)
-    pairs = join_wiki_catalog(inputs.wiki, inputs.catalog)
-    hist = RT.rating_histogram(ratings, levels)
-    return attach_histogram(movies_table(pairs), hist)
+    prepared = prepare_inputs(records, catalog, ratings if levels is None else None)
+    inputs = clean_from_prepared(records, prepared, strict)
+    return movies_from_clean(inputs, ratings, levels if levels is not None else prepared.levels)
 
 
 def rated_non_adult_films(catalog: DataFrame, ratings: DataFrame,
@@ -125,21 +163,28 @@ def language_value_counts(inputs: CleanInputs) -> DataFrame:
 
 
 def wiki_catalog_match_summary(inputs: CleanInputs) -> DataFrame:
-    """Counts of films on each side, matched films, pairs and NULL-key pairs (one row)."""
-    wiki_ids = inputs.wiki.select("imdb_id").where(F.col("imdb_id").isNotNull())
-    cat_ids = inputs.catalog.select("imdb_id").where(F.col("imdb_id").isNotNull())
-    wiki_keys = wiki_ids.distinct()
-    cat_keys = cat_ids.distinct()
-    matched_wiki = wiki_ids.join(cat_keys, "imdb_id", "left_semi").count()
-    matched_cat = cat_ids.join(wiki_keys, "imdb_id", "left_semi").count()
-    pairs = join_wiki_catalog(inputs.wiki, inputs.catalog)
-    pair_counts = pairs.agg(F.count("*").alias("pairs"),
-                            F.count_if(F.col("imdb_id").isNull()).alias("null_key_pairs")).first()
-    spark = inputs.wiki.sparkSession
-    row = (inputs.wiki.count(), inputs.catalog.count(), matched_wiki, matched_cat,
-           pair_counts["pairs"], pair_counts["null_key_pairs"])
-    return spark.createDataFrame([row], "wiki_films bigint, catalog_films bigint, matched_wiki bigint, "
-                                        "matched_catalog bigint, pairs bigint, null_key_pairs bigint")
+    """Counts of films on each side, matched films, pairs and NULL-key pairs (one row).
+
+    One plan: rows per id on each side (combined map-side), a full outer join of
+    the two per-id tables (NULL id matching NULL id), then one aggregate. The
+    pair count of an id is the product of its row counts on the two sides.
+    """
+    w = inputs.wiki.groupBy("imdb_id").agg(F.count("*").alias("nw"))
+    c = inputs.catalog.groupBy("imdb_id").agg(F.count("*").alias("nc"))
+    per_id = (w.join(c, w["imdb_id"].eqNullSafe(c["imdb_id"]), "full_outer")
+              .select(F.coalesce(w["imdb_id"], c["imdb_id"]).alias("imdb_id"),
+                      F.coalesce("nw", F.lit(0)).alias("nw"), F.coalesce("nc", F.lit(0)).alias("nc")))
+    keyed = F.col("imdb_id").isNotNull()
+    return per_id.agg(
+        F.sum("nw").cast("bigint").alias("wiki_films"),
+        F.sum("nc").cast("bigint").alias("catalog_films"),
+        F.coalesce(F.sum(F.when(keyed & (F.col("nc") > 0), F.col("nw"))), F.lit(0)).cast("bigint")
+        .alias("matched_wiki"),
+        F.coalesce(F.sum(F.when(keyed & (F.col("nw") > 0), F.col("nc"))), F.lit(0)).cast("bigint")
+        .alias("matched_catalog"),
+        F.coalesce(F.sum(F.col("nw") * F.col("nc")), F.lit(0)).cast("bigint").alias("pairs"),
+        F.coalesce(F.sum(F.when(~keyed, F.col("nw") * F.col("nc"))), F.lit(0)).cast("bigint")
+        .alias("null_key_pairs"))
 
 
 def wiki_only_films(inputs: CleanInputs) -> DataFrame:

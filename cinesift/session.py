@@ -21,14 +21,20 @@ RECOMMENDED_CONF = {
 
 
 def build_session(app_name: str = "cinesift", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``driver_memory`` matters on a local master, where the tasks run inside the
+    driver's JVM (Spark's default heap there is 1 GB).
+    """
     builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in {**RECOMMENDED_CONF, **REQUIRED_CONF}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -16,7 +16,7 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("cinesift-tests", master="local[4]", shuffle_partitions=8)
+    session = build_session("cinesift-tests", master="local[4]", shuffle_partitions=8, driver_memory="4g")
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cinesift-ckpt-"))

@@ -120,3 +120,16 @@ def test_refresh_stops_before_touching_targets_on_bad_catalog(spark, scratch):
     with pytest.raises(CatalogValidationError):
         jobs.full_refresh_movie_data(spark, data_dir("odd"), targets)
     assert not os.path.exists(f"{scratch}/movies") and not os.path.exists(f"{scratch}/ratings")
+
+
+def test_refresh_writes_rejects_and_quarantine_before_failing(spark, scratch):
+    from cinesift.plans.catalog import CatalogValidationError
+    targets = L.RefreshTargets(ParquetTarget(f"{scratch}/movies"), L.ratings_target(f"{scratch}/ratings"),
+                               f"{scratch}/log", rejects_path=f"{scratch}/rejects",
+                               quarantine_path=f"{scratch}/quarantine")
+    with pytest.raises(CatalogValidationError):
+        jobs.full_refresh_movie_data(spark, data_dir("odd"), targets)
+    rejects = spark.read.parquet(f"{scratch}/rejects")
+    assert rejects.where("source = 'film_catalog'").count() == 10
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 0
+    assert not os.path.exists(f"{scratch}/movies")
