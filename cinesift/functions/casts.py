@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cinesift import settings
 
 INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
-NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+NUMERIC_TEXT = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity))\s*$"
 WHOLE_NUMBER_TEXT = r"^\s*[+-]?\d+(\.0)?\s*$"
 ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 

@@ -175,6 +175,10 @@ def film_rating_stats(spark, folder):
     return RT.film_rating_stats(_ratings(spark, folder))
 
 
+def user_rating_stats(spark, folder):
+    return RT.user_rating_stats(_ratings(spark, folder))
+
+
 def most_rated_films(spark, folder):
     return RT.most_rated_films(_ratings(spark, folder))
 
@@ -220,6 +224,11 @@ def backfill_zero(spark, folder):
     return M.backfill_zero_view(M.join_wiki_catalog(inputs.wiki, inputs.catalog))
 
 
+def title_mismatches(spark, folder):
+    inputs = _inputs(spark, folder)
+    return M.title_mismatches(M.join_wiki_catalog(inputs.wiki, inputs.catalog))
+
+
 def language_value_counts(spark, folder):
     return M.language_value_counts(_inputs(spark, folder))
 

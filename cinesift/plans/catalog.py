@@ -173,7 +173,7 @@ FROM film_catalog
 WHERE ({_nulled('adult')}) IS DISTINCT FROM 'False'
 """
 
-_NUMERIC = "'\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*'"
+_NUMERIC = "'\\s*[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))\\s*'"
 
 CLEAN_CATALOG_SQL = f"""
 WITH kept AS (

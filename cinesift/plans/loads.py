@@ -108,18 +108,26 @@ def _committed(spark: SparkSession, log_path: str, fingerprint: str) -> tuple[st
     return load_id, {r["batch"] for r in done}
 
 
+def default_wave(spark: SparkSession) -> int:
+    """Batches per wave: enough for every task slot of the cluster to write one batch."""
+    return max(16, 2 * spark.sparkContext.defaultParallelism)
+
+
 def load_ratings(spark: SparkSession, ratings_path: str | list[str], target: Target, log_path: str,
-                 resume: bool = False, emptied: bool = False, batches_per_wave: int = 16,
+                 resume: bool = False, emptied: bool = False, batches_per_wave: int | None = None,
                  batch_rows: int = settings.LOAD_BATCH_ROWS) -> LoadResult:
     """Copy the raw ratings, numbered, into ``target`` in batches.
 
     ``resume`` continues the latest unfinished load of the same input, skipping
     the batches its log records as committed; otherwise the target is emptied
     first (unless ``emptied`` says the caller already did) and every batch is
-    written. Each wave of ``batches_per_wave`` batches is one Spark job; its row
-    counts per batch are observed during the write and checked before the wave
-    is recorded.
+    written. Each wave of ``batches_per_wave`` batches (by default twice the
+    cluster's task slots) is one Spark job; its row counts per batch are observed
+    during the write and checked before the wave is recorded.
     """
+    batches_per_wave = batches_per_wave or default_wave(spark)
+    if _is_csv(ratings_path):
+        return _load_csv_ratings(spark, ratings_path, target, log_path, resume, emptied, batch_rows)
     scan = IX.scan_with_positions(spark, ratings_path)
     spans = IX.file_spans(scan)
     total = sum(s.rows for s in spans)
@@ -142,17 +150,43 @@ def load_ratings(spark: SparkSession, ratings_path: str | list[str], target: Tar
     return LoadResult(load_id, fingerprint, total, len(ranges), written)
 
 
-def _write_wave(spark: SparkSession, spans: list[IX.FileSpan], wave: list[tuple[int, int, int]],
-                target: Target, batch_rows: int) -> None:
-    lo = min(r[1] for r in wave)
-    hi = max(r[2] for r in wave)
-    files = IX.files_for_range(spans, lo, hi)
-    scan = IX.scan_with_positions(spark, [f.path for f in files])
+def _is_csv(path: str | list[str]) -> bool:
+    paths = [path] if isinstance(path, str) else list(path)
+    return all(p.rstrip("/").lower().endswith(".csv") for p in paths)
+
+
+def _load_csv_ratings(spark: SparkSession, ratings_path: str | list[str], target: Target, log_path: str,
+                      resume: bool, emptied: bool, batch_rows: int) -> LoadResult:
+    """Load headered ratings CSV: numbered by input split, all pending batches in one job.
+
+    Numbering a text scan needs the count and the write to read the same splits,
+    so the pending batches are written by one parallel job instead of waves.
+    """
+    paths = [ratings_path] if isinstance(ratings_path, str) else list(ratings_path)
+    scan = IX.with_split_positions(tables.scan_ratings_csv(spark, paths))
+    numbered, total = IX.number_by_splits(scan)
+    meta = (scan.groupBy("_file").agg(F.count("*").alias("n")).collect())
+    fingerprint = input_fingerprint([IX.FileSpan(r["_file"], 0, r["n"]) for r in sorted(meta, key=lambda r: r[0])])
+    ranges = IX.batch_ranges(total, batch_rows)
+    load_id, committed = (_committed(spark, log_path, fingerprint) if resume else (None, set()))
+    if load_id is None:
+        load_id, committed = uuid.uuid4().hex, set()
+        if not emptied:
+            empty_target(spark, LOADED_RATINGS_SCHEMA, target)
+    pending = [r for r in ranges if r[0] not in committed]
+    if pending:
+        rows = (numbered.withColumn("batch", IX.batch_of("index", batch_rows))
+                .where(F.col("batch").isin([b for b, _, _ in pending]))
+                .select("index", *tables.RATINGS_SCHEMA.fieldNames(), "batch"))
+        _write_observed(rows, pending, target)
+        log_rows = [(load_id, fingerprint, b, lo, hi, hi - lo + 1, hi + 1, time.time()) for b, lo, hi in pending]
+        spark.createDataFrame(log_rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+    return LoadResult(load_id, fingerprint, total, len(ranges), [b for b, _, _ in pending])
+
+
+def _write_observed(rows: DataFrame, wave: list[tuple[int, int, int]], target: Target) -> None:
+    """Write ``rows`` (with a ``batch`` column), checking the row count of every batch."""
     wanted = [b for b, _, _ in wave]
-    rows = (IX.with_index(scan, files).where(F.col("index").between(lo, hi))
-            .withColumn("batch", IX.batch_of("index", batch_rows))
-            .where(F.col("batch").isin(wanted))
-            .select("index", *tables.RATINGS_SCHEMA.fieldNames(), "batch"))
     obs = Observation(f"wave-{uuid.uuid4().hex[:8]}")
     observed = rows.observe(obs, *[F.count_if(F.col("batch") == b).alias(f"b{b}") for b in wanted])
     if isinstance(target, JdbcTarget):
@@ -165,6 +199,20 @@ def _write_wave(spark: SparkSession, spans: list[IX.FileSpan], wave: list[tuple[
             raise LoadError(f"batch {b}: wrote {seen.get(f'b{b}')} rows, expected {last - first + 1}")
 
 
+def _write_wave(spark: SparkSession, spans: list[IX.FileSpan], wave: list[tuple[int, int, int]],
+                target: Target, batch_rows: int) -> None:
+    lo = min(r[1] for r in wave)
+    hi = max(r[2] for r in wave)
+    files = IX.files_for_range(spans, lo, hi)
+    scan = IX.scan_with_positions(spark, [f.path for f in files])
+    wanted = [b for b, _, _ in wave]
+    rows = (IX.with_index(scan, files).where(F.col("index").between(lo, hi))
+            .withColumn("batch", IX.batch_of("index", batch_rows))
+            .where(F.col("batch").isin(wanted))
+            .select("index", *tables.RATINGS_SCHEMA.fieldNames(), "batch"))
+    _write_observed(rows, wave, target)
+
+
 def read_loaded_ratings(spark: SparkSession, target: Target) -> DataFrame:
     df = read_target(spark, target, LOADED_RATINGS_SCHEMA)
     return df.select(*LOADED_RATINGS_SCHEMA.fieldNames())

@@ -99,6 +99,17 @@ def date_conflict_rows(pairs: DataFrame) -> DataFrame:
                                         "release_date_kaggle")
 
 
+def title_mismatches(pairs: DataFrame) -> DataFrame:
+    """Matched pairs whose scraped and catalog titles differ after trimming and case folding.
+
+    Such pairs often point at a wrong film id in the scraped link.
+    """
+    def folded(c: str):
+        return F.lower(F.trim(F.col(c)))
+    return (pairs.where(~folded("title_wiki").eqNullSafe(folded("title_kaggle")))
+            .select("imdb_id", "src_pos", "kaggle_id", "title_wiki", "title_kaggle"))
+
+
 def with_backfill(pairs: DataFrame) -> DataFrame:
     """Catalog runtime, budget and revenue, with a zero replaced by the scraped value."""
     return pairs.withColumns({

@@ -51,6 +51,18 @@ def film_rating_stats(ratings: DataFrame) -> DataFrame:
                  F.max("timestamp").alias("last_rated")))
 
 
+def user_rating_stats(ratings: DataFrame) -> DataFrame:
+    """Per user over their non-null ratings: count, distinct films, mean, first and last time.
+
+    The distinct count aggregates on (userId, movieId) first, so the heaviest
+    rater is spread over many tasks instead of landing in one.
+    """
+    return (ratings.where(F.col("userId").isNotNull() & F.col("rating").isNotNull()).groupBy("userId")
+            .agg(F.count("*").alias("ratings"), F.count_distinct("movieId").alias("films"),
+                 F.avg("rating").alias("mean_rating"), F.min("timestamp").alias("first_rated"),
+                 F.max("timestamp").alias("last_rated")))
+
+
 def most_rated_films(ratings: DataFrame, top: int = 20) -> DataFrame:
     """Top films by non-null rating count, ties by id; ``top`` is the report's length."""
     counts = (ratings.where(F.col("rating").isNotNull()).groupBy("movieId")
@@ -118,6 +130,14 @@ WHERE rating IS NOT NULL
 GROUP BY movieId
 """
 
+USER_RATING_STATS_SQL = """
+SELECT userId, count(*) AS ratings, count(DISTINCT movieId) AS films, avg(rating) AS mean_rating,
+       min("timestamp") AS first_rated, max("timestamp") AS last_rated
+FROM film_ratings
+WHERE userId IS NOT NULL AND rating IS NOT NULL
+GROUP BY userId
+"""
+
 MOST_RATED_FILMS_SQL = """
 SELECT row_number() OVER (ORDER BY ratings DESC, movieId) AS rank, movieId, ratings
 FROM (SELECT movieId, count(*) AS ratings FROM film_ratings WHERE rating IS NOT NULL GROUP BY movieId)
@@ -166,6 +186,7 @@ REFERENCE_SQL = {
     "typed_ratings": TYPED_RATINGS_SQL,
     "film_rating_stats": FILM_RATING_STATS_SQL,
     "most_rated_films": MOST_RATED_FILMS_SQL,
+    "user_rating_stats": USER_RATING_STATS_SQL,
     "monthly_rating_counts": MONTHLY_RATING_COUNTS_SQL,
     "orphan_ratings": ORPHAN_RATINGS_SQL,
     "repeated_rating_rows": REPEATED_RATING_ROWS_SQL,

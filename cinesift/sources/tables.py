@@ -69,27 +69,11 @@ def scan_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Scraped pages stored one JSON object per line.
-
-    ``src_pos`` is the dense source order: file path, then line within the file.
-    Lines of one input split are contiguous in ``monotonically_increasing_id``, so
-    each split gets an offset from the per-split line counts (one small row per
-    split) and a line's position is its offset plus its rank inside the split.
-    """
-    raw = (spark.read.text(path)
-           .select(F.col("value").alias("record"),
-                   F.col("_metadata.file_path").alias("_file"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_mono")))
-    splits = (raw.groupBy("_file", "_block")
-              .agg(F.count("*").alias("_n"), F.min("_mono").alias("_first")).collect())
-    start, rows = 0, []
-    for r in sorted(splits, key=lambda r: (r["_file"], r["_block"])):
-        rows.append((r["_file"], r["_block"], start, r["_first"]))
-        start += r["_n"]
-    off = spark.createDataFrame(rows, "_file string, _block long, _offset long, _first long")
-    return (raw.join(F.broadcast(off), ["_file", "_block"])
-            .select((F.col("_offset") + F.col("_mono") - F.col("_first")).alias("src_pos"), "record"))
+    """Scraped pages stored one JSON object per line, with ``src_pos`` the dense source order."""
+    from cinesift.operators.indexing import number_by_splits, with_split_positions
+    raw = with_split_positions(spark.read.text(path).select(F.col("value").alias("record")))
+    numbered, _ = number_by_splits(raw, "src_pos")
+    return numbered.select("src_pos", "record")
 
 
 def scan_json_array(spark: SparkSession, path: str) -> DataFrame:

@@ -120,7 +120,8 @@ def test_catalog_casts(spark):
         == [None] * 8 + ["x", None]
     assert evaluate(spark, casts.to_long_strict, ["12", " 7 ", "12.0", "abc", "1988-09-08", None], column=True) == [
         12, 7, None, None, None, None]
-    assert evaluate(spark, casts.to_double_lenient, ["81.0", "1e3", "12d", "x", None], column=True) == [81.0, 1000.0, None, None, None]
+    assert evaluate(spark, casts.to_double_lenient, ["81.0", "1e3", "12d", "x", None, "-Infinity"], column=True) \
+        == [81.0, 1000.0, None, None, None, float("-inf")]
     assert evaluate(spark, casts.to_whole_long, ["14.0", "14", "14.5", "x"], column=True) == [14, 14, None, None]
     assert evaluate(spark, casts.to_iso_date, ["2017-01-05", "2017-1-5", "2017-02-30", None], column=True) == [
         dt.date(2017, 1, 5), None, None, None]

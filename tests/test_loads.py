@@ -133,3 +133,24 @@ def test_refresh_writes_rejects_and_quarantine_before_failing(spark, scratch):
     assert rejects.where("source = 'film_catalog'").count() == 10
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 0
     assert not os.path.exists(f"{scratch}/movies")
+
+
+def test_csv_load_numbers_rows_in_file_order(spark, scratch):
+    import csv
+
+    src = tables.read_film_ratings(spark, tables.table_path(data_dir("sf0.01"), "film_ratings"))
+    folder = f"{scratch}/csv"
+    src.repartition(3).write.option("header", True).csv(folder)
+    files = sorted(glob.glob(os.path.join(folder, "*.csv")))
+    want = []
+    for f in files:
+        with open(f, newline="") as fh:
+            for row in csv.DictReader(fh):
+                want.append(tuple(None if row[c] == "" else (float(row[c]) if c == "rating" else int(row[c]))
+                                  for c in ("userId", "movieId", "rating", "timestamp")))
+    target = L.ratings_target(f"{scratch}/ratings")
+    result = L.load_ratings(spark, files, target, f"{scratch}/log", batch_rows=BATCH)
+    assert result.total_rows == len(want) and result.written_batches == list(range(result.batches))
+    assert loaded(spark, target.path) == [(i, *r) for i, r in enumerate(want)]
+    again = L.load_ratings(spark, files, target, f"{scratch}/log", resume=True, batch_rows=BATCH)
+    assert again.written_batches == []

@@ -49,3 +49,10 @@ def test_match_summary_counts(spark):
     row = M.wiki_catalog_match_summary(M.CleanInputs(wiki, wiki, cat)).first().asDict()
     assert row == {"wiki_films": 4, "catalog_films": 5, "matched_wiki": 1, "matched_catalog": 2,
                    "pairs": 4, "null_key_pairs": 2}
+
+
+def test_title_mismatches(spark):
+    pairs = spark.createDataFrame(
+        [("a", 1, 10, " Heat ", "heat"), ("b", 2, 20, "Heat", "Ran"), ("c", 3, 30, None, "Ran"), ("d", 4, 40, None, None)],
+        "imdb_id string, src_pos bigint, kaggle_id bigint, title_wiki string, title_kaggle string")
+    assert sorted(r["imdb_id"] for r in M.title_mismatches(pairs).collect()) == ["b", "c"]
