@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinesift.functions import casts as X
 from cinesift.operators.profile import null_profile
 from cinesift.operators.quality import repeated_keys
-from cinesift.session import materialize
+from cinesift.session import materialize_observed
 
 CLEAN_CATALOG_COLUMNS = (
     "id", "imdb_id", "title", "original_title", "original_language", "tagline",
@@ -88,8 +88,18 @@ def catalog_rejects(catalog: DataFrame) -> DataFrame:
     return rejects_of(checked_catalog(catalog))
 
 
-def validate_checked(checked: DataFrame) -> None:
-    """Raise ``CatalogValidationError`` when a kept row fails a strict conversion."""
+def bad_value_metric():
+    """Aggregate counting the strict-rule failures of ``checked_catalog`` rows."""
+    return sum((F.count_if(F.col(f"_bad_{c}")) for c in STRICT_REJECTS), F.lit(0))
+
+
+def validate_checked(checked: DataFrame, bad_values: int | None = None) -> None:
+    """Raise ``CatalogValidationError`` when a kept row fails a strict conversion.
+
+    ``bad_values``, when already measured, skips the check for a clean catalog.
+    """
+    if bad_values == 0:
+        return
     rejects = rejects_of(checked)
     sample = rejects.limit(ERROR_SAMPLE_ROWS).collect()
     if sample:
@@ -111,9 +121,10 @@ def clean_catalog(catalog: DataFrame, strict: bool = True) -> DataFrame:
     The typed rows and their rule flags are computed once (materialized when a
     checkpoint folder is set); validation and the result both read that table.
     """
-    checked = materialize(checked_catalog(catalog), "catalog") if strict else checked_catalog(catalog)
-    if strict:
-        validate_checked(checked)
+    if not strict:
+        return typed_catalog(catalog)
+    checked, metrics = materialize_observed(checked_catalog(catalog), "catalog", {"bad": bad_value_metric()})
+    validate_checked(checked, metrics["bad"])
     return checked.select(*CLEAN_CATALOG_COLUMNS)
 
 

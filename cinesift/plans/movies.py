@@ -20,7 +20,7 @@ from cinesift.operators.reconcile import backfill_zero, dates_conflict, join_suf
 from cinesift.plans import catalog as C
 from cinesift.plans import ratings as RT
 from cinesift.plans import wiki as W
-from cinesift.session import materialize
+from cinesift.session import materialize_observed
 
 CLASHES = ("title", "release_date", "budget")
 PAIR_COLUMNS = ("imdb_id", "src_pos", "kaggle_id", "title_wiki", "title_kaggle",
@@ -39,7 +39,9 @@ class CleanInputs:
 class PreparedInputs:
     """Both film sources typed and materialized once, before any validation."""
     checked_catalog: DataFrame
+    bad_values: int
     wiki_typed: DataFrame
+    sparse: list[str]
     levels: list[float] | None
 
 
@@ -50,10 +52,13 @@ def prepare_inputs(records: DataFrame, catalog: DataFrame, ratings: DataFrame |
     do not wait on each other's scheduling.
     """
     with ThreadPoolExecutor(max_workers=3) as pool:
-        cat_job = pool.submit(lambda: materialize(C.checked_catalog(catalog), "catalog"))
-        wiki_job = pool.submit(lambda: materialize(W.wiki_typed(records), "wiki_films"))
+        cat_job = pool.submit(materialize_observed, C.checked_catalog(catalog), "catalog",
+                              {"bad": C.bad_value_metric()})
+        wiki_job = pool.submit(W.typed_films, records)
         level_job = pool.submit(reshape.discover_levels, ratings) if ratings is not None else None
-        return PreparedInputs(cat_job.result(), wiki_job.result(),
+        checked, metrics = cat_job.result()
+        typed, sparse = wiki_job.result()
+        return PreparedInputs(checked, metrics["bad"], typed, sparse,
                               level_job.result() if level_job is not None else None)
 
 
@@ -65,8 +70,8 @@ def rejects_of(records: DataFrame, prepared: PreparedInputs) -> DataFrame:
 def clean_from_prepared(records: DataFrame, prepared: PreparedInputs, strict: bool = True) -> CleanInputs:
     """Validate the catalog (when ``strict``) and return the clean inputs."""
     if strict:
-        C.validate_checked(prepared.checked_catalog)
-    wiki = W.clean_wiki_movies(records, prepared.wiki_typed)
+        C.validate_checked(prepared.checked_catalog, prepared.bad_values)
+    wiki = W.prune(prepared.wiki_typed, prepared.sparse)
     return CleanInputs(wiki, prepared.wiki_typed, prepared.checked_catalog.select(*C.CLEAN_CATALOG_COLUMNS))
 
 

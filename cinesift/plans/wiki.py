@@ -16,7 +16,7 @@ from cinesift.functions import variants as V
 from cinesift.operators import records as R
 from cinesift.operators.dedup import keep_first
 from cinesift.operators.profile import null_profile
-from cinesift.session import materialize
+from cinesift.session import materialize, materialize_observed
 from cinesift.sources.records import object_records, parse_records, quarantined_records
 
 MONEY_FIELDS = ("Box office", "Budget")
@@ -95,24 +95,52 @@ def wiki_typed(records: DataFrame) -> DataFrame:
     return typed.select(*front, *[c for c in typed.columns if c not in front and c != "_running_parts"])
 
 
+PRUNABLE = tuple(c for c in CLEAN_COLUMNS if c not in NEVER_PRUNED)
+
+
+def missing_metrics() -> dict:
+    """Aggregates that count, per prunable column, the rows missing its source key."""
+    return {"rows": F.count(F.lit(1)), **{f"missing_{c}": F.count_if(F.col(f"_missing_{c}")) for c in PRUNABLE}}
+
+
+def sparse_from_metrics(metrics: dict) -> list[str]:
+    num, den = SPARSE_SHARE
+    return [c for c in PRUNABLE if den * metrics[f"missing_{c}"] >= num * metrics["rows"]]
+
+
 def sparse_columns(typed: DataFrame) -> list[str]:
     """Clean columns whose source is missing in at least 90% of the rows."""
-    prunable = [c for c in CLEAN_COLUMNS if c not in NEVER_PRUNED]
+    prunable = list(PRUNABLE)
     profile = null_profile(typed, {c: F.col(f"_missing_{c}") for c in prunable}).collect()
     num, den = SPARSE_SHARE
     return [r["column"] for r in profile if den * r["null_count"] >= num * r["row_count"]]
 
 
-def clean_wiki_movies(records: DataFrame, typed: DataFrame | None = None) -> DataFrame:
-    """One typed row per film id; sparse columns are returned all NULL."""
-    if typed is None:
-        typed = materialize(wiki_typed(records), "wiki_films")
-    pruned = set(sparse_columns(typed))
+def typed_films(records: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The typed first copies, materialized once, and their sparse columns.
+
+    The sparse-column profile is observed while the typed table is written.
+    """
+    typed, metrics = materialize_observed(wiki_typed(records), "wiki_films", missing_metrics())
+    return typed, sparse_from_metrics(metrics)
+
+
+def prune(typed: DataFrame, pruned: list[str]) -> DataFrame:
+    """The clean columns, with the sparse ones returned all NULL."""
     schema = {f.name: f.dataType for f in typed.schema.fields}
     return typed.select(*[F.lit(None).cast(schema[c]).alias(c) if c in pruned else F.col(c)
                           for c in CLEAN_COLUMNS])
 
 
+def clean_wiki_movies(records: DataFrame, typed: DataFrame | None = None) -> DataFrame:
+    """One typed row per film id; sparse columns are returned all NULL."""
+    if typed is None:
+        typed, pruned = typed_films(records)
+    else:
+        pruned = sparse_columns(typed)
+    return prune(typed, pruned)
+
+
 def wiki_rejects(typed: DataFrame) -> DataFrame:
     """Values of the clean films that did not convert: (source, row_ref, column, raw_value)."""
     checks = ("array("

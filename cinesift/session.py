@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # SQL settings the jobs rely on. Duplicate JSON keys keep their last value, as a
 # JSON reader does; the rest enable adaptive re-planning (runtime join choice,
@@ -100,3 +100,20 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_observed(df: DataFrame, name: str, metrics: dict[str, Column]) -> tuple[DataFrame, dict]:
+    """``materialize`` that also returns aggregate ``metrics`` measured while writing.
+
+    The metrics ride along the materializing job (``DataFrame.observe``), so a
+    profile of the result costs no extra pass. Without a checkpoint folder they
+    are computed by one aggregate instead.
+    """
+    spark = df.sparkSession
+    if checkpoint_dir(spark) is None:
+        row = df.agg(*[m.alias(k) for k, m in metrics.items()]).first()
+        return df, row.asDict()
+    obs = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
+    path = scratch_path(spark, name)
+    df.observe(obs, *[m.alias(k) for k, m in metrics.items()]).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), dict(obs.get)
