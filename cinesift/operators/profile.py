@@ -24,6 +24,5 @@ def null_profile(df: DataFrame, missing: Mapping[str, Column]) -> DataFrame:
 
 
 def value_counts(df: DataFrame, value: Column, name: str, count_name: str = "count") -> DataFrame:
-    """Frequency table of ``value``, NULL as its own group, most frequent first."""
-    return (df.groupBy(value.alias(name)).agg(F.count("*").alias(count_name))
-            .orderBy(F.col(count_name).desc(), F.col(name).asc_nulls_first()))
+    """Frequency table of ``value``, NULL as its own group (unordered; sort when reading)."""
+    return df.groupBy(value.alias(name)).agg(F.count("*").alias(count_name))

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, key: str, value: str, name: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct count of non-null ``value`` per ``key``.
+def approx_distinct(df: DataFrame, key: str, value: str, name: str, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog sketch (Apache DataSketches) distinct count of non-null ``value`` per ``key``.
 
-    Each group keeps a fixed-size register array, merged map-side, so a group with
-    a large share of the rows costs no more memory than a small one.
+    A sketch starts as a short list and grows only with the group's cardinality
+    up to 2^lg_config_k four-bit registers (8 KB at 14, relative error about
+    0.8%), and sketches merge map-side. A group holding a large share of the rows
+    costs one bounded sketch per task, and the many small groups stay small.
     """
     return (df.where(F.col(value).isNotNull()).groupBy(key)
-            .agg(F.approx_count_distinct(value, rsd).cast("double").alias(name)))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_config_k)).cast("double").alias(name)))
 
 
 def approx_median(df: DataFrame, key: str, value: str, name: str, accuracy: int = 1000) -> DataFrame:

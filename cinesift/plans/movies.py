@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cinesift import settings
 from cinesift.operators import reshape
+from cinesift.operators.profile import value_counts
 from cinesift.operators.reconcile import backfill_zero, dates_conflict, join_suffixed
 from cinesift.plans import catalog as C
 from cinesift.plans import ratings as RT
@@ -175,7 +176,7 @@ def language_value_counts(inputs: CleanInputs) -> DataFrame:
     """Frequency of the scraped Language value (as JSON text) over conflict-free pairs."""
     wiki = inputs.wiki.join(inputs.wiki_typed.select("src_pos", "_language_json"), "src_pos")
     pairs = without_conflicts(join_wiki_catalog(wiki, inputs.catalog))
-    return pairs.groupBy(F.col("_language_json").alias("language")).agg(F.count("*").alias("films"))
+    return value_counts(pairs, F.col("_language_json"), "language", "films")
 
 
 def wiki_catalog_match_summary(inputs: CleanInputs) -> DataFrame:

@@ -85,8 +85,8 @@ def repeated_rating_rows(ratings: DataFrame) -> DataFrame:
     return repeated_rows(ratings.select(*RATING_COLUMNS))
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    return sketches.approx_distinct(ratings, "movieId", "userId", "raters_estimate", rsd)
+def approx_distinct_raters(ratings: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    return sketches.approx_distinct(ratings, "movieId", "userId", "raters_estimate", lg_config_k)
 
 
 def approx_median_rating(ratings: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -150,3 +150,35 @@ def test_typed_ratings_rows(spark):
     sample = {(r["userId"], r["movieId"], r["rating"], r["rated_at"]) for r in got}
     epoch = dt.datetime(1970, 1, 1)
     assert {(u, m, x, epoch + dt.timedelta(seconds=t)) for u, m, x, t in rat} == sample
+
+
+def test_sketches_within_bounds_on_whole_tables(spark, inputs):
+    d, _, _, rat = inputs
+    users = {}
+    ratings_of = {}
+    for u, m, r, _ in rat:
+        if u is not None:
+            users.setdefault(m, set()).add(u)
+        if r is not None:
+            ratings_of.setdefault(m, []).append(r)
+    est = {r["movieId"]: r["raters_estimate"] for r in jobs.approx_distinct_raters(spark, d).collect()}
+    assert set(est) == set(users)
+    for m, us in users.items():
+        n = len(us)
+        assert abs(est[m] - n) <= (5 if n <= 100 else 0.05 * n)
+    med = {r["movieId"]: r["median_rating"] for r in jobs.approx_median_rating(spark, d).collect()}
+    assert set(med) == set(ratings_of)
+    for m, values in ratings_of.items():
+        values.sort()
+        n = len(values)
+        target = (n + 1) // 2
+        slack = max(1, 0.01 * n)
+        positions = [i + 1 for i, v in enumerate(values) if v == med[m]]
+        assert any(abs(p - target) <= slack for p in positions)
+    total = len(rat)
+    counts = {}
+    for _, m, _, _ in rat:
+        counts[m] = counts.get(m, 0) + 1
+    hh = {r["movieId"]: r["share_estimate"] for r in jobs.approx_heavy_hitter_films(spark, d).collect()}
+    assert {m for m, c in counts.items() if c / total >= 0.01} <= set(hh)
+    assert all(counts[m] / total >= 0.009 and abs(hh[m] - counts[m] / total) <= 0.001 for m in hh)
