@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cinesift import settings
 from cinesift.operators import reshape
 from cinesift.operators.profile import value_counts
-from cinesift.operators.reconcile import backfill_zero, dates_conflict, join_suffixed
+from cinesift.operators.reconcile import backfill_zero, dates_conflict, join_unique_left
 from cinesift.plans import catalog as C
 from cinesift.plans import ratings as RT
 from cinesift.plans import wiki as W
@@ -82,11 +82,15 @@ def clean_inputs(records: DataFrame, catalog: DataFrame, strict: bool = True) ->
 
 
 def join_wiki_catalog(wiki: DataFrame, clean_cat: DataFrame) -> DataFrame:
-    """Pairs of a clean film and a catalog row with the same id (NULL matches NULL)."""
+    """Pairs of a clean film and a catalog row with the same id (NULL matches NULL).
+
+    The clean films are unique on the id (NULL included), so catalog rows without
+    an id, however many, meet at most one film by broadcast.
+    """
     wiki_side = wiki.drop("production_companies")
     cat_side = clean_cat.withColumnRenamed("id", "kaggle_id").withColumn(
         "budget", F.col("budget").cast("double"))
-    return join_suffixed(wiki_side, cat_side, "imdb_id", CLASHES)
+    return join_unique_left(wiki_side, cat_side, "imdb_id", CLASHES)
 
 
 def pair_view(pairs: DataFrame) -> DataFrame:

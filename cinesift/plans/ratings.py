@@ -75,10 +75,14 @@ def most_rated_films(ratings: DataFrame, top: int = 20) -> DataFrame:
 def orphan_ratings(ratings: DataFrame, catalog_ids: DataFrame) -> DataFrame:
     """Rated film ids that no catalog row carries, with their row counts.
 
-    Ratings are counted per film first, so the anti-join sees one row per film.
+    Ratings are counted per film first (combined map-side), and the catalog ids
+    are matched against that per-film table: a left join keeping unmatched rows,
+    which, unlike an anti-join, is not moved below the aggregation.
     """
     per_film = ratings.groupBy("movieId").agg(F.count("*").alias("ratings"))
-    return per_film.join(catalog_ids, per_film["movieId"] == catalog_ids["id"], "left_anti")
+    ids = catalog_ids.select(F.col("id").alias("_catalog_id"))
+    return (per_film.join(ids, per_film["movieId"] == ids["_catalog_id"], "left")
+            .where(F.col("_catalog_id").isNull()).select("movieId", "ratings"))
 
 
 def repeated_rating_rows(ratings: DataFrame) -> DataFrame:

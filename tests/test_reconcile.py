@@ -56,3 +56,16 @@ def test_title_mismatches(spark):
         [("a", 1, 10, " Heat ", "heat"), ("b", 2, 20, "Heat", "Ran"), ("c", 3, 30, None, "Ran"), ("d", 4, 40, None, None)],
         "imdb_id string, src_pos bigint, kaggle_id bigint, title_wiki string, title_kaggle string")
     assert sorted(r["imdb_id"] for r in M.title_mismatches(pairs).collect()) == ["b", "c"]
+
+
+def test_unique_left_join_matches_null_safe_join(spark):
+    from cinesift.operators.reconcile import join_unique_left
+    left = spark.createDataFrame([("a", "L1"), (None, "L2"), ("b", "L3")], "k string, title string")
+    right = spark.createDataFrame([("a", "R1"), ("a", "R2")] + [(None, f"N{i}") for i in range(50)] + [("c", "R4")],
+                                  "k string, title string")
+    fast = join_unique_left(left, right, "k", ["title"])
+    plain = join_suffixed(left, right, "k", ["title"])
+    assert fast.columns == plain.columns
+    assert sorted(map(repr, fast.collect())) == sorted(map(repr, plain.collect()))
+    assert fast.where("k IS NULL").count() == 50
+    assert "BroadcastNestedLoopJoin" not in fast._jdf.queryExecution().executedPlan().toString()
