@@ -164,7 +164,11 @@ def movies_with_ratings(records: DataFrame, catalog: DataFrame, ratings: DataFra
 
 def rated_non_adult_films(catalog: DataFrame, ratings: DataFrame,
                           levels: Sequence[float] | None = None) -> DataFrame:
-    films = C.clean_catalog(catalog).select(F.col("id").alias("kaggle_id"))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        cat_job = pool.submit(C.clean_catalog, catalog)
+        level_job = pool.submit(reshape.discover_levels, ratings) if levels is None else None
+        films = cat_job.result().select(F.col("id").alias("kaggle_id"))
+        levels = level_job.result() if level_job is not None else levels
     return attach_histogram(films, RT.rating_histogram(ratings, levels))
 
 

@@ -16,7 +16,7 @@ from cinesift.functions import variants as V
 from cinesift.operators import records as R
 from cinesift.operators.dedup import keep_first
 from cinesift.operators.profile import null_profile
-from cinesift.session import materialize, materialize_observed
+from cinesift.session import materialize_observed
 from cinesift.sources.records import object_records, parse_records, quarantined_records
 
 MONEY_FIELDS = ("Box office", "Budget")
@@ -198,9 +198,10 @@ def wiki_null_profile(records: DataFrame) -> DataFrame:
     One pass: each record explodes to its keys (plus ``alt_titles`` when present)
     and an aggregate counts the keys with a value; ``row_count`` is one count.
     """
-    first = materialize(_first_copies(records).selectExpr(f"{R.normalize_sql()} AS rec", "alt_titles"),
-                        "wiki_first_copies")
-    rows = first.count()
+    first, metrics = materialize_observed(
+        _first_copies(records).selectExpr(f"{R.normalize_sql()} AS rec", "alt_titles"),
+        "wiki_first_copies", {"rows": F.count(F.lit(1))})
+    rows = metrics["rows"]
     keyed = first.selectExpr(
         "map_concat(transform_values(rec, (k, v) -> NOT (v IS NULL OR is_variant_null(v))),"
         " CASE WHEN alt_titles IS NOT NULL THEN map('alt_titles', true)"
