@@ -1,4 +1,8 @@
-"""Text-to-type conversions for the catalog export, strict and lenient."""
+"""Text-to-type conversions for the catalog export, strict and lenient.
+
+The ``*_sql`` forms build Spark SQL text from the SQL text of their input (a
+column name); the plain names return the same expression as a Column.
+"""
 
 from __future__ import annotations
 
@@ -15,44 +19,34 @@ WHOLE_NUMBER_TEXT = r"^\s*[+-]?\d+(\.0)?\s*$"
 ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 
 
-def null_tokens(c: Column, tokens: Iterable[str] = settings.CATALOG_NULL_TOKENS) -> Column:
+def null_tokens(c: str, tokens: Iterable[str] = settings.CATALOG_NULL_TOKENS) -> Column:
     """NULL when the text is one of the missing-value tokens."""
-    return F.when(~c.isin(*tokens) | c.isNull(), c)
-
-
-def is_integer_text(c: Column) -> Column:
-    return F.coalesce(F.regexp_like(c, F.lit(INTEGER_TEXT)), F.lit(False))
-
-
-def is_numeric_text(c: Column) -> Column:
-    return F.coalesce(F.regexp_like(c, F.lit(NUMERIC_TEXT)), F.lit(False))
+    return F.expr(null_tokens_sql(c, tokens))
 
 
-def to_long_strict(c: Column) -> Column:
-    """BIGINT for integer text, else NULL (pair with ``is_integer_text`` to reject)."""
-    return F.when(is_integer_text(c), F.trim(c).try_cast("bigint"))
+def to_long_strict(c: str) -> Column:
+    """BIGINT for integer text, else NULL (a NULL for non-NULL text marks a rejected value)."""
+    return F.expr(to_long_strict_sql(c))
 
 
-def to_double_lenient(c: Column) -> Column:
+def to_double_lenient(c: str) -> Column:
     """DOUBLE for numeric text; any other text becomes NULL."""
-    return F.when(is_numeric_text(c), F.trim(c).try_cast("double"))
+    return F.expr(to_double_lenient_sql(c))
 
 
-def to_whole_long(c: Column) -> Column:
+def to_whole_long(c: str) -> Column:
     """BIGINT for a whole number written with or without ".0"; else NULL."""
-    return F.when(F.coalesce(F.regexp_like(c, F.lit(WHOLE_NUMBER_TEXT)), F.lit(False)),
-                  F.regexp_replace(F.trim(c), r"\.0$", "").try_cast("bigint"))
+    return F.expr(to_whole_long_sql(c))
 
 
-def to_iso_date(c: Column) -> Column:
+def to_iso_date(c: str) -> Column:
     """DATE for valid yyyy-MM-dd text, else NULL."""
-    return F.when(F.coalesce(F.regexp_like(c, F.lit(ISO_DATE_TEXT)), F.lit(False)),
-                  F.try_to_date(c, "yyyy-MM-dd"))
+    return F.expr(to_iso_date_sql(c))
 
 
-def flag_true(c: Column) -> Column:
+def flag_true(c: str) -> Column:
     """True only for exactly 'True'; NULL gives False."""
-    return c.eqNullSafe(F.lit("True"))
+    return F.expr(f"{c} <=> 'True'")
 
 
 def epoch_to_timestamp_ntz(seconds: Column) -> Column:
@@ -60,7 +54,7 @@ def epoch_to_timestamp_ntz(seconds: Column) -> Column:
     return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
-# ---- SQL text forms, for wide projections -----------------------------------------------------
+# ---- SQL text forms (the Column functions above wrap these) ----------------------------------
 
 def _sql_list(values: Iterable[str]) -> str:
     return ", ".join("'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'" for v in values)

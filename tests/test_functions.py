@@ -116,16 +116,16 @@ def test_imdb_id(spark):
 
 
 def test_catalog_casts(spark):
-    assert evaluate(spark, casts.null_tokens, ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "#N/A", "x", None], column=True) \
+    assert evaluate(spark, casts.null_tokens, ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "#N/A", "x", None]) \
         == [None] * 8 + ["x", None]
-    assert evaluate(spark, casts.to_long_strict, ["12", " 7 ", "12.0", "abc", "1988-09-08", None], column=True) == [
+    assert evaluate(spark, casts.to_long_strict, ["12", " 7 ", "12.0", "abc", "1988-09-08", None]) == [
         12, 7, None, None, None, None]
-    assert evaluate(spark, casts.to_double_lenient, ["81.0", "1e3", "12d", "x", None, "-Infinity"], column=True) \
+    assert evaluate(spark, casts.to_double_lenient, ["81.0", "1e3", "12d", "x", None, "-Infinity"]) \
         == [81.0, 1000.0, None, None, None, float("-inf")]
-    assert evaluate(spark, casts.to_whole_long, ["14.0", "14", "14.5", "x"], column=True) == [14, 14, None, None]
-    assert evaluate(spark, casts.to_iso_date, ["2017-01-05", "2017-1-5", "2017-02-30", None], column=True) == [
+    assert evaluate(spark, casts.to_whole_long, ["14.0", "14", "14.5", "x"]) == [14, 14, None, None]
+    assert evaluate(spark, casts.to_iso_date, ["2017-01-05", "2017-1-5", "2017-02-30", None]) == [
         dt.date(2017, 1, 5), None, None, None]
-    assert evaluate(spark, casts.flag_true, ["True", "False", "true", None], column=True) == [True, False, False, False]
+    assert evaluate(spark, casts.flag_true, ["True", "False", "true", None]) == [True, False, False, False]
 
 
 def test_epoch_to_timestamp_ignores_session_zone(spark):
