@@ -12,6 +12,7 @@ which is both the audit of the load and what a restarted load skips.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 import time
 import uuid
 from dataclasses import dataclass
@@ -113,9 +114,15 @@ def default_wave(spark: SparkSession) -> int:
     return max(16, 2 * spark.sparkContext.defaultParallelism)
 
 
+def input_spans(spark: SparkSession, ratings_path: str | list[str]) -> list[IX.FileSpan]:
+    """Rows per input Parquet file and each file's first position (one small aggregate)."""
+    return IX.file_spans(IX.scan_with_positions(spark, ratings_path))
+
+
 def load_ratings(spark: SparkSession, ratings_path: str | list[str], target: Target, log_path: str,
                  resume: bool = False, emptied: bool = False, batches_per_wave: int | None = None,
-                 batch_rows: int = settings.LOAD_BATCH_ROWS) -> LoadResult:
+                 batch_rows: int = settings.LOAD_BATCH_ROWS,
+                 spans: list[IX.FileSpan] | None = None) -> LoadResult:
     """Copy the raw ratings, numbered, into ``target`` in batches.
 
     ``resume`` continues the latest unfinished load of the same input, skipping
@@ -128,8 +135,7 @@ def load_ratings(spark: SparkSession, ratings_path: str | list[str], target: Tar
     batches_per_wave = batches_per_wave or default_wave(spark)
     if _is_csv(ratings_path):
         return _load_csv_ratings(spark, ratings_path, target, log_path, resume, emptied, batch_rows)
-    scan = IX.scan_with_positions(spark, ratings_path)
-    spans = IX.file_spans(scan)
+    spans = spans if spans is not None else input_spans(spark, ratings_path)
     total = sum(s.rows for s in spans)
     fingerprint = input_fingerprint(spans)
     ranges = IX.batch_ranges(total, batch_rows)
@@ -248,20 +254,26 @@ def full_refresh(spark: SparkSession, wiki_path: str, catalog_path: str, ratings
     records = tables.read_wiki_records(spark, wiki_path)
     catalog = tables.read_film_catalog(spark, catalog_path)
     ratings = tables.read_film_ratings(spark, ratings_path)
-    prepared = M.prepare_inputs(records, catalog, ratings if levels is None else None)
-    if targets.rejects_path:
-        M.rejects_of(records, prepared).write.mode("overwrite").parquet(targets.rejects_path)
-    if targets.quarantine_path:
-        quarantined_records(records).write.mode("overwrite").parquet(targets.quarantine_path)
-    inputs = M.clean_from_prepared(records, prepared)
-    movies = materialize(M.movies_from_clean(inputs, ratings, levels or prepared.levels), "movies")
-    movie_schema = movies.schema
-    empty_target(spark, movie_schema, targets.movies)
-    empty_target(spark, LOADED_RATINGS_SCHEMA, targets.ratings)
-    append_rows(movies, targets.movies)
-    load_ratings(spark, ratings_path, targets.ratings, targets.log_path, emptied=True)
-    counts = [("movies", read_target(spark, targets.movies, movie_schema).count()),
-              ("ratings", read_loaded_ratings(spark, targets.ratings).count())]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        spans_job = None if _is_csv(ratings_path) else pool.submit(input_spans, spark, ratings_path)
+        prepared = M.prepare_inputs(records, catalog, ratings if levels is None else None)
+        if targets.rejects_path:
+            M.rejects_of(records, prepared).write.mode("overwrite").parquet(targets.rejects_path)
+        if targets.quarantine_path:
+            quarantined_records(records).write.mode("overwrite").parquet(targets.quarantine_path)
+        inputs = M.clean_from_prepared(records, prepared)
+        movies = materialize(M.movies_from_clean(inputs, ratings, levels or prepared.levels), "movies")
+        spans = spans_job.result() if spans_job is not None else None
+        movie_schema = movies.schema
+        emptying = [pool.submit(empty_target, spark, movie_schema, targets.movies),
+                    pool.submit(empty_target, spark, LOADED_RATINGS_SCHEMA, targets.ratings)]
+        for job in emptying:
+            job.result()
+        append_rows(movies, targets.movies)
+        load_ratings(spark, ratings_path, targets.ratings, targets.log_path, emptied=True, spans=spans)
+        counting = [pool.submit(lambda: read_target(spark, targets.movies, movie_schema).count()),
+                    pool.submit(lambda: read_loaded_ratings(spark, targets.ratings).count())]
+        counts = [("movies", counting[0].result()), ("ratings", counting[1].result())]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
