@@ -190,11 +190,11 @@ CLEAN_CATALOG_SQL = f"""
 WITH kept AS (
   SELECT {", ".join(_nulled(c) + ' AS "' + c + '"' for c in _CATALOG_COLUMN_NAMES)}
   FROM film_catalog)
-SELECT CAST(trim(id) AS BIGINT) AS id, imdb_id, title, original_title, original_language, tagline,
+SELECT TRY_CAST(trim(id) AS BIGINT) AS id, imdb_id, title, original_title, original_language, tagline,
        belongs_to_collection, genres, overview, homepage, poster_path, production_companies,
-       production_countries, spoken_languages, status, CAST(trim(budget) AS BIGINT) AS budget,
+       production_countries, spoken_languages, status, TRY_CAST(trim(budget) AS BIGINT) AS budget,
        CASE WHEN regexp_full_match(popularity, {_NUMERIC}) THEN CAST(trim(popularity) AS DOUBLE) END AS popularity,
-       CAST(strptime(release_date, '%Y-%m-%d') AS DATE) AS release_date,
+       CAST(try_strptime(release_date, '%Y-%m-%d') AS DATE) AS release_date,
        CASE WHEN regexp_full_match(revenue, {_NUMERIC}) THEN CAST(trim(revenue) AS DOUBLE) END AS revenue,
        CASE WHEN regexp_full_match(runtime, {_NUMERIC}) THEN CAST(trim(runtime) AS DOUBLE) END AS runtime,
        video IS NOT DISTINCT FROM 'True' AS video,
@@ -209,7 +209,7 @@ WHERE adult = 'False'
 # Rating histogram for the star levels 0.5 to 5.0, attached to every kept catalog row.
 RATED_NON_ADULT_FILMS_SQL = f"""
 WITH kept AS (
-  SELECT CAST(trim(id) AS BIGINT) AS kaggle_id FROM film_catalog WHERE ({_nulled('adult')}) = 'False'),
+  SELECT TRY_CAST(trim(id) AS BIGINT) AS kaggle_id FROM film_catalog WHERE ({_nulled('adult')}) = 'False'),
 hist AS (
   SELECT movieId, """ + ", ".join(
     f"count(userId) FILTER (WHERE rating = {x / 2}) AS rating_{x // 2}_{5 * (x % 2)}" for x in range(1, 11)) + """

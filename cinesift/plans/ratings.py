@@ -161,8 +161,8 @@ ORPHAN_RATINGS_SQL = """
 SELECT movieId, count(*) AS ratings
 FROM film_ratings
 WHERE movieId NOT IN (
-  SELECT CAST(trim(id) AS BIGINT) FROM film_catalog
-  WHERE regexp_full_match(id, '\\s*[+-]?[0-9]+\\s*'))
+  SELECT TRY_CAST(trim(id) AS BIGINT) FROM film_catalog
+  WHERE regexp_full_match(id, '\\s*[+-]?[0-9]+\\s*') AND TRY_CAST(trim(id) AS BIGINT) IS NOT NULL)
 GROUP BY movieId
 """
 
