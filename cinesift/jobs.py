@@ -325,9 +325,14 @@ def stream_rating_histogram(spark, folder, log_path: str | None = None, checkpoi
     return S.latest_counts(spark, log_path, ("movieId", "rating"), S.LEVEL_COUNTS_SCHEMA, "ratings")
 
 
-def stream_monthly_rating_counts(spark, folder, log_path: str | None = None, checkpoint: str | None = None):
+def stream_monthly_rating_counts(spark, folder, log_path: str | None = None, checkpoint: str | None = None,
+                                 finalized_path: str | None = None):
+    """Current monthly counts from the stream; finalized months are also written to their own table."""
     base = scratch_path(spark, "stream_monthly_rating_counts")
     log_path = log_path or f"{base}/counts"
-    S.start_counts(S.monthly_counts_stream(S.ratings_stream(spark, _ratings_path(folder))), log_path,
-                   checkpoint or f"{base}/checkpoint")
+    checkpoint = checkpoint or f"{base}/checkpoint"
+    source = _ratings_path(folder)
+    S.start_counts(S.monthly_counts_stream(S.ratings_stream(spark, source)), log_path, f"{checkpoint}/current")
+    S.start_finalized_months(S.ratings_stream(spark, source), finalized_path or f"{base}/finalized",
+                             f"{checkpoint}/finalized")
     return S.latest_counts(spark, log_path, ("month", "rating"), S.MONTHLY_SCHEMA, "ratings")

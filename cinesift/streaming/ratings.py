@@ -113,6 +113,24 @@ def monthly_counts_stream(stream: DataFrame, late_days: int = LATE_ROWS_ALLOWED_
             .drop("month_end"))
 
 
+def start_finalized_months(stream: DataFrame, target: str, checkpoint: str, late_days: int = LATE_ROWS_ALLOWED_DAYS,
+                           available_now: bool = True, timeout_s: float | None = None):
+    """Write each month's final counts once, when the watermark passes the month.
+
+    Append mode emits a (month, rating) group only after its state is evicted, so
+    every row of the table is final; the file sink's commit log makes the writes
+    exactly-once across restarts.
+    """
+    counts = monthly_counts_stream(stream, late_days)
+    writer = (counts.writeStream.format("parquet").option("path", target)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    return _run(writer, available_now, timeout_s)
+
+
+def read_finalized_months(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.schema(MONTHLY_SCHEMA).parquet(target)
+
+
 def finalized_months(spark: SparkSession, log_path: str, late_days: int = LATE_ROWS_ALLOWED_DAYS) -> DataFrame:
     """Published monthly counts of months that ended ``late_days`` before the newest month began."""
     counts = latest_counts(spark, log_path, ("month", "rating"), MONTHLY_SCHEMA, "ratings")

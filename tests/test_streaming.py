@@ -81,6 +81,23 @@ def test_monthly_stream_equals_batch_counts(spark, arrivals, scratch):
     assert 0 < final.count() < got.count()
 
 
+def test_finalized_months_table_holds_only_final_counts(spark, arrivals, scratch):
+    src, parts = arrivals
+    source, target, ckpt = f"{scratch}/in", f"{scratch}/final", f"{scratch}/ckpt"
+    deliver(spark, parts[:3], source)
+    S.start_finalized_months(S.ratings_stream(spark, source, 1), target, ckpt)
+    deliver(spark, parts[3:], source)
+    S.start_finalized_months(S.ratings_stream(spark, source, 2), target, ckpt)
+    S.start_finalized_months(S.ratings_stream(spark, source), target, ckpt)
+    final = S.read_finalized_months(spark, target)
+    want = RT.monthly_rating_counts(src)
+    assert final.count() > 0
+    assert final.exceptAll(want).count() == 0
+    assert final.groupBy("month", "rating").count().where("count > 1").count() == 0
+    newest = want.agg(F.max("month")).first()[0]
+    assert final.where(F.col("month") == F.lit(newest)).count() == 0
+
+
 def test_monthly_stream_ignores_only_very_late_rows(spark, scratch):
     day = 86400
     early = [(1, 1, 4.0, 10 * day)]
