@@ -262,7 +262,8 @@ def full_refresh(spark: SparkSession, wiki_path: str, catalog_path: str, ratings
         if targets.quarantine_path:
             quarantined_records(records).write.mode("overwrite").parquet(targets.quarantine_path)
         inputs = M.clean_from_prepared(records, prepared)
-        movies = materialize(M.movies_from_clean(inputs, ratings, levels or prepared.levels), "movies")
+        movies = materialize(M.movies_from_clean(inputs, ratings, levels or prepared.levels,
+                                                 None if levels else prepared.level_counts), "movies")
         spans = spans_job.result() if spans_job is not None else None
         movie_schema = movies.schema
         emptying = [pool.submit(empty_target, spark, movie_schema, targets.movies),

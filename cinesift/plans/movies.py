@@ -21,7 +21,7 @@ from cinesift.operators.reconcile import backfill_zero, dates_conflict, join_uni
 from cinesift.plans import catalog as C
 from cinesift.plans import ratings as RT
 from cinesift.plans import wiki as W
-from cinesift.session import materialize_observed
+from cinesift.session import materialize, materialize_observed
 
 CLASHES = ("title", "release_date", "budget")
 PAIR_COLUMNS = ("imdb_id", "src_pos", "kaggle_id", "title_wiki", "title_kaggle",
@@ -43,7 +43,8 @@ class PreparedInputs:
     bad_values: int
     wiki_typed: DataFrame
     sparse: list[str]
-    levels: list[float] | None
+    level_counts: DataFrame | None = None
+    levels: list[float] | None = None
 
 
 def prepare_inputs(records: DataFrame, catalog: DataFrame, ratings: DataFrame | None = None) -> PreparedInputs:
@@ -56,11 +57,17 @@ def prepare_inputs(records: DataFrame, catalog: DataFrame, ratings: DataFrame |
         cat_job = pool.submit(materialize_observed, C.checked_catalog(catalog), "catalog",
                               {"bad": C.bad_value_metric()})
         wiki_job = pool.submit(W.typed_films, records)
-        level_job = pool.submit(reshape.discover_levels, ratings) if ratings is not None else None
+        count_job = pool.submit(_level_counts, ratings) if ratings is not None else None
         checked, metrics = cat_job.result()
         typed, sparse = wiki_job.result()
-        return PreparedInputs(checked, metrics["bad"], typed, sparse,
-                              level_job.result() if level_job is not None else None)
+        counts, levels = count_job.result() if count_job is not None else (None, None)
+        return PreparedInputs(checked, metrics["bad"], typed, sparse, counts, levels)
+
+
+def _level_counts(ratings: DataFrame) -> tuple[DataFrame, list[float]]:
+    """Long rating counts per (film, level), materialized once, and the levels they hold."""
+    counts = materialize(reshape.counts_by_level(ratings), "level_counts")
+    return counts, reshape.discover_levels(counts)
 
 
 def rejects_of(records: DataFrame, prepared: PreparedInputs) -> DataFrame:
@@ -148,10 +155,18 @@ def attach_histogram(films: DataFrame, hist: DataFrame, key: str = "kaggle_id")
     return joined.withColumns({c: F.coalesce(F.col(f"`{c}`"), F.lit(0).cast("bigint")) for c in levels})
 
 
-def movies_from_clean(inputs: CleanInputs, ratings: DataFrame, levels: Sequence[float] | None) -> DataFrame:
-    """Join, drop conflicts, backfill, shape, and attach the rating histogram."""
+def movies_from_clean(inputs: CleanInputs, ratings: DataFrame, levels: Sequence[float] | None,
+                      counts: DataFrame | None = None) -> DataFrame:
+    """Join, drop conflicts, backfill, shape, and attach the rating histogram.
+
+    ``counts``, long rating counts per (film, level), saves a scan of the ratings.
+    """
     pairs = join_wiki_catalog(inputs.wiki, inputs.catalog)
-    return attach_histogram(movies_table(pairs), RT.rating_histogram(ratings, levels))
+    if counts is not None and levels is not None:
+        hist = reshape.spread_levels(counts, levels, name="_n")
+    else:
+        hist = RT.rating_histogram(ratings, levels)
+    return attach_histogram(movies_table(pairs), hist)
 
 
 def movies_with_ratings(records: DataFrame, catalog: DataFrame, ratings: DataFrame,
@@ -159,17 +174,19 @@ def movies_with_ratings(records: DataFrame, catalog: DataFrame, ratings: DataFra
     """The refresh's movies table: reconciled films with per-level rating counts."""
     prepared = prepare_inputs(records, catalog, ratings if levels is None else None)
     inputs = clean_from_prepared(records, prepared, strict)
-    return movies_from_clean(inputs, ratings, levels if levels is not None else prepared.levels)
+    if levels is not None:
+        return movies_from_clean(inputs, ratings, levels)
+    return movies_from_clean(inputs, ratings, prepared.levels, prepared.level_counts)
 
 
 def rated_non_adult_films(catalog: DataFrame, ratings: DataFrame,
                           levels: Sequence[float] | None = None) -> DataFrame:
     with ThreadPoolExecutor(max_workers=2) as pool:
         cat_job = pool.submit(C.clean_catalog, catalog)
-        level_job = pool.submit(reshape.discover_levels, ratings) if levels is None else None
+        hist_job = pool.submit(RT.rating_histogram, ratings, levels)
         films = cat_job.result().select(F.col("id").alias("kaggle_id"))
-        levels = level_job.result() if level_job is not None else levels
-    return attach_histogram(films, RT.rating_histogram(ratings, levels))
+        hist = hist_job.result()
+    return attach_histogram(films, hist)
 
 
 def unrated_films(movies: DataFrame) -> DataFrame:

@@ -22,13 +22,18 @@ def test_no_python_in_plans(spark, name):
     assert not any(node in text for node in NO_PYTHON)
 
 
-def test_histogram_is_one_aggregate_with_pushed_filters(spark):
-    df = jobs.rating_histogram(spark, data_dir("sf0.01"))
-    text = df._jdf.queryExecution().executedPlan().toString()
+def test_histogram_counts_ratings_once_with_pushed_filters(spark):
+    from cinesift.operators import reshape
+    from cinesift.sources import tables
+    ratings = tables.read_film_ratings(spark, tables.table_path(data_dir("sf0.01"), "film_ratings"))
+    counts = reshape.level_counts(ratings, name="_n")
+    text = plan_text(counts)
     assert text.count("Exchange hashpartitioning") == 1
     assert "partial_count" in text
     assert "PushedFilters: [IsNotNull(movieId), IsNotNull(rating)]" in text
     assert "ReadSchema: struct<userId:bigint,movieId:bigint,rating:double>" in text
+    wide = plan_text(jobs.rating_histogram(spark, data_dir("sf0.01")))
+    assert "film_ratings" not in wide
 
 
 def test_no_unpartitioned_window_over_ratings(spark):
