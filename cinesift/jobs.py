@@ -42,112 +42,139 @@ def _inputs(spark: SparkSession, folder: str) -> M.CleanInputs:
 # ---- scrape -------------------------------------------------------------------------------
 
 def wiki_key_values(spark, folder):
+    """One row per scraped record and key, with the key's exact spelling, whether it is a list, and its values."""
     return W.wiki_key_values(_wiki(spark, folder))
 
 
 def quarantined_wiki_records(spark, folder):
+    """Scraped records whose text is not exactly one JSON object, set aside unchanged."""
     return W.quarantined_wiki_records(_wiki(spark, folder))
 
 
 def filter_film_records(spark, folder):
+    """Scraped records that describe a film: a director key, a catalog link, and no episode count."""
     return W.filter_film_records(_wiki(spark, folder))
 
 
 def excluded_wiki_records(spark, folder):
+    """Scraped records the refresh leaves out, with the first reason that applies."""
     return W.excluded_wiki_records(_wiki(spark, folder))
 
 
 def collect_alt_titles(spark, folder):
+    """Each record's alternate-title keys gathered into one map of key to titles."""
     return W.collect_alt_titles(_wiki(spark, folder))
 
 
 def normalize_records(spark, folder):
+    """Records with synonymous keys folded into canonical ones, one row per resulting key."""
     return W.normalize_records(_wiki(spark, folder))
 
 
 def synonym_collisions(spark, folder):
+    """Records where several synonymous keys compete for one canonical key, and which one wins."""
     return W.synonym_collisions(_wiki(spark, folder))
 
 
 def extract_imdb_id(spark, folder):
+    """The catalog film id taken from each record's link."""
     return W.extract_imdb_id(_wiki(spark, folder))
 
 
 def dedup_wiki_keep_first(spark, folder):
+    """Per film id, the first scraped copy's position and the number of copies."""
     return W.dedup_wiki_keep_first(_wiki(spark, folder))
 
 
 def wiki_null_profile(spark, folder):
+    """Per normalized key of the first copies, how many records lack a value."""
     return W.wiki_null_profile(_wiki(spark, folder))
 
 
 def prune_sparse_keys(spark, folder):
+    """The normalized keys kept by the sparse-column rule (under 90% missing)."""
     return W.prune_sparse_keys(W.wiki_null_profile(_wiki(spark, folder)))
 
 
 def flatten_list_values(spark, folder):
+    """Every scraped value as one text, lists joined by single spaces."""
     return W.flatten_list_values(_wiki(spark, folder))
 
 
 def money_range_upper_bound(spark, folder):
+    """Box office and budget texts with dollar ranges reduced to their upper bound."""
     return W.money_range_upper_bound(_wiki(spark, folder))
 
 
 def strip_citations(spark, folder):
+    """Box office and budget texts with citation marks removed."""
     return W.strip_citations(_wiki(spark, folder))
 
 
 def extract_money_token(spark, folder):
+    """The first dollar amount token in each box office and budget text."""
     return W.extract_money_token(_wiki(spark, folder))
 
 
 def parse_money_token(spark, folder):
+    """Dollar amounts of the money tokens."""
     return W.parse_money_token(_wiki(spark, folder))
 
 
 def wiki_box_office(spark, folder):
+    """Box office in dollars per scraped record."""
     return W.wiki_box_office(_wiki(spark, folder))
 
 
 def wiki_budget(spark, folder):
+    """Budget in dollars per scraped record."""
     return W.wiki_budget(_wiki(spark, folder))
 
 
 def wiki_release_date(spark, folder):
+    """Release date per scraped record, parsed from free text."""
     return W.wiki_release_date(_wiki(spark, folder))
 
 
 def extract_duration_parts(spark, folder):
+    """Hours, minutes and bare minutes captured from running-time texts."""
     return W.extract_duration_parts(_wiki(spark, folder))
 
 
 def wiki_running_time(spark, folder):
+    """Running time in minutes per scraped record."""
     return W.wiki_running_time(_wiki(spark, folder))
 
 
 def wiki_key_frequency(spark, folder):
+    """Per exact key, how often it occurs, holds JSON null, or holds a list: a format-drift check."""
     return W.wiki_key_frequency(_wiki(spark, folder))
 
 
 def clean_wiki_movies(spark, folder):
+    """One typed row per scraped film, with money, dates and running times parsed and sparse columns nulled."""
     return W.clean_wiki_movies(_wiki(spark, folder))
 
 
 # ---- catalog ------------------------------------------------------------------------------
 
 def clean_catalog(spark, folder):
+    """Typed non-adult catalog rows; stops with the failing rows named when a strict conversion fails."""
     return C.clean_catalog(_catalog(spark, folder))
 
 
 def catalog_null_profile(spark, folder):
+    """Per catalog column, how many rows lack a value, before any filtering."""
     return C.catalog_null_profile(_catalog(spark, folder))
 
 
 def catalog_repeated_ids(spark, folder):
+    """Catalog ids on more than one row, and how many of those rows differ."""
     return C.catalog_repeated_ids(_catalog(spark, folder))
 
 
 def excluded_catalog_rows(spark, folder):
+    """Catalog rows left out for their adult flag, with the reason."""
     return C.excluded_catalog_rows(_catalog(spark, folder))
 
 
@@ -160,100 +187,123 @@ def rejected_values(spark, folder):
 # ---- ratings ------------------------------------------------------------------------------
 
 def rating_histogram(spark, folder):
+    """Per rated film, the number of ratings at each star level, one wide row per film."""
     return RT.rating_histogram(_ratings(spark, folder))
 
 
 def rating_level_counts(spark, folder):
+    """Per film and star level, the number of ratings, in long form."""
     return RT.rating_level_counts(_ratings(spark, folder))
 
 
 def typed_ratings(spark, folder):
+    """Rating events with a UTC timestamp in place of epoch seconds."""
     return RT.typed_ratings(_ratings(spark, folder))
 
 
 def film_rating_stats(spark, folder):
+    """Per film: ratings, distinct raters, mean stars, first and last rating time."""
     return RT.film_rating_stats(_ratings(spark, folder))
 
 
 def user_rating_stats(spark, folder):
+    """Per user: ratings, distinct films, mean stars, first and last rating time."""
     return RT.user_rating_stats(_ratings(spark, folder))
 
 
 def most_rated_films(spark, folder):
+    """The twenty films with the most ratings."""
     return RT.most_rated_films(_ratings(spark, folder))
 
 
 def monthly_rating_counts(spark, folder):
+    """Ratings per calendar month and star level."""
     return RT.monthly_rating_counts(_ratings(spark, folder))
 
 
 def orphan_ratings(spark, folder):
+    """Rated film ids that no catalog row carries, with their rating counts."""
     return RT.orphan_ratings(_ratings(spark, folder), C.catalog_ids(_catalog(spark, folder)))
 
 
 def repeated_rating_rows(spark, folder):
+    """Rating rows delivered more than once, with their number of copies."""
     return RT.repeated_rating_rows(_ratings(spark, folder))
 
 
 def approx_distinct_raters(spark, folder):
+    """Estimated distinct raters per film, from mergeable sketches."""
     return RT.approx_distinct_raters(_ratings(spark, folder))
 
 
 def approx_median_rating(spark, folder):
+    """Estimated median stars per film, with bounded rank error."""
     return RT.approx_median_rating(_ratings(spark, folder))
 
 
 def approx_heavy_hitter_films(spark, folder):
+    """Films holding at least one percent of all ratings, with their share."""
     return RT.approx_heavy_hitter_films(_ratings(spark, folder))
 
 
 # ---- reconciliation -----------------------------------------------------------------------
 
 def join_wiki_catalog(spark, folder):
+    """Pairs of a clean scraped film and a catalog row with the same film id."""
     inputs = _inputs(spark, folder)
     return M.pair_view(M.join_wiki_catalog(inputs.wiki, inputs.catalog))
 
 
 def date_conflict_rows(spark, folder):
+    """Matched pairs whose scraped and catalog release dates contradict each other."""
     inputs = _inputs(spark, folder)
     return M.date_conflict_rows(M.join_wiki_catalog(inputs.wiki, inputs.catalog))
 
 
 def backfill_zero(spark, folder):
+    """Catalog runtime, budget and revenue, with zeros filled from the scraped page."""
     inputs = _inputs(spark, folder)
     return M.backfill_zero_view(M.join_wiki_catalog(inputs.wiki, inputs.catalog))
 
 
 def title_mismatches(spark, folder):
+    """Matched pairs whose titles differ after trimming and case folding."""
     inputs = _inputs(spark, folder)
     return M.title_mismatches(M.join_wiki_catalog(inputs.wiki, inputs.catalog))
 
 
 def language_value_counts(spark, folder):
+    """Frequency of the scraped Language values of the matched films."""
     return M.language_value_counts(_inputs(spark, folder))
 
 
 def wiki_catalog_match_summary(spark, folder):
+    """How well scraped films and catalog rows match on the film id, in one row."""
     return M.wiki_catalog_match_summary(_inputs(spark, folder))
 
 
 def wiki_only_films(spark, folder):
+    """Scraped films whose id no catalog row carries."""
     return M.wiki_only_films(_inputs(spark, folder))
 
 
 def movies_with_ratings(spark, folder):
+    """The movies table: reconciled films with their rating counts per star level."""
     return M.movies_with_ratings(_wiki(spark, folder), _catalog(spark, folder), _ratings(spark, folder))
 
 
 def rated_non_adult_films(spark, folder):
+    """Per non-adult catalog film, rating counts per star level, zero where none."""
     return M.rated_non_adult_films(_catalog(spark, folder), _ratings(spark, folder))
 
 
 def unrated_films(spark, folder):
+    """Films of the movies table without any countable rating."""
     return M.unrated_films(movies_with_ratings(spark, folder))
 
 
 def popularity_model(spark, folder):
+    """Low-budget films with their predicted chance of becoming popular."""
     return MD.popularity_predictions(movies_with_ratings(spark, folder))
 
 
@@ -280,6 +330,7 @@ def resume_ratings_load(spark, folder, target: str | None = None, log_path: str
 
 
 def ratings_load_audit(spark, folder):
+    """Per load batch, the index range and the running total of rows."""
     numbered, _ = L.numbered_ratings(spark, _ratings_path(folder))
     return L.ratings_load_audit(numbered)
 
@@ -292,6 +343,7 @@ def _refresh_targets(spark) -> L.RefreshTargets:
 
 
 def full_refresh_movie_data(spark, folder, targets: L.RefreshTargets | None = None):
+    """Rebuild the movies target and reload the ratings target; one row per target with its row count."""
     _wiki(spark, folder)
     targets = targets or _refresh_targets(spark)
     return L.full_refresh(spark, tables.table_path(folder, "wiki_records"),
@@ -299,6 +351,7 @@ def full_refresh_movie_data(spark, folder, targets: L.RefreshTargets | None = No
 
 
 def refresh_count_check(spark, folder, targets: L.RefreshTargets | None = None):
+    """Compare each refreshed target's row count with what its inputs call for; fails on a mismatch."""
     _wiki(spark, folder)
     if targets is None:
         targets = _refresh_targets(spark)
@@ -310,6 +363,7 @@ def refresh_count_check(spark, folder, targets: L.RefreshTargets | None = None):
 # ---- streams ------------------------------------------------------------------------------
 
 def stream_ratings_append(spark, folder, target: str | None = None, checkpoint: str | None = None):
+    """Append the ratings stream to a table exactly once and return the table's rows."""
     base = scratch_path(spark, "stream_ratings_append")
     target = target or f"{base}/ratings"
     S.start_ratings_append(S.ratings_stream(spark, _ratings_path(folder)), target,
@@ -318,6 +372,7 @@ def stream_ratings_append(spark, folder, target: str | None = None, checkpoint:
 
 
 def stream_rating_histogram(spark, folder, log_path: str | None = None, checkpoint: str | None = None):
+    """Keep per-film, per-level counts from the ratings stream and return the current counts."""
     base = scratch_path(spark, "stream_rating_histogram")
     log_path = log_path or f"{base}/counts"
     S.start_counts(S.level_counts_stream(S.ratings_stream(spark, _ratings_path(folder))), log_path,

@@ -12,6 +12,7 @@ from cinesift.streaming import ratings as streams
 
 
 def reference_sql() -> dict[str, str]:
+    """Job name -> DuckDB statement, for every job whose result plain SQL can state."""
     found: dict[str, str] = {}
     for module in (wiki, catalog, ratings, loads, streams):
         found.update(getattr(module, "REFERENCE_SQL", {}))

@@ -74,6 +74,7 @@ def ratings_load_audit(numbered: DataFrame, batch_rows: int = settings.LOAD_BATC
 
 
 def input_fingerprint(spans: list[IX.FileSpan]) -> str:
+    """Identity of an input (file paths, sizes, times and row counts) that a resumed load must match."""
     digest = hashlib.sha256()
     for s in spans:
         digest.update(f"{s.path}|{s.size}|{s.modified}|{s.rows}\n".encode())
@@ -81,6 +82,7 @@ def input_fingerprint(spans: list[IX.FileSpan]) -> str:
 
 
 def read_load_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The committed batches recorded in a load log (empty when the log does not exist yet)."""
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(log_path)
     except Exception as exc:
@@ -91,6 +93,8 @@ def read_load_log(spark: SparkSession, log_path: str) -> DataFrame:
 
 @dataclass
 class LoadResult:
+    """What a load did: its id, the input fingerprint, total rows and batches, batches written."""
+
     load_id: str
     fingerprint: str
     total_rows: int
@@ -220,6 +224,7 @@ def _write_wave(spark: SparkSession, spans: list[IX.FileSpan], wave: list[tuple[
 
 
 def read_loaded_ratings(spark: SparkSession, target: Target) -> DataFrame:
+    """The rows of a ratings target: index and the four raw columns."""
     df = read_target(spark, target, LOADED_RATINGS_SCHEMA)
     return df.select(*LOADED_RATINGS_SCHEMA.fieldNames())
 
@@ -234,6 +239,8 @@ def load_audit_from_log(spark: SparkSession, log_path: str, load_id: str) -> Dat
 
 @dataclass
 class RefreshTargets:
+    """Where a full refresh writes: the two targets, the load log and the optional lists."""
+
     movies: Target
     ratings: Target
     log_path: str

@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 @dataclass(frozen=True)
 class ParquetTarget:
+    """A folder of Parquet files, optionally split into partition folders."""
+
     path: str
     # Optional folder-partition column (the ratings load writes one folder per batch).
     partition_by: tuple[str, ...] = ()
@@ -22,6 +24,8 @@ class ParquetTarget:
 
 @dataclass(frozen=True)
 class JdbcTarget:
+    """A database table written through Spark's JDBC writer in batches."""
+
     url: str
     table: str
     properties: dict = field(default_factory=dict)

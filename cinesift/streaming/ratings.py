@@ -70,6 +70,7 @@ def _log_batch(log_path: str):
 
 def start_counts(counts: DataFrame, log_path: str, checkpoint: str,
                  available_now: bool = True, timeout_s: float | None = None):
+    """Run a counting stream in update mode, appending each batch's changed totals to the log."""
     writer = (counts.writeStream.outputMode("update").foreachBatch(_log_batch(log_path))
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now, timeout_s)
@@ -128,6 +129,7 @@ def start_finalized_months(stream: DataFrame, target: str, checkpoint: str, late
 
 
 def read_finalized_months(spark: SparkSession, target: str) -> DataFrame:
+    """The final monthly counts written so far (committed files only)."""
     return spark.read.schema(MONTHLY_SCHEMA).parquet(target)
 
 
