@@ -265,10 +265,10 @@ def full_refresh(spark: SparkSession, wiki_path: str, catalog_path: str, ratings
         spans_job = None if _is_csv(ratings_path) else pool.submit(input_spans, spark, ratings_path)
         prepared = M.prepare_inputs(records, catalog, ratings if levels is None else None)
         if targets.rejects_path:
-            M.rejects_of(records, prepared).write.mode("overwrite").parquet(targets.rejects_path)
+            M.rejects_of(prepared).write.mode("overwrite").parquet(targets.rejects_path)
         if targets.quarantine_path:
             quarantined_records(records).write.mode("overwrite").parquet(targets.quarantine_path)
-        inputs = M.clean_from_prepared(records, prepared)
+        inputs = M.clean_from_prepared(prepared)
         movies = materialize(M.movies_from_clean(inputs, ratings, levels or prepared.levels,
                                                  None if levels else prepared.level_counts), "movies")
         spans = spans_job.result() if spans_job is not None else None

@@ -70,12 +70,12 @@ def _level_counts(ratings: DataFrame) -> tuple[DataFrame, list[float]]:
     return counts, reshape.discover_levels(counts)
 
 
-def rejects_of(records: DataFrame, prepared: PreparedInputs) -> DataFrame:
+def rejects_of(prepared: PreparedInputs) -> DataFrame:
     """Every value of both sources that fails conversion."""
     return C.rejects_of(prepared.checked_catalog).unionByName(W.wiki_rejects(prepared.wiki_typed))
 
 
-def clean_from_prepared(records: DataFrame, prepared: PreparedInputs, strict: bool = True) -> CleanInputs:
+def clean_from_prepared(prepared: PreparedInputs, strict: bool = True) -> CleanInputs:
     """Validate the catalog (when ``strict``) and return the clean inputs."""
     if strict:
         C.validate_checked(prepared.checked_catalog, prepared.bad_values)
@@ -85,7 +85,7 @@ def clean_from_prepared(records: DataFrame, prepared: PreparedInputs, strict: bo
 
 def clean_inputs(records: DataFrame, catalog: DataFrame, strict: bool = True) -> CleanInputs:
     """Clean both film sources; a strict catalog failure stops here, before any output."""
-    return clean_from_prepared(records, prepare_inputs(records, catalog), strict)
+    return clean_from_prepared(prepare_inputs(records, catalog), strict)
 
 
 def join_wiki_catalog(wiki: DataFrame, clean_cat: DataFrame) -> DataFrame:
@@ -173,7 +173,7 @@ def movies_with_ratings(records: DataFrame, catalog: DataFrame, ratings: DataFra
                         levels: Sequence[float] | None = None, strict: bool = True) -> DataFrame:
     """The refresh's movies table: reconciled films with per-level rating counts."""
     prepared = prepare_inputs(records, catalog, ratings if levels is None else None)
-    inputs = clean_from_prepared(records, prepared, strict)
+    inputs = clean_from_prepared(prepared, strict)
     if levels is not None:
         return movies_from_clean(inputs, ratings, levels)
     return movies_from_clean(inputs, ratings, prepared.levels, prepared.level_counts)
