@@ -165,6 +165,13 @@ def _is_csv(path: str | list[str]) -> bool:
     return all(p.rstrip("/").lower().endswith(".csv") for p in paths)
 
 
+def read_ratings(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Raw ratings from Parquet or, for paths ending in .csv, headered CSV."""
+    if _is_csv(path):
+        return tables.scan_ratings_csv(spark, [path] if isinstance(path, str) else list(path))
+    return tables.read_film_ratings(spark, path)
+
+
 def _load_csv_ratings(spark: SparkSession, ratings_path: str | list[str], target: Target, log_path: str,
                       resume: bool, emptied: bool, batch_rows: int) -> LoadResult:
     """Load headered ratings CSV: numbered by input split, all pending batches in one job.
@@ -260,7 +267,7 @@ def full_refresh(spark: SparkSession, wiki_path: str, catalog_path: str, ratings
     """
     records = tables.read_wiki_records(spark, wiki_path)
     catalog = tables.read_film_catalog(spark, catalog_path)
-    ratings = tables.read_film_ratings(spark, ratings_path)
+    ratings = read_ratings(spark, ratings_path)
     with ThreadPoolExecutor(max_workers=2) as pool:
         spans_job = None if _is_csv(ratings_path) else pool.submit(input_spans, spark, ratings_path)
         prepared = M.prepare_inputs(records, catalog, ratings if levels is None else None)
@@ -295,7 +302,7 @@ def refresh_count_check(spark: SparkSession, wiki_path: str, catalog_path: str,
     """Compare each target's row count with the count its inputs call for; fail on a mismatch."""
     records = tables.read_wiki_records(spark, wiki_path)
     catalog = tables.read_film_catalog(spark, catalog_path)
-    ratings = tables.read_film_ratings(spark, ratings_path)
+    ratings = read_ratings(spark, ratings_path)
     expected_movies = M.movies_with_ratings(records, catalog, ratings, levels).count()
     expected_ratings = ratings.count()
     loaded_movies = read_target(spark, targets.movies, movie_schema).count()
