@@ -154,3 +154,16 @@ def test_csv_load_numbers_rows_in_file_order(spark, scratch):
     assert loaded(spark, target.path) == [(i, *r) for i, r in enumerate(want)]
     again = L.load_ratings(spark, files, target, f"{scratch}/log", resume=True, batch_rows=BATCH)
     assert again.written_batches == []
+
+
+def test_full_refresh_from_csv_ratings(spark, scratch):
+    folder = data_dir("sf0.01")
+    src = tables.read_film_ratings(spark, tables.table_path(folder, "film_ratings"))
+    src.repartition(2).write.option("header", True).csv(f"{scratch}/ratings_csv")
+    files = sorted(glob.glob(f"{scratch}/ratings_csv/*.csv"))
+    targets = L.RefreshTargets(ParquetTarget(f"{scratch}/movies"), L.ratings_target(f"{scratch}/ratings"),
+                               f"{scratch}/log")
+    counts = {r["table_name"]: r["row_count"] for r in L.full_refresh(
+        spark, tables.table_path(folder, "wiki_records"), tables.table_path(folder, "film_catalog"),
+        files, targets).collect()}
+    assert counts == {"movies": jobs.movies_with_ratings(spark, folder).count(), "ratings": src.count()}
