@@ -63,9 +63,12 @@ def spread_levels(counts: DataFrame, levels: Sequence[float], key: str = "movieI
     of keys × levels; a cell is NULL where the key has no row at that level. Rows
     without a key are left out.
     """
+    keyed = counts.where(F.col(key).isNotNull())
+    if not levels:
+        return keyed.select(key).distinct()
     cells = [F.max(F.when(F.col(level) == F.lit(float(lv)), F.col(name))).alias(level_label(lv, prefix))
              for lv in levels]
-    return counts.where(F.col(key).isNotNull()).groupBy(key).agg(*cells)
+    return keyed.groupBy(key).agg(*cells)
 
 
 def histogram(ratings: DataFrame, levels: Sequence[float] | None = None, key: str = "movieId",

@@ -77,3 +77,9 @@ def test_sketch_bounds(spark):
     assert med[1] in allowed and med[2] == 3.0
     hh = {r["movieId"]: r["share_estimate"] for r in RT.approx_heavy_hitter_films(df).collect()}
     assert set(hh) == {1, 2} and abs(hh[2] - 400 / 5400) < 1e-9
+
+
+def test_histogram_of_no_ratings(spark):
+    empty = ratings(spark, [(1, None, None, 5)])
+    assert RT.rating_histogram(empty).columns == ["movieId"]
+    assert RT.rating_histogram(empty).count() == 0
