@@ -64,7 +64,8 @@ def read_appended(spark: SparkSession, target: str) -> DataFrame:
 
 def _log_batch(log_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log_path)
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").partitionBy("batch_id").parquet(log_path))
     return write
 
 
@@ -76,12 +77,41 @@ def start_counts(counts: DataFrame, log_path: str, checkpoint: str,
     return _run(writer, available_now, timeout_s)
 
 
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+
+
 def latest_counts(spark: SparkSession, log_path: str, keys: Sequence[str], schema: T.StructType,
-                  value: str) -> DataFrame:
-    """The published table: per group, the total of the newest batch that changed it."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    log = spark.read.schema(full).parquet(log_path)
-    return log.groupBy(*keys).agg(F.max_by(F.col(value), F.col("batch_id")).alias(value))
+                  value: str, snapshot_path: str | None = None) -> DataFrame:
+    """The published table: per group, the total of the newest batch that changed it.
+
+    With a snapshot from ``compact_counts``, only the log's batches after the
+    snapshot are read (the log is partitioned by batch, so older folders are
+    pruned) and combined with the snapshot.
+    """
+    entries = spark.read.schema(_with_batch(schema)).parquet(log_path)
+    if snapshot_path is not None:
+        snapshot = spark.read.schema(_with_batch(schema)).parquet(snapshot_path)
+        covered = snapshot.agg(F.max("batch_id")).first()[0]
+        if covered is not None:
+            entries = snapshot.unionByName(entries.where(F.col("batch_id") > F.lit(covered)))
+    return entries.groupBy(*keys).agg(F.max_by(F.col(value), F.col("batch_id")).alias(value))
+
+
+def compact_counts(spark: SparkSession, log_path: str, keys: Sequence[str], schema: T.StructType,
+                   value: str, snapshot_path: str, previous_snapshot: str | None = None) -> None:
+    """Write the current totals, with the batch each came from, as a snapshot folder.
+
+    Later reads combine the snapshot with the newer log batches only, so reading
+    the published table stays proportional to the groups, not to the stream's age.
+    """
+    entries = spark.read.schema(_with_batch(schema)).parquet(log_path)
+    if previous_snapshot is not None:
+        entries = entries.unionByName(spark.read.schema(_with_batch(schema)).parquet(previous_snapshot))
+    newest = F.max_by(F.struct(F.col(value).alias("v"), F.col("batch_id").alias("b")), F.col("batch_id"))
+    current = entries.groupBy(*keys).agg(newest.alias("_latest"))
+    (current.select(*keys, F.col("_latest.v").alias(value), F.col("_latest.b").alias("batch_id"))
+     .write.parquet(snapshot_path))
 
 
 LEVEL_COUNTS_SCHEMA = T.StructType([

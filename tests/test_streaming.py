@@ -112,3 +112,17 @@ def test_monthly_stream_ignores_only_very_late_rows(spark, scratch):
            S.latest_counts(spark, log, ("month", "rating"), S.MONTHLY_SCHEMA, "ratings").collect()}
     assert ("1970-09-01", 1) in got and ("1970-10-01", 1) in got
     assert ("1970-01-01", 1) in got
+
+
+def test_compacted_counts_equal_the_log(spark, arrivals, scratch):
+    src, parts = arrivals
+    source, log, ckpt = f"{scratch}/in", f"{scratch}/counts", f"{scratch}/ckpt"
+    deliver(spark, parts[:3], source)
+    S.start_counts(S.level_counts_stream(S.ratings_stream(spark, source, 1)), log, ckpt)
+    S.compact_counts(spark, log, ("movieId", "rating"), S.LEVEL_COUNTS_SCHEMA, "ratings", f"{scratch}/snap1")
+    deliver(spark, parts[3:], source)
+    S.start_counts(S.level_counts_stream(S.ratings_stream(spark, source, 2)), log, ckpt)
+    got = S.latest_counts(spark, log, ("movieId", "rating"), S.LEVEL_COUNTS_SCHEMA, "ratings",
+                          snapshot_path=f"{scratch}/snap1")
+    want = RT.rating_level_counts(src)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
