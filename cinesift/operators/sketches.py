@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinesift.session import materialize_observed
+
 
 def approx_distinct(df: DataFrame, key: str, value: str, name: str, lg_config_k: int = 14) -> DataFrame:
     """HyperLogLog sketch (Apache DataSketches) distinct count of non-null ``value`` per ``key``.
@@ -27,12 +29,13 @@ def approx_median(df: DataFrame, key: str, value: str, name: str, accuracy: int
 def heavy_hitters(df: DataFrame, key: str, min_share: float, name: str = "share") -> DataFrame:
     """Keys holding at least ``min_share`` of all rows, with their share.
 
-    The total is one row count (answered from Parquet metadata where possible);
-    per-key counts are a combined aggregate whose output is one row per key.
+    One pass over ``df``: per-key counts are a combined aggregate (one row per key),
+    materialized once; the total is their sum, read from that small table.
     """
-    total = df.count()
+    counts, metrics = materialize_observed(df.groupBy(key).agg(F.count("*").alias("_n")), "key_counts",
+                                           {"total": F.sum("_n")})
+    total = metrics["total"] or 0
     if total == 0:
-        return df.select(F.col(key), F.lit(0.0).alias(name)).limit(0)
-    counts = df.groupBy(key).agg(F.count("*").alias("_n"))
+        return counts.where(F.lit(False)).select(F.col(key), F.lit(0.0).alias(name))
     return (counts.where(F.col("_n") >= F.lit(min_share * total))
             .select(key, (F.col("_n") / F.lit(float(total))).alias(name)))
