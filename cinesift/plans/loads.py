@@ -105,10 +105,9 @@ class LoadResult:
 def _committed(spark: SparkSession, log_path: str, fingerprint: str) -> tuple[str | None, set[int]]:
     """The latest load of this input and its committed batches."""
     log = read_load_log(spark, log_path).where(F.col("fingerprint") == fingerprint)
-    latest = log.orderBy(F.col("committed_at").desc()).select("load_id").limit(1).collect()
-    if not latest:
+    load_id = log.agg(F.max_by("load_id", "committed_at")).first()[0]
+    if load_id is None:
         return None, set()
-    load_id = latest[0]["load_id"]
     done = log.where(F.col("load_id") == load_id).select("batch").distinct().collect()
     return load_id, {r["batch"] for r in done}
 
