@@ -57,3 +57,29 @@ def test_attaching_the_histogram_keeps_every_movie(spark):
     inputs = jobs._inputs(spark, folder)
     films = M.movies_table(M.join_wiki_catalog(inputs.wiki, inputs.catalog))
     assert jobs.movies_with_ratings(spark, folder).count() == films.count()
+
+
+@pytest.mark.parametrize("name", ["monthly_rating_counts", "typed_ratings", "wiki_release_date", "clean_catalog"])
+def test_results_do_not_depend_on_session_zone(spark, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(rows(getattr(jobs, name)(spark, data_dir("sf0.01"))))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
+
+
+@pytest.mark.parametrize("name", ["clean_wiki_movies", "parse_money_token", "rejected_values"])
+def test_results_do_not_depend_on_ansi_mode(spark, name):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        strict = rows(getattr(jobs, name)(spark, data_dir("sf0.01")))
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        lenient = rows(getattr(jobs, name)(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert strict == lenient
