@@ -138,6 +138,13 @@ def load_ratings(spark: SparkSession, ratings_path: str | list[str], target: Tar
     batches_per_wave = batches_per_wave or default_wave(spark)
     if _is_csv(ratings_path):
         return _load_csv_ratings(spark, ratings_path, target, log_path, resume, emptied, batch_rows)
+    if spans is None and not resume and not emptied:
+        # A fresh load empties the target whatever the input holds: overlap the two jobs.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            emptying = pool.submit(empty_target, spark, LOADED_RATINGS_SCHEMA, target)
+            spans = input_spans(spark, ratings_path)
+            emptying.result()
+        emptied = True
     spans = spans if spans is not None else input_spans(spark, ratings_path)
     total = sum(s.rows for s in spans)
     fingerprint = input_fingerprint(spans)
