@@ -9,6 +9,9 @@ Modules:
   sinks      Parquet and JDBC targets
   streaming  Structured Streaming jobs over arriving ratings
   jobs       every job as a function of (session, folder of Parquet tables)
+
+``python -m cinesift --list`` prints the jobs; ``python -m cinesift JOB FOLDER --output DIR``
+runs one and writes its result.
 """
 
 __version__ = "0.1.0"
