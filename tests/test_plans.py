@@ -40,3 +40,11 @@ def test_no_unpartitioned_window_over_ratings(spark):
     for name in ("ratings_load_audit", "film_rating_stats", "monthly_rating_counts", "approx_heavy_hitter_films"):
         text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.01")))
         assert "SinglePartition" not in text, name
+
+
+@pytest.mark.parametrize("name", ["movies_with_ratings", "join_wiki_catalog", "backfill_zero", "title_mismatches",
+                                  "language_value_counts", "wiki_catalog_match_summary", "wiki_only_films",
+                                  "rated_non_adult_films", "orphan_ratings", "bulk_load_ratings"])
+def test_no_cross_joins(spark, name):
+    text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.01")))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
