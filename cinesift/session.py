@@ -50,53 +50,45 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
-
-
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's default outputs, under the shared checkpoint folder.
+# folders made for local sessions that have no checkpoint folder, by application
+_local_folders: dict[str, str] = {}
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
-    On a local master without a configured checkpoint folder, a new temporary folder
-    is created and registered as the checkpoint folder. On a cluster the setting is
-    required, since a machine-local folder is not visible to every executor.
+    A local master without that setting gets one temporary folder for the session, and
+    the session's own settings stay as they are. On a cluster the setting is required,
+    since other machines do not see a machine-local folder.
     """
-    base = checkpoint_dir(spark)
-    if base is None:
-        if not _is_local(spark):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; pass explicit target paths or "
-                "configure a shared checkpoint folder")
-        base = tempfile.mkdtemp(prefix="cinesift-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
-    return f"{base.rstrip('/')}/cinesift/{name}-{uuid.uuid4().hex[:12]}"
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        return folder.rstrip("/")
+    if not _is_local(spark):
+        raise RuntimeError("spark.checkpoint.dir is not set; configure a checkpoint folder that all executors share")
+    application = spark.sparkContext.applicationId
+    if application not in _local_folders:
+        _local_folders[application] = tempfile.mkdtemp(prefix="cinesift-")
+    return _local_folders[application]
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's default outputs, under the shared folder."""
+    return f"{shared_folder(spark)}/cinesift/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Cut the lineage of a result that several actions reuse.
 
-    The result is written once as a Parquet table in a fresh folder under the
-    shared checkpoint folder and read back, so later actions neither recompute it
-    nor depend on executors that may be lost. Without a checkpoint folder the plan
-    is returned as it is and recomputed by each action.
+    The result is written once as a Parquet table in a fresh folder under the shared
+    folder and read back, so later actions neither recompute it nor depend on executors
+    that may be lost, and Spark knows its size when it plans them.
     """
     spark = df.sparkSession
-    if checkpoint_dir(spark) is None:
-        return df
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
@@ -106,14 +98,8 @@ def materialize_observed(df: DataFrame, name: str, metrics: dict[str, Column]) -
     """``materialize`` that also returns aggregate ``metrics`` measured while writing.
 
     The metrics ride along the materializing job (``DataFrame.observe``), so a
-    profile of the result costs no extra pass. Without a checkpoint folder they
-    are computed by one aggregate instead.
+    profile of the result costs no extra pass.
     """
-    spark = df.sparkSession
-    if checkpoint_dir(spark) is None:
-        row = df.agg(*[m.alias(k) for k, m in metrics.items()]).first()
-        return df, row.asDict()
-    obs = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
-    path = scratch_path(spark, name)
-    df.observe(obs, *[m.alias(k) for k, m in metrics.items()]).write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path), dict(obs.get)
+    seen = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
+    stored = materialize(df.observe(seen, *[m.alias(k) for k, m in metrics.items()]), name)
+    return stored, dict(seen.get)
