@@ -23,18 +23,13 @@ def countable(ratings: DataFrame, key: str = "movieId", level: str = "rating") -
     return ratings.where(F.col(key).isNotNull() & F.col(level).isNotNull())
 
 
-def discover_levels(ratings: DataFrame, level: str = "rating", max_levels: int = 1000) -> list[float]:
+def discover_levels(ratings: DataFrame, level: str = "rating") -> list[float]:
     """Distinct non-null levels, ascending (one small aggregate).
 
-    A wide table needs a bounded level set; more than ``max_levels`` levels is an
-    error, and callers with continuous values should use the long form instead.
+    Each becomes a column of the wide table; values without fixed levels are better
+    served by the long form, ``level_counts``.
     """
-    rows = (ratings.where(F.col(level).isNotNull()).select(level).distinct()
-            .limit(max_levels + 1).collect())
-    if len(rows) > max_levels:
-        raise ValueError(f"more than {max_levels} distinct levels in {level!r}; "
-                         "pass explicit levels or use level_counts")
-    return sorted(r[0] for r in rows)
+    return sorted(r[0] for r in ratings.where(F.col(level).isNotNull()).select(level).distinct().collect())
 
 
 def level_counts(ratings: DataFrame, key: str = "movieId", level: str = "rating",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinesift.functions import casts as X
 from cinesift.operators.profile import null_profile
 from cinesift.operators.quality import repeated_keys
-from cinesift.session import materialize_observed
+from cinesift.session import materialize_observed, scratch_path
 
 CLEAN_CATALOG_COLUMNS = (
     "id", "imdb_id", "title", "original_title", "original_language", "tagline",
@@ -17,17 +17,20 @@ CLEAN_CATALOG_COLUMNS = (
     "popularity", "release_date", "revenue", "runtime", "video", "vote_average", "vote_count",
 )
 # Rejected rows quoted in a validation error; the full list is in catalog_rejects.
-ERROR_SAMPLE_ROWS = 20
+SHOWN_IN_ERROR = 20  # rows in an error's text; the table that it names has all of them
 
 
 class CatalogValidationError(ValueError):
-    """Kept catalog rows hold values that the strict conversions reject."""
+    """Kept catalog rows hold values that the strict conversions reject.
 
-    def __init__(self, total: int, rows: list):
+    ``path`` is a Parquet table of all of them, with the columns of ``rejects_of``.
+    """
+
+    def __init__(self, total: int, path: str, rows: list):
         self.total = total
-        self.rows = rows
+        self.path = path
         listed = "; ".join(f"id={r['row_ref']!r} {r['column']}={r['raw_value']!r}" for r in rows)
-        super().__init__(f"{total} catalog values fail strict conversion: {listed}")
+        super().__init__(f"{total} catalog values fail strict conversion, all in {path}, such as {listed}")
 
 
 def _nulled_sql(c: str) -> str:
@@ -100,10 +103,12 @@ def validate_checked(checked: DataFrame, bad_values: int | None = None) -> None:
     """
     if bad_values == 0:
         return
-    rejects = rejects_of(checked)
-    sample = rejects.limit(ERROR_SAMPLE_ROWS).collect()
-    if sample:
-        raise CatalogValidationError(rejects.count(), sample)
+    path = scratch_path(checked.sparkSession, "rejected-catalog-values")
+    rejects_of(checked).write.parquet(path)
+    rejects = checked.sparkSession.read.parquet(path)
+    total = rejects.count()
+    if total:
+        raise CatalogValidationError(total, path, rejects.limit(SHOWN_IN_ERROR).collect())
 
 
 def validate_catalog(catalog: DataFrame) -> None:
@@ -118,8 +123,7 @@ def typed_catalog(catalog: DataFrame) -> DataFrame:
 def clean_catalog(catalog: DataFrame, strict: bool = True) -> DataFrame:
     """Typed non-adult catalog rows; with ``strict`` the bad rows stop the job first.
 
-    The typed rows and their rule flags are computed once (materialized when a
-    checkpoint folder is set); validation and the result both read that table.
+    The typed rows and their rule flags are computed and stored once; validation and the result both read that table.
     """
     if not strict:
         return typed_catalog(catalog)

@@ -16,8 +16,9 @@ from concurrent.futures import ThreadPoolExecutor
 import time
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,13 +104,30 @@ class LoadResult:
 
 
 def _committed(spark: SparkSession, log_path: str, fingerprint: str) -> tuple[str | None, set[int]]:
-    """The latest load of this input and its committed batches."""
-    log = read_load_log(spark, log_path).where(F.col("fingerprint") == fingerprint)
-    load_id = log.agg(F.max_by("load_id", "committed_at")).first()[0]
-    if load_id is None:
+    """The target's latest load and its committed batches, if it was of this input."""
+    log = read_load_log(spark, log_path)
+    last = log.agg(F.max_by(F.struct("load_id", "fingerprint"), "committed_at").alias("last")).first()["last"]
+    if last is None or last["fingerprint"] != fingerprint:
         return None, set()
-    done = log.where(F.col("load_id") == load_id).select("batch").distinct().collect()
-    return load_id, {r["batch"] for r in done}
+    done = log.where((F.col("load_id") == last["load_id"]) & (F.col("batch") >= 0)).select("batch").distinct().collect()
+    return last["load_id"], {r["batch"] for r in done}
+
+
+def _record(spark: SparkSession, log_path: str, load_id: str, fingerprint: str, batches: list[tuple[int, int, int]]) -> None:
+    rows = [(load_id, fingerprint, b, lo, hi, hi - lo + 1, hi + 1, time.time()) for b, lo, hi in batches]
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+
+
+def _start_load(spark: SparkSession, target: Target, log_path: str, fingerprint: str, emptied: bool) -> str:
+    """Record a new load as batch -1, then empty the target.
+
+    In this order a load that stops in between is not mistaken for the one before it.
+    """
+    load_id = uuid.uuid4().hex
+    _record(spark, log_path, load_id, fingerprint, [(-1, 0, -1)])
+    if not emptied:
+        empty_target(spark, LOADED_RATINGS_SCHEMA, target)
+    return load_id
 
 
 def default_wave(spark: SparkSession) -> int:
@@ -132,36 +150,25 @@ def load_ratings(spark: SparkSession, ratings_path: str | list[str], target: Tar
     the batches its log records as committed; otherwise the target is emptied
     first (unless ``emptied`` says the caller already did) and every batch is
     written. Each wave of ``batches_per_wave`` batches (by default twice the
-    cluster's task slots) is one Spark job; its row counts per batch are observed
-    during the write and checked before the wave is recorded.
+    cluster's task slots) is one Spark job; the written rows of each batch are
+    counted before the wave is recorded.
     """
     batches_per_wave = batches_per_wave or default_wave(spark)
     if _is_csv(ratings_path):
         return _load_csv_ratings(spark, ratings_path, target, log_path, resume, emptied, batch_rows)
-    if spans is None and not resume and not emptied:
-        # A fresh load empties the target whatever the input holds: overlap the two jobs.
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            emptying = pool.submit(empty_target, spark, LOADED_RATINGS_SCHEMA, target)
-            spans = input_spans(spark, ratings_path)
-            emptying.result()
-        emptied = True
     spans = spans if spans is not None else input_spans(spark, ratings_path)
     total = sum(s.rows for s in spans)
     fingerprint = input_fingerprint(spans)
     ranges = IX.batch_ranges(total, batch_rows)
     load_id, committed = (_committed(spark, log_path, fingerprint) if resume else (None, set()))
     if load_id is None:
-        load_id = uuid.uuid4().hex
-        committed = set()
-        if not emptied:
-            empty_target(spark, LOADED_RATINGS_SCHEMA, target)
+        load_id = _start_load(spark, target, log_path, fingerprint, emptied)
     pending = [r for r in ranges if r[0] not in committed]
     written: list[int] = []
     for start in range(0, len(pending), batches_per_wave):
         wave = pending[start:start + batches_per_wave]
         _write_wave(spark, spans, wave, target, batch_rows)
-        log_rows = [(load_id, fingerprint, b, lo, hi, hi - lo + 1, hi + 1, time.time()) for b, lo, hi in wave]
-        spark.createDataFrame(log_rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+        _record(spark, log_path, load_id, fingerprint, wave)
         written += [b for b, _, _ in wave]
     return LoadResult(load_id, fingerprint, total, len(ranges), written)
 
@@ -188,38 +195,36 @@ def _load_csv_ratings(spark: SparkSession, ratings_path: str | list[str], target
     paths = [ratings_path] if isinstance(ratings_path, str) else list(ratings_path)
     scan = IX.with_split_positions(tables.scan_ratings_csv(spark, paths))
     numbered, total = IX.number_by_splits(scan)
-    meta = (scan.groupBy("_file").agg(F.count("*").alias("n")).collect())
-    fingerprint = input_fingerprint([IX.FileSpan(r["_file"], 0, r["n"]) for r in sorted(meta, key=lambda r: r[0])])
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime").collect()
+    fingerprint = input_fingerprint([IX.FileSpan(r["path"], 0, total, r["length"], str(r["modificationTime"])) for r in sorted(files)])
     ranges = IX.batch_ranges(total, batch_rows)
     load_id, committed = (_committed(spark, log_path, fingerprint) if resume else (None, set()))
     if load_id is None:
-        load_id, committed = uuid.uuid4().hex, set()
-        if not emptied:
-            empty_target(spark, LOADED_RATINGS_SCHEMA, target)
+        load_id = _start_load(spark, target, log_path, fingerprint, emptied)
     pending = [r for r in ranges if r[0] not in committed]
     if pending:
-        rows = (numbered.withColumn("batch", IX.batch_of("index", batch_rows))
-                .where(F.col("batch").isin([b for b, _, _ in pending]))
-                .select("index", *tables.RATINGS_SCHEMA.fieldNames(), "batch"))
-        _write_observed(rows, pending, target)
-        log_rows = [(load_id, fingerprint, b, lo, hi, hi - lo + 1, hi + 1, time.time()) for b, lo, hi in pending]
-        spark.createDataFrame(log_rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+        _write_checked(numbered, pending, target, batch_rows)
+        _record(spark, log_path, load_id, fingerprint, pending)
     return LoadResult(load_id, fingerprint, total, len(ranges), [b for b, _, _ in pending])
 
 
-def _write_observed(rows: DataFrame, wave: list[tuple[int, int, int]], target: Target) -> None:
-    """Write ``rows`` (with a ``batch`` column), checking the row count of every batch."""
-    wanted = [b for b, _, _ in wave]
-    obs = Observation(f"wave-{uuid.uuid4().hex[:8]}")
-    observed = rows.observe(obs, *[F.count_if(F.col("batch") == b).alias(f"b{b}") for b in wanted])
+def _write_checked(numbered: DataFrame, wave: list[tuple[int, int, int]], target: Target, batch_rows: int) -> None:
+    """Write the batches of a wave, then count what the target has of each."""
+    spark = numbered.sparkSession
+    wanted = spark.createDataFrame(wave, "batch long, first_index long, last_index long")
+    rows = (numbered.withColumn("batch", IX.batch_of("index", batch_rows)).join(wanted.select("batch"), "batch", "left_semi")
+            .select("index", *tables.RATINGS_SCHEMA.fieldNames(), "batch"))
     if isinstance(target, JdbcTarget):
-        append_rows(observed.drop("batch"), target)
+        append_rows(rows.drop("batch"), target)
     else:
-        replace_partitions(observed, target)
-    seen = obs.get
-    for b, first, last in wave:
-        if seen.get(f"b{b}") != last - first + 1:
-            raise LoadError(f"batch {b}: wrote {seen.get(f'b{b}')} rows, expected {last - first + 1}")
+        replace_partitions(rows, target)
+    found = (read_target(spark, target, LOADED_RATINGS_SCHEMA)
+             .where(F.col("index").between(min(w[1] for w in wave), max(w[2] for w in wave)))
+             .groupBy(IX.batch_of("index", batch_rows).alias("batch")).agg(F.count("*").alias("rows")))
+    wrong = wanted.join(found, "batch", "left").where("NOT (rows <=> last_index - first_index + 1)").orderBy("batch").first()
+    if wrong:
+        raise LoadError(f"batch {wrong['batch']}: wrote {wrong['rows'] or 0} rows, expected "
+                        f"{wrong['last_index'] - wrong['first_index'] + 1}")
 
 
 def _write_wave(spark: SparkSession, spans: list[IX.FileSpan], wave: list[tuple[int, int, int]],
@@ -227,13 +232,9 @@ def _write_wave(spark: SparkSession, spans: list[IX.FileSpan], wave: list[tuple[
     lo = min(r[1] for r in wave)
     hi = max(r[2] for r in wave)
     files = IX.files_for_range(spans, lo, hi)
-    scan = IX.scan_with_positions(spark, [f.path for f in files])
-    wanted = [b for b, _, _ in wave]
-    rows = (IX.with_index(scan, files).where(F.col("index").between(lo, hi))
-            .withColumn("batch", IX.batch_of("index", batch_rows))
-            .where(F.col("batch").isin(wanted))
-            .select("index", *tables.RATINGS_SCHEMA.fieldNames(), "batch"))
-    _write_observed(rows, wave, target)
+    # file metadata gives paths as they stand in a URI
+    scan = IX.scan_with_positions(spark, [unquote(f.path) for f in files])
+    _write_checked(IX.with_index(scan, files).where(F.col("index").between(lo, hi)), wave, target, batch_rows)
 
 
 def read_loaded_ratings(spark: SparkSession, target: Target) -> DataFrame:
@@ -244,7 +245,7 @@ def read_loaded_ratings(spark: SparkSession, target: Target) -> DataFrame:
 
 def load_audit_from_log(spark: SparkSession, log_path: str, load_id: str) -> DataFrame:
     """The recorded batches of one load, as (batch, first_index, last_index, rows, total_rows)."""
-    log = read_load_log(spark, log_path).where(F.col("load_id") == load_id)
+    log = read_load_log(spark, log_path).where((F.col("load_id") == load_id) & (F.col("batch") >= 0))
     return log.dropDuplicates(["batch"]).select(*AUDIT_COLUMNS)
 
 

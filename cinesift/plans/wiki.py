@@ -203,7 +203,7 @@ def wiki_null_profile(records: DataFrame) -> DataFrame:
         "wiki_first_copies", {"rows": F.count(F.lit(1))})
     rows = metrics["rows"]
     keyed = first.selectExpr(
-        "map_concat(transform_values(rec, (k, v) -> NOT (v IS NULL OR is_variant_null(v))),"
+        "map_concat(transform_values(map_filter(rec, (k, v) -> k <> 'alt_titles'), (k, v) -> NOT (v IS NULL OR is_variant_null(v))),"
         " CASE WHEN alt_titles IS NOT NULL THEN map('alt_titles', true)"
         " ELSE CAST(map() AS MAP<STRING, BOOLEAN>) END) AS m")
     present = (keyed.select(F.explode("m").alias("key", "has_value")).groupBy("key")

@@ -63,6 +63,10 @@ def empty_target(spark: SparkSession, schema: T.StructType, target: Target) -> N
         if target.partition_by:
             writer = writer.partitionBy(*target.partition_by)
         writer.parquet(target.path)
+        if target.partition_by:
+            # an empty table has no partition, so a file without rows keeps the columns readable
+            place = "/".join(f"{c}=-1" for c in target.partition_by)
+            empty.drop(*target.partition_by).write.mode("overwrite").parquet(f"{target.path}/{place}")
 
 
 def append_rows(df: DataFrame, target: Target) -> None:

@@ -6,7 +6,7 @@ an action runs, so Spark prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path in any store that Spark reads is a folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def read_wiki_records(spark: SparkSession, path: str) -> DataFrame:
     """Scraped pages: ``src_pos`` (source order) and ``record`` (one JSON object text)."""
     return spark.read.parquet(path).select(
@@ -59,13 +65,29 @@ def read_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame,
 
 def scan_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """The catalog as exported to headered CSV; quoted overviews may span lines."""
-    return (spark.read.option("header", True).option("multiLine", True)
-            .option("escape", '"').schema(CATALOG_SCHEMA).csv(path))
+    reader = spark.read.option("multiLine", True).option("escape", '"')
+    return _csv_columns(reader, path, CATALOG_SCHEMA)
 
 
 def scan_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Ratings as headered CSV; one line per event, so the files split freely."""
-    return spark.read.option("header", True).schema(RATINGS_SCHEMA).csv(path)
+    return _csv_columns(spark.read, path, RATINGS_SCHEMA)
+
+
+def _csv_columns(reader: DataFrameReader, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """The columns of a schema by their names in the header; values that do not convert become null.
+
+    Files may have their columns in any order, but all in the same one: another header, or
+    one that lacks a column, stops the job.
+    """
+    reader = reader.option("header", True)
+    names = reader.csv(path).columns
+    missing = [f.name for f in schema.fields if f.name not in names]
+    if missing:
+        raise ValueError(f"no column {', '.join(missing)} in the header of {path}")
+    text = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    found = reader.option("enforceSchema", False).schema(text).csv(path)
+    return found.select(*(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields))
 
 
 def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -82,7 +104,11 @@ def scan_json_array(spark: SparkSession, path: str) -> DataFrame:
     An array file is read whole by one task, so this suits moderate files; large
     scrapes should be delivered as JSON Lines (``scan_json_lines``).
     """
-    raw = spark.read.option("wholetext", True).text(path)
-    elements = raw.select(F.posexplode(F.expr("try_cast(try_parse_json(value) as array<variant>)"))
-                          .alias("src_pos", "v"))
-    return elements.select(F.col("src_pos").cast("bigint"), F.expr("to_json(v)").alias("record"))
+    raw = spark.read.option("wholetext", True).text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.expr("try_cast(try_parse_json(value) as array<variant>)").alias("pages"))
+    # one row per file, so one task can add up the records of the files before
+    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = raw.select("file", F.greatest(F.size("pages"), F.lit(0)).alias("n")).select(
+        "file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    elements = raw.select("file", F.posexplode("pages").alias("place", "v")).join(firsts, "file")
+    return elements.select((F.col("first") + F.col("place")).alias("src_pos"), F.expr("to_json(v)").alias("record"))

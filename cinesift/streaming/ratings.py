@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from cinesift.plans.ratings import (MONTHLY_RATING_COUNTS_SQL, RATING_LEVEL_COUNTS_SQL, RAW_RATINGS_SQL,
                                     rating_month)
-from cinesift.sources.tables import RATINGS_SCHEMA
+from cinesift.sources.tables import RATINGS_SCHEMA, is_folder
 
 # A row may arrive this far behind the newest timestamp seen and still count.
 LATE_ROWS_ALLOWED_DAYS = 60
@@ -35,10 +35,9 @@ def ratings_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     reader = spark.readStream.schema(RATINGS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if source.endswith(".parquet") and not source.endswith("/"):
-        folder, name = os.path.split(source.rstrip("/"))
+    if not is_folder(spark, source):
+        source, name = os.path.split(source)
         reader = reader.option("pathGlobFilter", name)
-        source = folder
     return reader.parquet(source)
 
 

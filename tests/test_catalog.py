@@ -44,6 +44,7 @@ def test_strict_failure_names_rows(spark):
     with pytest.raises(C.CatalogValidationError) as err:
         C.clean_catalog(df)
     assert err.value.total == 4
+    assert spark.read.parquet(err.value.path).count() == 4
     rejects = sorted((r["row_ref"], r["column"]) for r in C.catalog_rejects(df).collect())
     assert rejects == [("2", "budget"), ("3", "budget"), ("4", "popularity"), ("5", "release_date")]
     assert C.clean_catalog(df, strict=False).count() == 6

@@ -167,3 +167,40 @@ def test_full_refresh_from_csv_ratings(spark, scratch):
         spark, tables.table_path(folder, "wiki_records"), tables.table_path(folder, "film_catalog"),
         files, targets).collect()}
     assert counts == {"movies": jobs.movies_with_ratings(spark, folder).count(), "ratings": src.count()}
+
+
+def test_stopped_fresh_load_is_not_taken_for_the_one_before(spark, split_ratings, scratch, monkeypatch):
+    target, log = L.ratings_target(f"{scratch}/ratings"), f"{scratch}/log"
+    L.load_ratings(spark, split_ratings, target, log, batch_rows=BATCH)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(L, "_write_wave", stop)
+        with pytest.raises(KeyboardInterrupt):
+            L.load_ratings(spark, split_ratings, target, log, batch_rows=BATCH)
+    assert spark.read.parquet(target.path).columns == ["index", "userId", "movieId", "rating", "timestamp", "batch"]
+    assert loaded(spark, target.path) == []
+    L.load_ratings(spark, split_ratings, target, log, resume=True, batch_rows=BATCH)
+    assert loaded(spark, target.path) == expected_rows(split_ratings)
+
+
+def test_resume_after_another_input_starts_afresh(spark, scratch):
+    target, log = L.ratings_target(f"{scratch}/ratings"), f"{scratch}/log"
+    paths = [f"{scratch}/first input", f"{scratch}/second"]  # with a space on purpose
+    for path, rows in zip(paths, (5, 9), strict=True):
+        spark.range(rows).selectExpr("id AS userId", "id AS movieId", "3.5D AS rating", "id AS timestamp").write.parquet(path)
+        L.load_ratings(spark, path, target, log, batch_rows=2)
+    assert len(loaded(spark, target.path)) == 9
+    L.load_ratings(spark, paths[0], target, log, resume=True, batch_rows=2)
+    assert len(loaded(spark, target.path)) == 5
+
+
+def test_missing_input_leaves_the_target(spark, scratch):
+    target, log = L.ratings_target(f"{scratch}/ratings"), f"{scratch}/log"
+    spark.range(3).selectExpr("id AS userId", "id AS movieId", "3.5D AS rating", "id AS timestamp").write.parquet(f"{scratch}/in")
+    L.load_ratings(spark, f"{scratch}/in", target, log)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        L.load_ratings(spark, f"{scratch}/mistyped", target, log)
+    assert len(loaded(spark, target.path)) == 3

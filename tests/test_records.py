@@ -120,3 +120,10 @@ def test_no_python_udf_in_clean_wiki_plan(spark):
     plan = typed._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert typed.where(F.col("budget") == 1e6).count() == 1
+
+
+def test_null_profile_of_a_record_with_its_own_alt_titles_key(spark):
+    # made up: the key that alternate titles are gathered under is already there
+    text = json.dumps({"Directed by": "A", "imdb_link": "tt0000001", "alt_titles": "x", "French": "y", "title": "T"})
+    rows = {r["key"]: r["null_count"] for r in W.wiki_null_profile(spark.createDataFrame([(0, text)], "src_pos long, record string")).collect()}
+    assert rows["alt_titles"] == 0 and rows["title"] == 0

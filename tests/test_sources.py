@@ -6,6 +6,8 @@ import csv
 import json
 import os
 
+import pytest
+
 from cinesift.sources import tables
 from cinesift.sources.tables import CATALOG_SCHEMA
 
@@ -54,3 +56,22 @@ def test_ratings_csv_schema(spark, scratch):
         fh.write("userId,movieId,rating,timestamp\n1,10,4.5,789652800\n,11,,789652801\n")
     rows = tables.scan_ratings_csv(spark, path).collect()
     assert [tuple(r) for r in rows] == [(1, 10, 4.5, 789652800), (None, 11, None, 789652801)]
+
+
+def test_csv_columns_go_by_their_names(spark, scratch):
+    path = os.path.join(scratch, "ratings.csv")
+    with open(path, "w") as fh:
+        fh.write("movieId,timestamp,userId,rating\n10,789652800,1,4.5\n11,789652801,x7,3\n")
+    assert [tuple(r) for r in tables.scan_ratings_csv(spark, path).collect()] == [(1, 10, 4.5, 789652800), (None, 11, 3.0, 789652801)]
+    with open(path, "w") as fh:
+        fh.write("movieId,timestamp,rating\n10,789652800,4.5\n")
+    with pytest.raises(ValueError, match="userId"):
+        tables.scan_ratings_csv(spark, path)
+
+
+def test_json_array_positions_go_on_over_files(spark, scratch):
+    for name, titles in (("a", ["x", "y"]), ("b", []), ("c", ["z"])):
+        with open(os.path.join(scratch, f"{name}.json"), "w") as fh:
+            json.dump([{"title": t} for t in titles], fh)
+    rows = sorted(tables.scan_json_array(spark, scratch).collect())
+    assert [(r["src_pos"], json.loads(r["record"])["title"]) for r in rows] == [(0, "x"), (1, "y"), (2, "z")]

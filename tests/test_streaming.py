@@ -126,3 +126,11 @@ def test_compacted_counts_equal_the_log(spark, arrivals, scratch):
                           snapshot_path=f"{scratch}/snap1")
     want = RT.rating_level_counts(src)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, scratch):
+    source = f"{scratch}/film_ratings.parquet"
+    rows = spark.range(30).selectExpr("id AS userId", "id % 4 AS movieId", "3.5D AS rating", "id AS timestamp")
+    rows.repartition(3).write.parquet(source)
+    S.start_ratings_append(S.ratings_stream(spark, source), f"{scratch}/out", f"{scratch}/progress")
+    assert S.read_appended(spark, f"{scratch}/out").count() == 30
