@@ -67,8 +67,10 @@ def encode(values: np.ndarray) -> Coded:
     words[escaped] |= np.arange(len(escapes), dtype=np.uint64)
     for selector in np.unique(chosen[~escaped]):
         rows = np.flatnonzero(chosen == selector)
+        firsts, packed = starts[rows], words[rows]
         for place in range(COUNTS[selector]):
-            words[rows] |= flat[starts[rows] + place] << np.uint64(place * (60 // COUNTS[selector]))
+            packed |= flat[firsts + place] << np.uint64(place * (60 // COUNTS[selector]))
+        words[rows] = packed
     return Coded(len(values), words, block_starts, escapes)
 
 
@@ -81,6 +83,8 @@ def _selectors(flat: np.ndarray) -> np.ndarray:
         together = fits[:last].copy()
         for ahead in range(1, COUNTS[selector]):
             together &= fits[ahead:last + ahead]
+        if not together.any():
+            break
         # what fits a selector also fits the ones before it
         np.maximum(selectors[:last], together * np.uint8(selector), out=selectors[:last])
     return selectors
@@ -102,11 +106,17 @@ def decode(coded: Coded) -> np.ndarray:
     payload = coded.words & np.uint64((1 << 60) - 1)
     for selector in np.unique(selectors):
         rows = np.flatnonzero(selectors == selector)
+        packed, firsts, ends = payload[rows], target[rows], limit[rows]
         if selector == ESCAPE:
-            values[target[rows]] = coded.escapes[payload[rows].astype(np.int64)]
+            values[firsts] = coded.escapes[packed.astype(np.int64)]
             continue
         bits = 60 // int(COUNTS[selector])
+        partly = np.flatnonzero(firsts + COUNTS[selector] > ends)  # last words of blocks
         for place in range(COUNTS[selector]):
-            inside = rows[target[rows] + place < limit[rows]]
-            values[target[inside] + place] = (payload[inside] >> np.uint64(place * bits)) & np.uint64((1 << bits) - 1)
+            if place and len(partly):
+                kept = np.ones(len(packed), dtype=bool)
+                kept[partly[firsts[partly] + place >= ends[partly]]] = False
+                packed, firsts, ends = packed[kept], firsts[kept], ends[kept]
+                partly = np.flatnonzero(firsts + COUNTS[selector] > ends)
+            values[firsts + place] = (packed >> np.uint64(place * bits)) & np.uint64((1 << bits) - 1)
     return values

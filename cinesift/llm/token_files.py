@@ -32,27 +32,51 @@ from cinesift.session import materialize
 MARK = int.from_bytes(b"S8BIDS01", "little")
 CHUNK_IDS = 1 << 20          # a chunk is closed once it has this many ids
 CHUNKS_PER_FILE = 32         # bounds a file to about 80 MB, since readers take files whole
-REMEMBERED_WORDS = 1 << 21   # encoded words that a Python worker keeps
+REMEMBERED_WORDS = 1 << 18   # encoded words that a Python worker keeps twice at most
 
 class _Gap(Exception):
     """A text has white space beside a space, where words can't be told apart simply."""
 
 
+# Byte-level vocabularies write visible Latin-1 characters as they are, and the other bytes
+# as the characters from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_NAMES = {byte: chr(256 + place) for place, byte in enumerate(x for x in range(256) if x not in _VISIBLE)}
+
+
 class _EncodedWords(dict):
-    """Ids of each word with the space before it, encoded when first asked for."""
+    """Ids of each word with the space before it, encoded when first asked for.
 
-    def __init__(self, encode):
+    Once full, it starts afresh and takes words that are asked for again from what it had.
+    """
+
+    def __init__(self, tokenizer):
         super().__init__()
-        self._encode = encode
+        self._tokenizer, self._model, self._before = tokenizer, tokenizer.model, {}
+        self._marks = {x: np.array(tokenizer.encode(x, add_special_tokens=False).ids, dtype="<u4").tobytes() for x in ".,!?"}
+        self._marks = {x: np.array(tokenizer.encode(x, add_special_tokens=False).ids, dtype="<u4").tobytes() for x in ".,!?"}
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise _Gap
         if len(self) >= REMEMBERED_WORDS:
+            self._before = dict(self)
             self.clear()
-        ids = self[word] = self._encode(" " + word)
+        ids = self[word] = self._before.get(word) or self._encode(word)
         return ids
 
+    def _encode(self, word: str) -> bytes:
+        if word[-1] in ".,!?" and word[:-1].isalpha():  # the tokenizer cuts before the mark
+            return self[word[:-1]] + self._marks[word[-1]]
+        if word[-1] in ".,!?" and word[:-1].isalpha():  # the tokenizer cuts before the mark
+            return self[word[:-1]] + self._marks[word[-1]]
+        if word.isalpha():  # the tokenizer would not cut it, so its model can take it directly
+            named = (b" " + word.encode()).decode("latin-1").translate(_BYTE_NAMES)
+            ids = [x.id for x in self._model.tokenize(named)]
+        else:
+            ids = self._tokenizer.encode(" " + word, add_special_tokens=False).ids
+        return np.array(ids, dtype="<u4").tobytes()
+
 
 class TextEncoder:
     """Encodes whole texts with a ``tokenizers`` file; ids come back as uint32 bytes.
@@ -73,7 +97,7 @@ class TextEncoder:
         splitter = parts["pre_tokenizer"] or {}
         self._by_word = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
                          and not splitter.get("add_prefix_space") and not parts["normalizer"])
-        self._words = _EncodedWords(self._encode)
+        self._words = _EncodedWords(self._tokenizer)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
