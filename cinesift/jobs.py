@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinesift.plans import catalog as C
+from cinesift.plans import deliveries as D
+from cinesift.plans import genres as G
 from cinesift.plans import loads as L
 from cinesift.plans import model as MD
 from cinesift.plans import movies as M
 from cinesift.plans import ratings as RT
+from cinesift.plans import recommendations as RC
+from cinesift.plans import unlinked as U
 from cinesift.plans import wiki as W
 from cinesift.session import prepare_session, scratch_path
 from cinesift.sinks.targets import ParquetTarget
@@ -35,6 +39,10 @@ def _ratings(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_film_ratings(spark, tables.table_path(folder, "film_ratings"))
 
 
+def _delivery(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read_ratings_delivery(spark, tables.table_path(folder, "ratings_delivery"))
+
+
 def _inputs(spark: SparkSession, folder: str) -> M.CleanInputs:
     return M.clean_inputs(_wiki(spark, folder), _catalog(spark, folder))
 
@@ -168,6 +176,11 @@ def catalog_null_profile(spark, folder):
     return C.catalog_null_profile(_catalog(spark, folder))
 
 
+def catalog_shifted_rows(spark, folder):
+    """Catalog rows shifted by a broken overview, with their values back under the right names."""
+    return C.catalog_shifted_rows(_catalog(spark, folder))
+
+
 def catalog_repeated_ids(spark, folder):
     """Catalog ids on more than one row, and how many of those rows differ."""
     return C.catalog_repeated_ids(_catalog(spark, folder))
@@ -221,6 +234,26 @@ def monthly_rating_counts(spark, folder):
     return RT.monthly_rating_counts(_ratings(spark, folder))
 
 
+def monthly_film_charts(spark, folder):
+    """Films of every month ranked by ratings received, with their rank in the month before."""
+    return RT.monthly_film_charts(_ratings(spark, folder))
+
+
+def rejected_rating_values(spark, folder):
+    """Fields of the delivered ratings file that do not convert."""
+    return D.rejected_rating_values(_delivery(spark, folder))
+
+
+def rating_half_star_anomalies(spark, folder):
+    """Ratings with half stars dated before half stars existed."""
+    return D.half_star_anomalies(_ratings(spark, folder), _delivery(spark, folder))
+
+
+def film_recommendations(spark, folder, error_path: str | None = None):
+    """Ten films per user that they have not rated; the held-out error goes to ``error_path``."""
+    return RC.film_recommendations(_ratings(spark, folder), error_path or scratch_path(spark, "recommendation_error"))
+
+
 def orphan_ratings(spark, folder):
     """Rated film ids that no catalog row carries, with their rating counts."""
     return RT.orphan_ratings(_ratings(spark, folder), C.catalog_ids(_catalog(spark, folder)))
@@ -302,6 +335,16 @@ def unrated_films(spark, folder):
     return M.unrated_films(movies_with_ratings(spark, folder))
 
 
+def genre_performance(spark, folder):
+    """Genres compared by films, ratings, mean stars and return on budget."""
+    return G.genre_performance(movies_with_ratings(spark, folder))
+
+
+def match_unlinked_films(spark, folder):
+    """Catalog films that scraped films without a film id may be, by title and release year."""
+    return U.match_unlinked_films(_wiki(spark, folder), C.clean_catalog(_catalog(spark, folder)))
+
+
 def popularity_model(spark, folder):
     """Low-budget films with their predicted chance of becoming popular."""
     return MD.popularity_predictions(movies_with_ratings(spark, folder))
@@ -329,6 +372,29 @@ def resume_ratings_load(spark, folder, target: str | None = None, log_path: str
     return L.read_loaded_ratings(spark, tgt)
 
 
+def merge_ratings_delivery(spark, folder, target: str | None = None, log_path: str | None = None,
+                           rejects_path: str | None = None):
+    """Add the delivered ratings that the target lacks and return them; loads the target first if that is due."""
+    base = scratch_path(spark, "merge_ratings_delivery")
+    target = target or f"{base}/ratings"
+    resume_ratings_load(spark, folder, target, log_path or f"{base}/load_log")
+    return L.merge_delivery(_delivery(spark, folder), L.ratings_target(target), rejects_path or f"{base}/rejected_lines")
+
+
+def load_movies_database(spark, folder, target: L.Target | None = None):
+    """Replace a database table by the movies, arrays as JSON text; without a target, the rows it would get."""
+    return L.load_movies_database(movies_with_ratings(spark, folder), target)
+
+
+def refresh_from_files(spark, wiki_path: str, catalog_path: str, ratings_path: str,
+                       targets: L.RefreshTargets | None = None):
+    """Full refresh from JSON and CSV files as delivered; returns the rows that the movies target then holds."""
+    prepare_session(spark)
+    targets = targets or _refresh_targets(spark)
+    L.full_refresh(spark, wiki_path, catalog_path, ratings_path, targets)
+    return L.read_target(spark, targets.movies)
+
+
 def ratings_load_audit(spark, folder):
     """Per load batch, the index range and the running total of rows."""
     numbered, _ = L.numbered_ratings(spark, _ratings_path(folder))

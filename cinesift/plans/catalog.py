@@ -148,6 +148,36 @@ def excluded_catalog_rows(catalog: DataFrame) -> DataFrame:
                                        " ELSE 'malformed' END AS reason"))
 
 
+# Column that a value belongs to -> the column it slid into when the row's overview broke.
+SHIFTED_COLUMNS = {
+    "overview_rest": "adult",
+    "popularity": "belongs_to_collection",
+    "poster_path": "budget",
+    "production_companies": "genres",
+    "production_countries": "homepage",
+    "release_date": "id",
+    "revenue": "imdb_id",
+    "runtime": "original_language",
+    "spoken_languages": "original_title",
+    "status": "overview",
+    "tagline": "popularity",
+    "title": "poster_path",
+    "video": "production_companies",
+    "vote_average": "production_countries",
+    "vote_count": "release_date",
+}
+
+
+def catalog_shifted_rows(catalog: DataFrame) -> DataFrame:
+    """Rows shifted by a broken overview (a date as id, a path as budget), values back under their names.
+
+    ``overview_rest`` is what followed the break; the values before it, the film id among them, are lost.
+    """
+    budget = _nulled_sql("budget")
+    shifted = catalog.where(f"{X.to_iso_date_sql('id')} IS NOT NULL AND ({budget} IS NULL OR startswith(budget, '/'))")
+    return shifted.selectExpr(*(f"`{found}` AS `{name}`" for name, found in SHIFTED_COLUMNS.items()))
+
+
 def catalog_ids(catalog: DataFrame) -> DataFrame:
     """Distinct catalog ids read as integers (text that is not an integer is skipped)."""
     return catalog.selectExpr(f"{X.to_long_strict_sql('id')} AS id").where("id IS NOT NULL").distinct()
@@ -188,6 +218,17 @@ FROM film_catalog
 WHERE ({_nulled('adult')}) IS DISTINCT FROM 'False'
 """
 
+CATALOG_SHIFTED_ROWS_SQL = f"""
+SELECT adult AS overview_rest, belongs_to_collection AS popularity, budget AS poster_path,
+       genres AS production_companies, homepage AS production_countries, id AS release_date,
+       imdb_id AS revenue, original_language AS runtime, original_title AS spoken_languages,
+       overview AS status, popularity AS tagline, poster_path AS title, production_companies AS video,
+       production_countries AS vote_average, release_date AS vote_count
+FROM film_catalog
+WHERE regexp_full_match(id, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(id AS DATE) IS NOT NULL
+  AND (({_nulled('budget')}) IS NULL OR budget LIKE '/%')
+"""
+
 _NUMERIC = "'\\s*[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))\\s*'"
 
 CLEAN_CATALOG_SQL = f"""
@@ -226,6 +267,7 @@ FROM kept LEFT JOIN hist ON kept.kaggle_id = hist.movieId
 REFERENCE_SQL = {
     "catalog_null_profile": CATALOG_NULL_PROFILE_SQL,
     "catalog_repeated_ids": CATALOG_REPEATED_IDS_SQL,
+    "catalog_shifted_rows": CATALOG_SHIFTED_ROWS_SQL,
     "excluded_catalog_rows": EXCLUDED_CATALOG_ROWS_SQL,
     "clean_catalog": CLEAN_CATALOG_SQL,
     "rated_non_adult_films": RATED_NON_ADULT_FILMS_SQL,

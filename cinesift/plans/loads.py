@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from cinesift import settings
 from cinesift.operators import indexing as IX
+from cinesift.plans import deliveries as D
 from cinesift.plans import movies as M
 from cinesift.session import materialize
 from cinesift.sinks.targets import (JdbcTarget, ParquetTarget, Target, append_rows, empty_target,
@@ -249,42 +250,134 @@ def load_audit_from_log(spark: SparkSession, log_path: str, load_id: str) -> Dat
     return log.dropDuplicates(["batch"]).select(*AUDIT_COLUMNS)
 
 
+# ---- later deliveries ---------------------------------------------------------------------
+
+def _same_rating(left: DataFrame, right: DataFrame):
+    same = F.lit(True)
+    for c in tables.RATINGS_SCHEMA.fieldNames():
+        same &= left[c].eqNullSafe(right[c])
+    return same
+
+
+def merge_delivery(delivery: DataFrame, target: Target, rejects_path: str) -> DataFrame:
+    """Add the ratings of a later file that the target lacks, and return them.
+
+    A rating is known if all four of its values are. What to add follows from what the target
+    holds, so a run after a stop adds exactly the rest, and the same file again adds nothing.
+    The delivered ratings are looked up in the target, not the other way round: the target is
+    only scanned when the delivery is small enough to broadcast.
+    """
+    spark, fields = delivery.sparkSession, tables.RATINGS_SCHEMA.fieldNames()
+    D.rejected_rating_values(delivery).write.mode("overwrite").parquet(rejects_path)
+    delivered = materialize(D.typed_delivery(delivery).groupBy(*fields).agg(F.min("line_no").alias("line_no")), "delivered")
+    loaded = read_loaded_ratings(spark, target)
+    known = loaded.join(delivered, _same_rating(loaded, delivered), "left_semi").select(*fields).distinct()
+    new = delivered.join(known, _same_rating(delivered, known), "left_anti").select("line_no", *fields)
+    added = IX.store_numbered(new, "place")
+    last = loaded.agg(F.max("index")).first()[0]
+    index = F.col("place") + (0 if last is None else last + 1)
+    rows = added.select(index.alias("index"), *fields)
+    append_rows(rows.withColumn("batch", IX.batch_of()) if getattr(target, "partition_by", ()) else rows, target)
+    return added.drop("place")
+
+
+# ---- movies in a database -----------------------------------------------------------------
+
+class MissingColumns(ValueError):
+    """A table lacks columns that the rows for it have."""
+
+
+def database_rows(movies: DataFrame) -> DataFrame:
+    """The movies with each array as JSON array text, for databases that have no array type."""
+    return movies.select(*(F.to_json(f.name).alias(f.name) if isinstance(f.dataType, T.ArrayType) else F.col(f.name)
+                           for f in movies.schema.fields))
+
+
+def check_columns(spark: SparkSession, rows: DataFrame, target: Target) -> None:
+    """Stop if the target's table lacks a column of ``rows``, such as that of a new star level."""
+    found = {c.lower() for c in read_target(spark, target).columns}
+    missing = [c for c in rows.columns if c.lower() not in found]
+    if missing:
+        raise MissingColumns(f"the movies table has no column {', '.join(missing)}; it was left as it is")
+
+
+def load_movies_database(movies: DataFrame, target: Target | None, attempts: int = 3) -> DataFrame:
+    """Replace the rows of a database table by the movies; returns what the table then holds.
+
+    Without a target it returns the rows that a table would get. Each writing task is one
+    transaction, but a task whose commit was not heard of is run again. So the rows are counted
+    after the write, and a table with too many is emptied and written again.
+    """
+    spark = movies.sparkSession
+    rows = materialize(database_rows(movies), "database_rows")
+    if target is None:
+        return rows
+    check_columns(spark, rows, target)
+    expected = rows.count()
+    for _ in range(attempts):
+        empty_target(spark, rows.schema, target)
+        append_rows(rows, target)
+        found = read_target(spark, target)
+        if found.count() == expected:
+            return found
+    empty_target(spark, rows.schema, target)
+    raise LoadError(f"the movies table never had the expected {expected} rows, and was left empty")
+
+
 # ---- full refresh ------------------------------------------------------------------------
 
 @dataclass
 class RefreshTargets:
-    """Where a full refresh writes: the two targets, the load log and the optional lists."""
+    """Where a full refresh writes: the two targets, the load log and the lists of bad input."""
 
     movies: Target
     ratings: Target
     log_path: str
-    # Folders written beside the targets on every run (optional).
+    # Folders of the lists that every run writes; by default they lie beside the load log.
     rejects_path: str | None = None
     quarantine_path: str | None = None
 
+    def __post_init__(self) -> None:
+        self.rejects_path = self.rejects_path or f"{self.log_path}_rejected_values"
+        self.quarantine_path = self.quarantine_path or f"{self.log_path}_quarantined_records"
+
+
+def _rejected_ratings(spark: SparkSession, ratings_path: str | list[str]) -> DataFrame:
+    """Fields of a ratings CSV that do not convert, as rows of the rejected-value list."""
+    return D.rejected_rating_values(tables.scan_ratings_text(spark, ratings_path)).select(
+        F.lit("film_ratings").alias("source"), F.col("line_no").cast("string").alias("row_ref"), "column", "raw_value")
+
 
 def full_refresh(spark: SparkSession, wiki_path: str, catalog_path: str, ratings_path: str,
                  targets: RefreshTargets, levels=None) -> DataFrame:
     """Rebuild the movies table and reload the raw ratings.
 
+    Inputs are Parquet or files as delivered: the scrape as a JSON array (.json) or JSON Lines
+    (.jsonl), the catalog and the ratings as headered CSV (.csv). A missing file or column
+    stops the run before any target is touched.
+
     Order: type both film sources and write the rejected-value and quarantine
     lists; validate (a catalog failure stops the run before any target is
     touched); empty both targets; write movies; then load ratings in batches.
     Returns one row per target with its row count after the run.
     """
-    records = tables.read_wiki_records(spark, wiki_path)
-    catalog = tables.read_film_catalog(spark, catalog_path)
+    records = tables.read_scrape(spark, wiki_path)
+    catalog = tables.read_catalog(spark, catalog_path)
     ratings = read_ratings(spark, ratings_path)
     with ThreadPoolExecutor(max_workers=2) as pool:
         spans_job = None if _is_csv(ratings_path) else pool.submit(input_spans, spark, ratings_path)
         prepared = M.prepare_inputs(records, catalog, ratings if levels is None else None)
-        if targets.rejects_path:
-            M.rejects_of(prepared).write.mode("overwrite").parquet(targets.rejects_path)
-        if targets.quarantine_path:
-            quarantined_records(records).write.mode("overwrite").parquet(targets.quarantine_path)
+        rejects = M.rejects_of(prepared)
+        if _is_csv(ratings_path):
+            rejects = rejects.unionByName(_rejected_ratings(spark, ratings_path))
+        rejects.write.mode("overwrite").parquet(targets.rejects_path)
+        quarantined_records(records).write.mode("overwrite").parquet(targets.quarantine_path)
         inputs = M.clean_from_prepared(prepared)
         movies = materialize(M.movies_from_clean(inputs, ratings, levels or prepared.levels,
                                                  None if levels else prepared.level_counts), "movies")
+        if isinstance(targets.movies, JdbcTarget):
+            movies = database_rows(movies)
+            check_columns(spark, movies, targets.movies)
         spans = spans_job.result() if spans_job is not None else None
         movie_schema = movies.schema
         emptying = [pool.submit(empty_target, spark, movie_schema, targets.movies),
@@ -307,8 +400,8 @@ def refresh_count_check(spark: SparkSession, wiki_path: str, catalog_path: str,
                         targets: RefreshTargets, movie_schema: T.StructType | None = None,
                         levels=None) -> DataFrame:
     """Compare each target's row count with the count its inputs call for; fail on a mismatch."""
-    records = tables.read_wiki_records(spark, wiki_path)
-    catalog = tables.read_film_catalog(spark, catalog_path)
+    records = tables.read_scrape(spark, wiki_path)
+    catalog = tables.read_catalog(spark, catalog_path)
     ratings = read_ratings(spark, ratings_path)
     expected_movies = M.movies_with_ratings(records, catalog, ratings, levels).count()
     expected_ratings = ratings.count()

@@ -43,6 +43,21 @@ def monthly_rating_counts(ratings: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("ratings")))
 
 
+def monthly_film_charts(ratings: DataFrame) -> DataFrame:
+    """Every month's films ranked by ratings received, with last month's rank and the total so far.
+
+    The windows run over counts per month and film, never over single ratings.
+    """
+    counts = (ratings.where(F.col("rating").isNotNull())
+              .groupBy(rating_month(F.col("timestamp")).alias("month"), "movieId").agg(F.count("*").alias("ratings")))
+    ranked = counts.withColumn("rank", F.rank().over(Window.partitionBy("month").orderBy(F.desc("ratings"))).cast("bigint"))
+    so_far = Window.partitionBy("movieId").orderBy("month")
+    just_before = F.lag("month").over(so_far) == F.add_months("month", -1)
+    return ranked.select("month", "movieId", "ratings", "rank",
+                         F.when(just_before, F.lag("rank").over(so_far)).alias("previous_rank"),
+                         F.sum("ratings").over(so_far).alias("total_ratings"))
+
+
 def film_rating_stats(ratings: DataFrame) -> DataFrame:
     """Per film over its non-null ratings: count, distinct raters, mean, first and last time."""
     return (ratings.where(F.col("rating").isNotNull()).groupBy("movieId")
@@ -157,6 +172,17 @@ WHERE rating IS NOT NULL
 GROUP BY 1, 2
 """
 
+MONTHLY_FILM_CHARTS_SQL = """
+WITH counts AS (
+  SELECT CAST(date_trunc('month', make_timestamp("timestamp" * 1000000)) AS DATE) AS month, movieId,
+         count(*) AS ratings
+  FROM film_ratings WHERE rating IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT *, rank() OVER (PARTITION BY month ORDER BY ratings DESC) AS rank FROM counts)
+SELECT r.month, r.movieId, r.ratings, r.rank, p.rank AS previous_rank,
+       CAST(sum(r.ratings) OVER (PARTITION BY r.movieId ORDER BY r.month) AS BIGINT) AS total_ratings
+FROM ranked r LEFT JOIN ranked p ON p.movieId = r.movieId AND p.month = r.month - INTERVAL 1 MONTH
+"""
+
 ORPHAN_RATINGS_SQL = """
 SELECT movieId, count(*) AS ratings
 FROM film_ratings
@@ -191,6 +217,7 @@ REFERENCE_SQL = {
     "film_rating_stats": FILM_RATING_STATS_SQL,
     "most_rated_films": MOST_RATED_FILMS_SQL,
     "user_rating_stats": USER_RATING_STATS_SQL,
+    "monthly_film_charts": MONTHLY_FILM_CHARTS_SQL,
     "monthly_rating_counts": MONTHLY_RATING_COUNTS_SQL,
     "orphan_ratings": ORPHAN_RATINGS_SQL,
     "repeated_rating_rows": REPEATED_RATING_ROWS_SQL,

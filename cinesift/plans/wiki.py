@@ -1,7 +1,7 @@
 """Scraped film pages: from raw JSON record texts to one typed row per film.
 
-Plan shape: a narrow parse/filter/normalize projection, one aggregate on
-``imdb_id`` (keep-first, combined map-side), one profiling aggregate for sparse
+Plan shape: the first copy of each film is found on its id and position alone, and only those
+records are parsed in full; then one profiling aggregate for sparse
 columns over the materialized result, then a projection.
 """
 
@@ -14,7 +14,6 @@ from cinesift import settings
 from cinesift.functions import dates, durations, ids, money
 from cinesift.functions import variants as V
 from cinesift.operators import records as R
-from cinesift.operators.dedup import keep_first
 from cinesift.operators.profile import null_profile
 from cinesift.session import materialize_observed
 from cinesift.sources.records import object_records, parse_records, quarantined_records
@@ -48,9 +47,9 @@ def film_objects(records: DataFrame) -> DataFrame:
 
 def _first_copies(records: DataFrame) -> DataFrame:
     """First copy (smallest src_pos) of each film id: src_pos, imdb_id, rec, alt_titles."""
-    films = film_objects(records).selectExpr("src_pos", "rec", f"{record_imdb_id_sql()} AS imdb_id")
-    first = keep_first(films, "imdb_id", "src_pos")
-    return first.selectExpr("src_pos", "imdb_id", "rec", f"{R.alt_titles_sql()} AS alt_titles")
+    first = dedup_wiki_keep_first(records).select("src_pos")
+    return object_records(records.join(first, "src_pos", "left_semi")).selectExpr(
+        "src_pos", f"{record_imdb_id_sql()} AS imdb_id", "rec", f"{R.alt_titles_sql()} AS alt_titles")
 
 
 def wiki_typed(records: DataFrame) -> DataFrame:

@@ -56,6 +56,12 @@ def read_film_ratings(spark: SparkSession, path: str) -> DataFrame:
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in RATINGS_SCHEMA.fields])
 
 
+def read_ratings_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a later ratings file: ``line_no`` and the four fields as delivered text."""
+    return spark.read.parquet(path).select(
+        F.col("line_no").cast("bigint"), *[F.col(f.name).cast("string").alias(f.name) for f in RATINGS_SCHEMA.fields])
+
+
 def read_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The wiki records, catalog and ratings of a folder of Parquet tables."""
     return (read_wiki_records(spark, table_path(folder, "wiki_records")),
@@ -90,6 +96,28 @@ def _csv_columns(reader: DataFrameReader, path: str | list[str], schema: T.Struc
     return found.select(*(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields))
 
 
+def scan_ratings_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Headered ratings CSV with ``line_no``, its lines numbered from 0, and every field as delivered text."""
+    from cinesift.operators.indexing import number_by_splits, with_split_positions
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in RATINGS_SCHEMA.fields])
+    numbered, _ = number_by_splits(with_split_positions(_csv_columns(spark.read, path, text)), "line_no")
+    return numbered
+
+
+def read_scrape(spark: SparkSession, path: str) -> DataFrame:
+    """Scraped pages from a JSON array (.json), JSON Lines (.jsonl) or else Parquet."""
+    if path.rstrip("/").endswith(".json"):
+        return scan_json_array(spark, path)
+    if path.rstrip("/").endswith(".jsonl"):
+        return scan_json_lines(spark, path)
+    return read_wiki_records(spark, path)
+
+
+def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """The catalog export from headered CSV (.csv) or else Parquet."""
+    return scan_catalog_csv(spark, path) if path.rstrip("/").endswith(".csv") else read_film_catalog(spark, path)
+
+
 def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scraped pages stored one JSON object per line, with ``src_pos`` the dense source order."""
     from cinesift.operators.indexing import number_by_splits, with_split_positions
@@ -106,6 +134,9 @@ def scan_json_array(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = spark.read.option("wholetext", True).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.expr("try_cast(try_parse_json(value) as array<variant>)").alias("pages"))
+    # a file that is no array must not pass for one without pages
+    raw = raw.withColumn("pages", F.coalesce("pages", F.raise_error(F.concat(F.lit("not a JSON array: "), "file"))
+                                             .cast("array<variant>")))
     # one row per file, so one task can add up the records of the files before
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     firsts = raw.select("file", F.greatest(F.size("pages"), F.lit(0)).alias("n")).select(

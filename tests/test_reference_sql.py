@@ -12,7 +12,7 @@ from cinesift import jobs
 from cinesift.oracles import reference_sql
 from conftest import data_dir
 
-TABLES = ("wiki_records", "film_catalog", "film_ratings")
+TABLES = ("wiki_records", "film_catalog", "film_ratings", "ratings_delivery")
 
 
 def canon(v):
