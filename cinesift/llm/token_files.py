@@ -34,6 +34,7 @@ CHUNK_IDS = 1 << 20          # a chunk is closed once it has this many ids
 CHUNKS_PER_FILE = 32         # bounds a file to about 80 MB, since readers take files whole
 REMEMBERED_WORDS = 1 << 18   # encoded words that a Python worker keeps twice at most
 
+
 class _Gap(Exception):
     """A text has white space beside a space, where words can't be told apart simply."""
 
@@ -54,7 +55,6 @@ class _EncodedWords(dict):
         super().__init__()
         self._tokenizer, self._model, self._before = tokenizer, tokenizer.model, {}
         self._marks = {x: np.array(tokenizer.encode(x, add_special_tokens=False).ids, dtype="<u4").tobytes() for x in ".,!?"}
-        self._marks = {x: np.array(tokenizer.encode(x, add_special_tokens=False).ids, dtype="<u4").tobytes() for x in ".,!?"}
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
@@ -66,8 +66,6 @@ class _EncodedWords(dict):
         return ids
 
     def _encode(self, word: str) -> bytes:
-        if word[-1] in ".,!?" and word[:-1].isalpha():  # the tokenizer cuts before the mark
-            return self[word[:-1]] + self._marks[word[-1]]
         if word[-1] in ".,!?" and word[:-1].isalpha():  # the tokenizer cuts before the mark
             return self[word[:-1]] + self._marks[word[-1]]
         if word.isalpha():  # the tokenizer would not cut it, so its model can take it directly
@@ -84,7 +82,7 @@ class TextEncoder:
     Byte-level tokenizers always cut a text before a space that stands between two words,
     and encode what lies between the cuts independently. So each distinct word is encoded
     once and remembered. Texts with wider gaps, and other tokenizers, go through whole.
-    Strings of special tokens in a text are ordinary text.
+    The string of a special token in a text becomes that token, as the library has it.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -92,7 +90,6 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        self._tokenizer.encode_special_tokens = True
         parts = json.loads(self._tokenizer.to_str())
         splitter = parts["pre_tokenizer"] or {}
         self._by_word = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
