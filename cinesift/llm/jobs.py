@@ -81,7 +81,7 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Block or allow the URL of every page."""
-    return url_filter.filter_urls(table(spark, folder, "pages"), URL_RULES)
+    return url_filter.filter_urls(table(spark, folder, "pages"), URL_RULES, url_filter.labelled_urls(spark))
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,13 +6,15 @@ learns from a small table of labelled URLs.
 
 from __future__ import annotations
 
+import csv
+from importlib import resources
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.pipeline import Pipeline
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.session import materialize
@@ -89,16 +91,26 @@ def classify_urls(urls: DataFrame, model: PipelineModel | None) -> DataFrame:
     return guessed.select(*urls.columns, F.when(F.col("prediction") > 0.5, "block").otherwise("allow").alias("guess"))
 
 
-def filter_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
+def labelled_urls(spark: SparkSession) -> DataFrame:
+    """The labelled table that comes with the library: ``url`` and ``blocked`` (0.0 or 1.0).
+
+    Its made-up hosts lie under the same domains, good and bad ones alike, so only names differ.
+    """
+    table = resources.files(__package__).joinpath("labelled_urls.csv").read_text("utf-8")
+    rows = [(r["url"], float(r["blocked"])) for r in csv.DictReader(table.splitlines())]
+    return spark.createDataFrame(rows, "url string, blocked double")
+
+
+def filter_urls(pages: DataFrame, rules: list[Rule], labelled: DataFrame) -> DataFrame:
     """Judge the ``url`` of every row of ``pages``: the longest rule decides, else the classifier.
 
-    The URLs that rules decide are the labelled table for the classifier. Returns ``page_id``,
-    ``host``, ``path``, ``rule`` and ``verdict``. Null URLs have an empty host and path and are
-    judged like others; repeated rows each come back.
+    The classifier learns from ``labelled`` alone (``url`` and ``blocked``), not from the rules,
+    which say nothing about hosts that they do not cover. Returns ``page_id``, ``host``,
+    ``path``, ``rule`` and ``verdict``. Null URLs have an empty host and path and are judged
+    like others; repeated rows each come back.
     """
     name, verdict = matching_rule(rules)
     judged = with_host_and_path(pages.select("page_id", "url")).select(
         "page_id", "host", "path", name.alias("rule"), verdict.alias("ruled"))
-    labelled = judged.where("ruled IS NOT NULL").withColumn("blocked", (F.col("ruled") == "block").cast("double"))
-    model = fit_url_classifier(labelled)
+    model = fit_url_classifier(with_host_and_path(labelled))
     return classify_urls(judged, model).select("page_id", "host", "path", "rule", F.coalesce("ruled", "guess").alias("verdict"))
