@@ -2,8 +2,9 @@
 
 Fixed cutoffs suit no two sources alike. Here each share of ``SHARES`` is summed up by a
 mergeable quantile sketch for every language and source, and a document is judged against
-the middle half of its own group. Groups with few documents use the merged sketch of their
-language.
+the middle half of its own group, within wider limits that hold for the whole language: a
+source that is mostly junk must not make junk usual. Groups with few documents use the merged
+sketch of their language.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ MAX_REPEAT_PERCENT = 50  # so do those with more of their words in repeated thre
 MIN_GROUP = 200         # documents that a language and source need for thresholds of their own
 SKETCH_SIZE = 800       # k of the sketches: ranks are off by about 0.3 % at most
 FENCE = 3.0             # how many spreads beyond the middle half are still good
+LANGUAGE_FENCE = 4.5    # the same for the middle half of the whole language, which no source may exceed
 
 
 class Share(NamedTuple):
@@ -90,27 +92,33 @@ def _base_failed() -> Column:
     return F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
 
 
+def _quartiles(sketch: Column) -> Column:
+    return F.kll_sketch_get_quantile_double(sketch, F.array(F.lit(0.25), F.lit(0.75)))
+
+
 def thresholds(measured: DataFrame) -> DataFrame:
     """For each language and source, null included: ``low_<share>`` and ``high_<share>``.
 
     One sketch per share and group is built where the documents lie and merged after. A
     document is far out if it lies beyond the quartiles by more than ``FENCE`` times their
-    distance, or times the share's least spread where all documents are much alike.
+    distance, or times the share's least spread where all documents are much alike. No limit
+    lies further out than ``LANGUAGE_FENCE`` allows around the quartiles of the language.
     """
     shares = measured.where("n_words > 0").select("lang", "source", *(F.expr(s.value).alias(k) for k, s in SHARES.items()))
     own = materialize(shares.groupBy("lang", "source").agg(
         F.count("*").alias("docs"), *(F.kll_sketch_agg_double(k, SKETCH_SIZE).alias(k) for k in SHARES)), "sketches")
-    by_lang = own.groupBy(F.col("lang").alias("of_lang")).agg(
-        *(F.kll_merge_agg_double(k, SKETCH_SIZE).alias(f"all_{k}") for k in SHARES))
+    by_lang = own.groupBy(F.col("lang").alias("of_lang")).agg(*(
+        _quartiles(F.kll_merge_agg_double(k, SKETCH_SIZE)).alias(f"all_{k}") for k in SHARES))
     both = own.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")))
-    found = both.select("lang", "source", *(
-        F.expr(f"kll_sketch_get_quantile_double(if(docs >= {MIN_GROUP}, {k}, all_{k}), array(0.25D, 0.75D))").alias(k)
-        for k in SHARES))
+    found = both.select("lang", "source", *(f"all_{k}" for k in SHARES), *(
+        F.when(F.col("docs") >= MIN_GROUP, _quartiles(F.col(k))).otherwise(F.col(f"all_{k}")).alias(k) for k in SHARES))
     bounds = []
     for k, share in SHARES.items():
         reach = f"{FENCE}D * greatest({k}[1] - {k}[0], {share.least_spread}D)"
-        bounds.append(F.expr(f"{k}[0] - {reach}" if share.both_sides else "CAST(NULL AS DOUBLE)").alias(f"low_{k}"))
-        bounds.append(F.expr(f"{k}[1] + {reach}").alias(f"high_{k}"))
+        most = f"{LANGUAGE_FENCE}D * greatest(all_{k}[1] - all_{k}[0], {share.least_spread}D)"
+        low = f"greatest({k}[0] - {reach}, all_{k}[0] - {most})"
+        bounds.append(F.expr(low if share.both_sides else "CAST(NULL AS DOUBLE)").alias(f"low_{k}"))
+        bounds.append(F.expr(f"least({k}[1] + {reach}, all_{k}[1] + {most})").alias(f"high_{k}"))
     return found.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *bounds)
 
 
