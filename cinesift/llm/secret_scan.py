@@ -27,9 +27,11 @@ _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])ey[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-_ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+# in JSON and source code, line breaks, slashes and equals signs can be escaped, also more than once
+_ESCAPED = re.compile(r"\\+(?:[nrt]|u003[dD])?")
+_ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]|\\+(?:[nrt/\s]|u003[dD]))+)-----END \1-----")
 # keys without armour: base64 of a sequence or of an OpenSSH key, or hexadecimal of a sequence
-_BARE_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNzaC1rZXkt)[A-Za-z0-9+/]{38,}={0,2}|(?<![0-9A-Fa-f])30(?:[0-9A-Fa-f]{2}){30,}")
+_BARE_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?:M[A-P]|b3BlbnNzaC1rZXkt)[A-Za-z0-9+/]{38,}={0,2}|(?<![0-9A-Fa-f])30(?:[0-9A-Fa-f]{2}){30,}")
 
 _OPENSSH = b"openssh-key-v1\0"
 _SEQUENCE, _INTEGER, _OCTETS, _OBJECT_ID = 0x30, 0x02, 0x04, 0x06
@@ -63,7 +65,7 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether bytes are a private key: RSA, elliptic curve, PKCS #8 (plain or encrypted), or OpenSSH."""
+    """Whether bytes are a private key: RSA, DSA, elliptic curve, PKCS #8 (plain or encrypted), or OpenSSH."""
     if data.startswith(_OPENSSH):
         # three names or options, the number of keys, and the public key, each after its length
         at = len(_OPENSSH)
@@ -80,7 +82,7 @@ def is_private_key(data: bytes) -> bool:
         return False
     fields = _elements(outer[0][1]) or []
     tags = [tag for tag, _ in fields]
-    if len(tags) >= 9 and set(tags) == {_INTEGER}:
+    if (len(tags) == 6 or len(tags) >= 9) and set(tags) == {_INTEGER}:  # DSA has six, RSA nine or more
         return True
     if tags[:2] == [_INTEGER, _OCTETS]:
         return fields[0][1] == b"\1" and len(fields[1][1]) >= 16
@@ -119,7 +121,7 @@ def _spans(text: str) -> Iterator[Span]:
             yield Span("token", m.start(), m.end())
     armoured = []
     for m in _ARMOUR.finditer(text):
-        if is_private_key(_decoded(m[2])):
+        if is_private_key(_decoded(_ESCAPED.sub("", m[2]))):
             armoured.append(m.span())
             yield Span("key", m.start(), m.end())
     for m in _BARE_KEY.finditer(text):
