@@ -22,8 +22,8 @@ from cinesift.session import materialize
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-# Fingerprints of texts with this similarity differ in about 10 of 64 bits, and hardly ever in 20.
-RADIUS = 19
+# Fingerprints of texts with this similarity differ in about 10 of 64 bits, at times in 20 or more.
+RADIUS = 24
 # Up to so many item shingles (about 100 MB in memory) are sent to every executor; more are joined by a shuffle.
 BROADCAST_SHINGLES = 2_000_000
 
