@@ -70,10 +70,10 @@ def _with_ngrams(urls: DataFrame) -> DataFrame:
 def fit_url_classifier(labelled: DataFrame) -> PipelineModel | None:
     """Fit on ``host``, ``path`` and ``blocked`` (0.0 or 1.0); null if there is no labelled row.
 
-    Of more than ``MAX_LABELLED`` rows, those with the smallest hashes are taken.
+    Repeated rows count once. Of more than ``MAX_LABELLED``, those with the smallest hashes are taken.
     """
     order = F.xxhash64("host", "path")
-    rows = labelled.select("host", "path", "blocked").orderBy(order, "host", "path").limit(MAX_LABELLED)
+    rows = labelled.select("host", "path", "blocked").distinct().orderBy(order, "host", "path").limit(MAX_LABELLED)
     rows = materialize(_with_ngrams(rows), "labelled-urls")
     if rows.isEmpty():
         return None
