@@ -9,20 +9,29 @@ under the session's checkpoint folder unless paths are given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cinesift.operators import reshape
+from cinesift.plans import activity as A
 from cinesift.plans import catalog as C
 from cinesift.plans import deliveries as D
 from cinesift.plans import genres as G
+from cinesift.plans import history as H
 from cinesift.plans import loads as L
 from cinesift.plans import model as MD
 from cinesift.plans import movies as M
+from cinesift.plans import people as P
 from cinesift.plans import ratings as RT
 from cinesift.plans import recommendations as RC
+from cinesift.plans import reports as RP
+from cinesift.plans import scores as SC
+from cinesift.plans import similar as SM
 from cinesift.plans import unlinked as U
 from cinesift.plans import wiki as W
-from cinesift.session import prepare_session, scratch_path
+from cinesift.session import materialize, prepare_session, scratch_path
 from cinesift.sinks.targets import ParquetTarget
 from cinesift.sources import tables
+from cinesift.sources.records import write_quarantine
 from cinesift.streaming import ratings as S
 
 
@@ -49,9 +58,15 @@ def _inputs(spark: SparkSession, folder: str) -> M.CleanInputs:
 
 # ---- scrape -------------------------------------------------------------------------------
 
-def wiki_key_values(spark, folder):
+def _quarantined(records: DataFrame, path: str | None) -> DataFrame:
+    """The records, once those that are not JSON objects are listed in ``path`` (a fresh folder by default)."""
+    write_quarantine(records, path or scratch_path(records.sparkSession, "quarantined_wiki_records"))
+    return records
+
+
+def wiki_key_values(spark, folder, quarantine_path: str | None = None):
     """One row per scraped record and key, with the key's exact spelling, whether it is a list, and its values."""
-    return W.wiki_key_values(_wiki(spark, folder))
+    return W.wiki_key_values(_quarantined(_wiki(spark, folder), quarantine_path))
 
 
 def quarantined_wiki_records(spark, folder):
@@ -159,9 +174,9 @@ def wiki_key_frequency(spark, folder):
     return W.wiki_key_frequency(_wiki(spark, folder))
 
 
-def clean_wiki_movies(spark, folder):
+def clean_wiki_movies(spark, folder, quarantine_path: str | None = None):
     """One typed row per scraped film, with money, dates and running times parsed and sparse columns nulled."""
-    return W.clean_wiki_movies(_wiki(spark, folder))
+    return W.clean_wiki_movies(_quarantined(_wiki(spark, folder), quarantine_path))
 
 
 # ---- catalog ------------------------------------------------------------------------------
@@ -279,6 +294,31 @@ def approx_heavy_hitter_films(spark, folder):
     return RT.approx_heavy_hitter_films(_ratings(spark, folder))
 
 
+def rating_sessions(spark, folder):
+    """Each user's ratings grouped into sessions without a pause of more than a day."""
+    return A.rating_sessions(_ratings(spark, folder))
+
+
+def film_standing_at_rating(spark, folder):
+    """Every rating with the number and mean of the film's and the user's earlier ratings."""
+    return A.film_standing_at_rating(_ratings(spark, folder))
+
+
+def film_rating_bursts(spark, folder):
+    """Stretches of weeks in which a film suddenly drew far more ratings than before."""
+    return A.film_rating_bursts(_ratings(spark, folder))
+
+
+def fair_film_scores(spark, folder):
+    """Film scores that allow for strict or generous users and for few ratings."""
+    return SC.fair_film_scores(_ratings(spark, folder))
+
+
+def similar_films(spark, folder):
+    """For every film the ten films most liked by the same people."""
+    return SM.similar_films(_ratings(spark, folder))
+
+
 # ---- reconciliation -----------------------------------------------------------------------
 
 def join_wiki_catalog(spark, folder):
@@ -320,9 +360,10 @@ def wiki_only_films(spark, folder):
     return M.wiki_only_films(_inputs(spark, folder))
 
 
-def movies_with_ratings(spark, folder):
+def movies_with_ratings(spark, folder, quarantine_path: str | None = None):
     """The movies table: reconciled films with their rating counts per star level."""
-    return M.movies_with_ratings(_wiki(spark, folder), _catalog(spark, folder), _ratings(spark, folder))
+    return M.movies_with_ratings(_quarantined(_wiki(spark, folder), quarantine_path), _catalog(spark, folder),
+                                 _ratings(spark, folder))
 
 
 def rated_non_adult_films(spark, folder):
@@ -345,6 +386,31 @@ def match_unlinked_films(spark, folder):
     return U.match_unlinked_films(_wiki(spark, folder), C.clean_catalog(_catalog(spark, folder)))
 
 
+def match_misspelled_films(spark, folder):
+    """Catalog films whose title a scraped film has but for typing errors, to check the film's link."""
+    return U.match_misspelled_films(_wiki(spark, folder), C.clean_catalog(_catalog(spark, folder)))
+
+
+def film_people_ranking(spark, folder):
+    """People behind the films, ranked by how central they are among those who worked together."""
+    return P.film_people_ranking(W.clean_wiki_movies(_wiki(spark, folder)))
+
+
+def film_market_totals(spark, folder):
+    """Films, ratings and revenue by country, language and decade, with all subtotals."""
+    return RP.film_market_totals(movies_with_ratings(spark, folder))
+
+
+def source_completeness(spark, folder):
+    """Field by field, which source of the matched films has a value, and how often both agree."""
+    return RP.source_completeness(_inputs(spark, folder))
+
+
+def popularity_training_set(spark, folder):
+    """Each film's first twelve weeks of ratings, and the audience it found in its first year."""
+    return RP.popularity_training_set(movies_with_ratings(spark, folder), _ratings(spark, folder))
+
+
 def popularity_model(spark, folder):
     """Low-budget films with their predicted chance of becoming popular."""
     return MD.popularity_predictions(movies_with_ratings(spark, folder))
@@ -381,6 +447,19 @@ def merge_ratings_delivery(spark, folder, target: str | None = None, log_path: s
     return L.merge_delivery(_delivery(spark, folder), L.ratings_target(target), rejects_path or f"{base}/rejected_lines")
 
 
+def movies_history(spark, folder, history_path: str | None = None):
+    """Every version of the movies rows over two refreshes, before and after the later ratings file."""
+    path = history_path or scratch_path(spark, "movies_history")
+    ratings = _ratings(spark, folder)
+    prepared = M.prepare_inputs(_wiki(spark, folder), _catalog(spark, folder), ratings)
+    inputs = M.clean_from_prepared(prepared)
+    H.record_refresh(M.movies_from_clean(inputs, ratings, prepared.levels, prepared.level_counts), path, refresh=1)
+    added = reshape.counts_by_level(L.unseen_ratings(_delivery(spark, folder), ratings))
+    counts = materialize(prepared.level_counts.unionByName(added).groupBy("movieId", "rating").agg(F.sum("_n").alias("_n")), "level_counts")
+    H.record_refresh(M.movies_from_clean(inputs, ratings, reshape.discover_levels(counts), counts), path, refresh=2)
+    return H.history_table(H.read_history(spark, path))
+
+
 def load_movies_database(spark, folder, target: L.Target | None = None):
     """Replace a database table by the movies, arrays as JSON text; without a target, the rows it would get."""
     return L.load_movies_database(movies_with_ratings(spark, folder), target)
@@ -437,6 +516,15 @@ def stream_ratings_append(spark, folder, target: str | None = None, checkpoint:
     return S.read_appended(spark, target)
 
 
+def stream_ratings_once(spark, folder, target: str | None = None, checkpoint: str | None = None):
+    """Append the ratings stream without ratings sent again to a table, and return the table's rows."""
+    base = scratch_path(spark, "stream_ratings_once")
+    target = target or f"{base}/ratings"
+    S.start_ratings_append(S.distinct_ratings_stream(S.ratings_stream(spark, _ratings_path(folder))), target,
+                           checkpoint or f"{base}/checkpoint")
+    return S.read_appended(spark, target)
+
+
 def stream_rating_histogram(spark, folder, log_path: str | None = None, checkpoint: str | None = None):
     """Keep per-film, per-level counts from the ratings stream and return the current counts."""
     base = scratch_path(spark, "stream_rating_histogram")

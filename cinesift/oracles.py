@@ -7,13 +7,13 @@ beside the job they describe; this module only gathers them by job name.
 
 from __future__ import annotations
 
-from cinesift.plans import catalog, deliveries, loads, ratings, wiki
+from cinesift.plans import activity, catalog, deliveries, loads, ratings, wiki
 from cinesift.streaming import ratings as streams
 
 
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB statement, for every job whose result plain SQL can state."""
     found: dict[str, str] = {}
-    for module in (wiki, catalog, ratings, deliveries, loads, streams):
+    for module in (activity, wiki, catalog, ratings, deliveries, loads, streams):
         found.update(getattr(module, "REFERENCE_SQL", {}))
     return found

@@ -24,7 +24,7 @@ def names_in_literal(text: str | None) -> list[str]:
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
-def genre_names(texts: pd.Series) -> pd.Series:
+def literal_names(texts: pd.Series) -> pd.Series:
     return texts.map(names_in_literal)
 
 
@@ -35,7 +35,7 @@ def genre_performance(movies: DataFrame) -> DataFrame:
     """
     levels = {c: float(c.removeprefix("rating_").replace("_", ".")) for c in level_columns(movies)}
     counts = [F.max(F.col(c)).alias(c) for c in levels]
-    texts = movies.select("kaggle_id", "genres").distinct().select("kaggle_id", genre_names("genres").alias("names"))
+    texts = movies.select("kaggle_id", "genres").distinct().select("kaggle_id", literal_names("genres").alias("names"))
     genres = texts.select("kaggle_id", F.explode("names").alias("genre")).distinct()
     films = movies.groupBy("kaggle_id").agg(F.max("budget").alias("budget"), F.max("revenue").alias("revenue"), *counts)
     ratings = sum((F.col(c) for c in levels), F.lit(0))

@@ -18,6 +18,7 @@ import uuid
 from dataclasses import dataclass
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,11 +27,11 @@ from cinesift import settings
 from cinesift.operators import indexing as IX
 from cinesift.plans import deliveries as D
 from cinesift.plans import movies as M
-from cinesift.session import materialize
-from cinesift.sinks.targets import (JdbcTarget, ParquetTarget, Target, append_rows, empty_target,
+from cinesift.session import materialize, table_of_rows
+from cinesift.sinks.targets import (JdbcTarget, ParquetTarget, Target, append_rows, delete_index_ranges, empty_target,
                                     read_target, replace_partitions)
 from cinesift.sources import tables
-from cinesift.sources.records import quarantined_records
+from cinesift.sources.records import write_quarantine
 
 LOADED_RATINGS_SCHEMA = T.StructType([T.StructField("index", T.LongType()), *tables.RATINGS_SCHEMA.fields])
 LOG_SCHEMA = T.StructType([
@@ -131,6 +132,22 @@ def _start_load(spark: SparkSession, target: Target, log_path: str, fingerprint:
     return load_id
 
 
+def _open_load(spark: SparkSession, target: Target, log_path: str, fingerprint: str,
+               ranges: list[tuple[int, int, int]], resume: bool, emptied: bool) -> tuple[str, list[tuple[int, int, int]]]:
+    """Continue or start a load; returns its id and the batches still to write.
+
+    A database table may hold rows of a batch that was stopped before it was recorded. They are
+    deleted before anything is written, so that no row is doubled. A Parquet batch replaces its folder.
+    """
+    load_id, committed = (_committed(spark, log_path, fingerprint) if resume else (None, set()))
+    pending = [r for r in ranges if r[0] not in committed]
+    if load_id is None:
+        load_id = _start_load(spark, target, log_path, fingerprint, emptied)
+    elif pending and isinstance(target, JdbcTarget):
+        delete_index_ranges(spark, target, IX.joined_ranges(pending))
+    return load_id, pending
+
+
 def default_wave(spark: SparkSession) -> int:
     """Batches per wave: enough for every task slot of the cluster to write one batch."""
     return max(16, 2 * spark.sparkContext.defaultParallelism)
@@ -161,10 +178,7 @@ def load_ratings(spark: SparkSession, ratings_path: str | list[str], target: Tar
     total = sum(s.rows for s in spans)
     fingerprint = input_fingerprint(spans)
     ranges = IX.batch_ranges(total, batch_rows)
-    load_id, committed = (_committed(spark, log_path, fingerprint) if resume else (None, set()))
-    if load_id is None:
-        load_id = _start_load(spark, target, log_path, fingerprint, emptied)
-    pending = [r for r in ranges if r[0] not in committed]
+    load_id, pending = _open_load(spark, target, log_path, fingerprint, ranges, resume, emptied)
     written: list[int] = []
     for start in range(0, len(pending), batches_per_wave):
         wave = pending[start:start + batches_per_wave]
@@ -199,22 +213,24 @@ def _load_csv_ratings(spark: SparkSession, ratings_path: str | list[str], target
     files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime").collect()
     fingerprint = input_fingerprint([IX.FileSpan(r["path"], 0, total, r["length"], str(r["modificationTime"])) for r in sorted(files)])
     ranges = IX.batch_ranges(total, batch_rows)
-    load_id, committed = (_committed(spark, log_path, fingerprint) if resume else (None, set()))
-    if load_id is None:
-        load_id = _start_load(spark, target, log_path, fingerprint, emptied)
-    pending = [r for r in ranges if r[0] not in committed]
+    load_id, pending = _open_load(spark, target, log_path, fingerprint, ranges, resume, emptied)
     if pending:
         _write_checked(numbered, pending, target, batch_rows)
         _record(spark, log_path, load_id, fingerprint, pending)
     return LoadResult(load_id, fingerprint, total, len(ranges), [b for b, _, _ in pending])
 
 
+def wave_rows(numbered: DataFrame, wanted: DataFrame, batch_rows: int) -> DataFrame:
+    """The numbered ratings of the wanted batches, with their ``batch``; no rating is shuffled for it."""
+    return (numbered.withColumn("batch", IX.batch_of("index", batch_rows)).join(wanted.select("batch"), "batch", "left_semi")
+            .select("index", *tables.RATINGS_SCHEMA.fieldNames(), "batch"))
+
+
 def _write_checked(numbered: DataFrame, wave: list[tuple[int, int, int]], target: Target, batch_rows: int) -> None:
     """Write the batches of a wave, then count what the target has of each."""
     spark = numbered.sparkSession
-    wanted = spark.createDataFrame(wave, "batch long, first_index long, last_index long")
-    rows = (numbered.withColumn("batch", IX.batch_of("index", batch_rows)).join(wanted.select("batch"), "batch", "left_semi")
-            .select("index", *tables.RATINGS_SCHEMA.fieldNames(), "batch"))
+    wanted = table_of_rows(spark, wave, {"batch": pa.int64(), "first_index": pa.int64(), "last_index": pa.int64()})
+    rows = wave_rows(numbered, wanted, batch_rows)
     if isinstance(target, JdbcTarget):
         append_rows(rows.drop("batch"), target)
     else:
@@ -259,6 +275,14 @@ def _same_rating(left: DataFrame, right: DataFrame):
     return same
 
 
+def unseen_ratings(delivery: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The ratings of a later file that ``loaded`` lacks, each once, with the smallest of their line numbers."""
+    fields = tables.RATINGS_SCHEMA.fieldNames()
+    delivered = materialize(D.typed_delivery(delivery).groupBy(*fields).agg(F.min("line_no").alias("line_no")), "delivered")
+    known = loaded.join(delivered, _same_rating(loaded, delivered), "left_semi").select(*fields).distinct()
+    return delivered.join(known, _same_rating(delivered, known), "left_anti").select("line_no", *fields)
+
+
 def merge_delivery(delivery: DataFrame, target: Target, rejects_path: str) -> DataFrame:
     """Add the ratings of a later file that the target lacks, and return them.
 
@@ -268,13 +292,12 @@ def merge_delivery(delivery: DataFrame, target: Target, rejects_path: str) -> Da
     only scanned when the delivery is small enough to broadcast.
     """
     spark, fields = delivery.sparkSession, tables.RATINGS_SCHEMA.fieldNames()
-    D.rejected_rating_values(delivery).write.mode("overwrite").parquet(rejects_path)
-    delivered = materialize(D.typed_delivery(delivery).groupBy(*fields).agg(F.min("line_no").alias("line_no")), "delivered")
     loaded = read_loaded_ratings(spark, target)
-    known = loaded.join(delivered, _same_rating(loaded, delivered), "left_semi").select(*fields).distinct()
-    new = delivered.join(known, _same_rating(delivered, known), "left_anti").select("line_no", *fields)
-    added = IX.store_numbered(new, "place")
-    last = loaded.agg(F.max("index")).first()[0]
+    last, rows = loaded.agg(F.max("index"), F.count("*")).first()
+    if isinstance(target, ParquetTarget) and rows != (0 if last is None else last + 1):
+        raise LoadError(f"the target holds {rows} rows with indexes up to {last}: finish its load first")
+    D.rejected_rating_values(delivery).write.mode("overwrite").parquet(rejects_path)
+    added = IX.store_numbered(unseen_ratings(delivery, loaded), "place")
     index = F.col("place") + (0 if last is None else last + 1)
     rows = added.select(index.alias("index"), *fields)
     append_rows(rows.withColumn("batch", IX.batch_of()) if getattr(target, "partition_by", ()) else rows, target)
@@ -371,7 +394,7 @@ def full_refresh(spark: SparkSession, wiki_path: str, catalog_path: str, ratings
         if _is_csv(ratings_path):
             rejects = rejects.unionByName(_rejected_ratings(spark, ratings_path))
         rejects.write.mode("overwrite").parquet(targets.rejects_path)
-        quarantined_records(records).write.mode("overwrite").parquet(targets.quarantine_path)
+        write_quarantine(records, targets.quarantine_path)
         inputs = M.clean_from_prepared(prepared)
         movies = materialize(M.movies_from_clean(inputs, ratings, levels or prepared.levels,
                                                  None if levels else prepared.level_counts), "movies")

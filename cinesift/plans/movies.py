@@ -30,9 +30,10 @@ PAIR_COLUMNS = ("imdb_id", "src_pos", "kaggle_id", "title_wiki", "title_kaggle",
 
 @dataclass
 class CleanInputs:
-    """Clean scraped films (``wiki``), their unpruned typed form, and the clean catalog."""
+    """Clean scraped films (``wiki``), their unpruned typed form with its sparse columns, and the clean catalog."""
     wiki: DataFrame
     wiki_typed: DataFrame
+    sparse: list[str]
     catalog: DataFrame
 
 
@@ -80,7 +81,7 @@ def clean_from_prepared(prepared: PreparedInputs, strict: bool = True) -> CleanI
     if strict:
         C.validate_checked(prepared.checked_catalog, prepared.bad_values)
     wiki = W.prune(prepared.wiki_typed, prepared.sparse)
-    return CleanInputs(wiki, prepared.wiki_typed, prepared.checked_catalog.select(*C.CLEAN_CATALOG_COLUMNS))
+    return CleanInputs(wiki, prepared.wiki_typed, prepared.sparse, prepared.checked_catalog.select(*C.CLEAN_CATALOG_COLUMNS))
 
 
 def clean_inputs(records: DataFrame, catalog: DataFrame, strict: bool = True) -> CleanInputs:
@@ -199,7 +200,7 @@ def unrated_films(movies: DataFrame) -> DataFrame:
 
 def language_value_counts(inputs: CleanInputs) -> DataFrame:
     """Frequency of the scraped Language value (as JSON text) over conflict-free pairs."""
-    wiki = inputs.wiki.join(inputs.wiki_typed.select("src_pos", "_language_json"), "src_pos")
+    wiki = W.prune(inputs.wiki_typed, inputs.sparse, extra=("_language_json",))
     pairs = without_conflicts(join_wiki_catalog(wiki, inputs.catalog))
     return value_counts(pairs, F.col("_language_json"), "language", "films")
 

@@ -124,11 +124,11 @@ def typed_films(records: DataFrame) -> tuple[DataFrame, list[str]]:
     return typed, sparse_from_metrics(metrics)
 
 
-def prune(typed: DataFrame, pruned: list[str]) -> DataFrame:
-    """The clean columns, with the sparse ones returned all NULL."""
+def prune(typed: DataFrame, pruned: list[str], extra: tuple[str, ...] = ()) -> DataFrame:
+    """The clean columns, with the sparse ones returned all NULL, and any ``extra`` columns as they are."""
     schema = {f.name: f.dataType for f in typed.schema.fields}
     return typed.select(*[F.lit(None).cast(schema[c]).alias(c) if c in pruned else F.col(c)
-                          for c in CLEAN_COLUMNS])
+                          for c in (*CLEAN_COLUMNS, *extra)])
 
 
 def clean_wiki_movies(records: DataFrame, typed: DataFrame | None = None) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # SQL settings the jobs rely on. Duplicate JSON keys keep their last value, as a
@@ -81,6 +83,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/cinesift/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def table_of_rows(spark: SparkSession, rows: Sequence[tuple], columns: dict[str, pa.DataType]) -> DataFrame:
+    """Rows from the driver as a table whose size the planner knows.
+
+    Joins broadcast it while it is below the broadcast threshold. A table made from a plain
+    Python list counts as huge instead, so that joins would shuffle the other side.
+    """
+    values = list(zip(*rows, strict=True)) or [()] * len(columns)
+    return spark.createDataFrame(pa.table({name: pa.array(v, kind) for (name, kind), v in zip(columns.items(), values, strict=True)}))
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Cut the lineage of a result that several actions reuse.
 

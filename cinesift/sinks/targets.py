@@ -80,6 +80,30 @@ def append_rows(df: DataFrame, target: Target) -> None:
         writer.parquet(target.path)
 
 
+def delete_index_ranges(spark: SparkSession, target: JdbcTarget, ranges: list[tuple[int, int]]) -> None:
+    """Delete the table's rows whose ``index`` lies in one of the ranges (ends included), in one transaction.
+
+    Spark has no delete for database tables, so this is one small connection of its own. Reading
+    the table first lets Spark load the database's driver.
+    """
+    column, = (c for c in read_target(spark, target).columns if c.lower() == "index")
+    properties = spark._jvm.java.util.Properties()
+    for key, value in target.properties.items():
+        properties.setProperty(key, str(value))
+    connection = spark._jvm.java.sql.DriverManager.getConnection(target.url, properties)
+    try:
+        connection.setAutoCommit(False)
+        quote = connection.getMetaData().getIdentifierQuoteString().strip()
+        statement = connection.prepareStatement(f"DELETE FROM {target.table} WHERE {quote}{column}{quote} BETWEEN ? AND ?")
+        for first, last in ranges:
+            statement.setLong(1, first)
+            statement.setLong(2, last)
+            statement.executeUpdate()
+        connection.commit()
+    finally:
+        connection.close()
+
+
 def replace_partitions(df: DataFrame, target: ParquetTarget) -> None:
     """Write ``df`` so that each partition folder it holds replaces the earlier one.
 

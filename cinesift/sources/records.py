@@ -45,6 +45,11 @@ def object_records(records: DataFrame) -> DataFrame:
     return parsed.select(F.inline(one))
 
 
+def write_quarantine(records: DataFrame, path: str) -> None:
+    """Replace the list of records that are not exactly one JSON object."""
+    quarantined_records(records).write.mode("overwrite").parquet(path)
+
+
 def quarantined_records(records: DataFrame) -> DataFrame:
     """Records whose text is not exactly one JSON object, unchanged."""
     return (parse_records(records).where(F.col("rec").isNull())

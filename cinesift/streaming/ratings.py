@@ -56,6 +56,18 @@ def start_ratings_append(stream: DataFrame, target: str, checkpoint: str,
     return _run(writer, available_now, timeout_s)
 
 
+def distinct_ratings_stream(stream: DataFrame, late_days: int = LATE_ROWS_ALLOWED_DAYS) -> DataFrame:
+    """The stream without ratings sent again: equal in all four values, null equal to null.
+
+    A rating is remembered until the newest timestamp is more than ``late_days`` past it. Rows
+    later than that are left out, so none can come twice.
+    """
+    timed = stream.withColumn("rated_at", F.timestamp_seconds("timestamp"))
+    # rows exactly at the watermark count as late, hence the extra second
+    recent = timed.withWatermark("rated_at", f"{late_days} days 1 second")
+    return recent.dropDuplicates(["userId", "movieId", "rating", "rated_at"]).drop("rated_at")
+
+
 def read_appended(spark: SparkSession, target: str) -> DataFrame:
     """Committed rows of an append target (the sink's log hides partial files)."""
     return spark.read.schema(RATINGS_SCHEMA).parquet(target)
@@ -171,9 +183,14 @@ def finalized_months(spark: SparkSession, log_path: str, late_days: int = LATE_R
     return counts.where(F.date_add(F.add_months(F.col("month"), 1), late_days) < F.lit(newest))
 
 
+DISTINCT_RATINGS_SQL = """
+SELECT DISTINCT userId, movieId, rating, "timestamp" FROM film_ratings
+"""
+
 # The final tables once the whole input is consumed equal these batch statements (DuckDB).
 REFERENCE_SQL = {
     "stream_rating_histogram": RATING_LEVEL_COUNTS_SQL,
     "stream_monthly_rating_counts": MONTHLY_RATING_COUNTS_SQL,
     "stream_ratings_append": RAW_RATINGS_SQL,
+    "stream_ratings_once": DISTINCT_RATINGS_SQL,
 }

@@ -6,12 +6,15 @@ import glob
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from cinesift import jobs
 from cinesift.plans import loads as L
-from cinesift.sinks.targets import ParquetTarget
+from cinesift.operators import indexing as IX
+from cinesift.session import table_of_rows
+from cinesift.sinks.targets import JdbcTarget, ParquetTarget
 from cinesift.sources import tables
 from conftest import data_dir
 
@@ -204,3 +207,65 @@ def test_missing_input_leaves_the_target(spark, scratch):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         L.load_ratings(spark, f"{scratch}/mistyped", target, log)
     assert len(loaded(spark, target.path)) == 3
+
+
+def test_no_rating_is_shuffled_to_be_numbered_or_matched_with_its_batch(spark, split_ratings):
+    numbered, _ = L.numbered_ratings(spark, split_ratings)
+    wanted = table_of_rows(spark, [(0, 0, BATCH - 1), (2, 2 * BATCH, 3 * BATCH - 1)],
+                           {"batch": pa.int64(), "first_index": pa.int64(), "last_index": pa.int64()})
+    rows = L.wave_rows(numbered, wanted, BATCH)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and plan.count("BroadcastHashJoin") == 2
+    # what is broadcast are the offsets and the batches, never the ratings
+    assert plan.count("LocalTableScan") == 2 and rows.count() == 2 * BATCH
+
+
+def test_resumed_database_load_leaves_each_row_once(spark, split_ratings, scratch, monkeypatch):
+    """The table is a stand-in, a list of rows: no database runs here."""
+    table, steps = [], []
+    schema = L.LOADED_RATINGS_SCHEMA
+
+    def delete(_, target, ranges):
+        steps.append(("delete", ranges))
+        table[:] = [r for r in table if not any(lo <= r[0] <= hi for lo, hi in ranges)]
+
+    def append(rows, target):
+        found = [tuple(r) for r in rows.collect()]
+        steps.append(("append", min(found)[0]))
+        if len(steps) == 3:  # the third batch is stopped half way
+            table.extend(found[:100])
+            raise KeyboardInterrupt
+        table.extend(found)
+
+    monkeypatch.setattr(L, "delete_index_ranges", delete)
+    monkeypatch.setattr(L, "append_rows", append)
+    monkeypatch.setattr(L, "empty_target", lambda *_: steps.append(("empty",)) or table.clear())
+    monkeypatch.setattr(L, "read_target", lambda *_: spark.createDataFrame(table, schema))
+    target, log = JdbcTarget("jdbc:stand-in", "ratings"), f"{scratch}/log"
+    with pytest.raises(KeyboardInterrupt):
+        L.load_ratings(spark, split_ratings, target, log, resume=True, batch_rows=BATCH, batches_per_wave=1)
+    L.load_ratings(spark, split_ratings, target, log, resume=True, batch_rows=BATCH, batches_per_wave=1)
+    want = expected_rows(split_ratings)
+    assert sorted(table) == want
+    assert steps[:5] == [("empty",), ("append", 0), ("append", BATCH), ("delete", [(BATCH, len(want) - 1)]), ("append", BATCH)]
+
+
+def test_adjoining_batches_form_one_range():
+    assert IX.joined_ranges([(4, 40, 49), (1, 10, 19), (2, 20, 29), (7, 70, 71)]) == [(10, 29), (40, 49), (70, 71)]
+    assert IX.joined_ranges([]) == []
+
+
+@pytest.mark.parametrize("name", ["clean_wiki_movies", "movies_with_ratings", "wiki_key_values"])
+def test_jobs_on_the_scrape_list_bad_records(spark, scratch, name):
+    folder = data_dir("sf0.1")
+    getattr(jobs, name)(spark, folder, quarantine_path=f"{scratch}/bad")
+    want = sorted(tuple(r) for r in jobs.quarantined_wiki_records(spark, folder).collect())
+    assert want and sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/bad").collect()) == want
+
+
+def test_a_delivery_needs_a_finished_load(spark, scratch):
+    rows = spark.createDataFrame([(5, 1, 1, 1.0, 1, 0)], "index long, userId long, movieId long, rating double, timestamp long, batch long")
+    rows.write.partitionBy("batch").parquet(f"{scratch}/part")
+    delivery = spark.createDataFrame([], "line_no long, userId string, movieId string, rating string, timestamp string")
+    with pytest.raises(L.LoadError, match="finish its load"):
+        L.merge_delivery(delivery, L.ratings_target(f"{scratch}/part"), f"{scratch}/rejects")

@@ -46,7 +46,7 @@ def test_match_summary_counts(spark):
     wiki = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("z", 4)], "imdb_id string, src_pos bigint")
     cat = spark.createDataFrame([("a", 10), ("a", 11), (None, 12), (None, 13), ("c", 14)],
                                 "imdb_id string, id bigint")
-    row = M.wiki_catalog_match_summary(M.CleanInputs(wiki, wiki, cat)).first().asDict()
+    row = M.wiki_catalog_match_summary(M.CleanInputs(wiki, wiki, [], cat)).first().asDict()
     assert row == {"wiki_films": 4, "catalog_films": 5, "matched_wiki": 1, "matched_catalog": 2,
                    "pairs": 4, "null_key_pairs": 2}
 
