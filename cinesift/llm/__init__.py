@@ -11,5 +11,8 @@ Modules:
   sharding          balanced shards from a k-d tree over document metadata
   url_filter        host and path rules with a classifier for the rest
   near_duplicates   SimHash fingerprints, near-duplicate links and groups
+  phrases           phrases whose words hold together, counted over repeated chunks
+  containment       fingerprints that tell how much of one document another holds
+  whitening         embeddings with uncorrelated components of equal spread
   jobs              each operator over a folder of Parquet tables
 """

@@ -8,11 +8,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.llm import (decontamination, mixing, near_duplicates, quality, secret_scan, sharding, token_files,
-                          url_filter, warc)
+from cinesift.llm import (decontamination, mixing, near_duplicates, phrases, quality, secret_scan, sharding, token_files,
+                          url_filter, warc, whitening)
 from cinesift.session import scratch_path
 
 SHARDS = 24
+PHRASES_PER_LANGUAGE = 2000
+EMBEDDING_COMPONENTS = 8
 URL_RULES = [
     url_filter.Rule("block", "net"),
     url_filter.Rule("allow", "example.net", "/en/"),
@@ -88,3 +90,15 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and the smallest document id that links reach."""
     return near_duplicates.near_duplicate_groups(table(spark, folder, "documents")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words hold together best."""
+    return phrases.find_phrases(table(spark, folder, "documents"), PHRASES_PER_LANGUAGE)
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first components of every complete embedding, uncorrelated and of variance one."""
+    vectors = table(spark, folder, "embeddings").selectExpr("vec_id", f"{whitening.fixed_point('embedding')} AS vector")
+    return whitening.whiten(vectors, "vector", EMBEDDING_COMPONENTS).select(
+        "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
