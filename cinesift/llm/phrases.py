@@ -30,7 +30,7 @@ OVERLAP = MAX_WORDS - 1
 CHUNK_WORDS = 16        # mean distance of cuts within a piece of text
 MIN_COUNT = 30
 COVERED_PERCENT = 80    # a phrase is dropped if a longer one has this share of its occurrences
-SLICE_BYTES = 1 << 23   # text that a Python worker looks at together
+SLICE_BYTES = 1 << 22   # text that a Python worker looks at together
 MAX_BITS = 1 << 28      # 32 MB
 
 # Pieces end at these characters. All become a full stop, tabs a space, and A-Z lower case.
@@ -57,7 +57,7 @@ class Tokens(NamedTuple):
 def _tokens(lang: str, text: bytes) -> Tokens:
     words = text.replace(b".", b" . ").split()
     coded = pa.array(words, pa.binary()).dictionary_encode()
-    distinct = np.array([*coded.dictionary.to_pylist(), lang.encode()], dtype=object)
+    distinct = np.append(coded.dictionary.to_numpy(zero_copy_only=False), lang.encode())
     hashes = pd.util.hash_array(distinct, categorize=False)
     codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
     return Tokens(words, codes, _joined(hashes[-1:], hashes[:-1])[codes], (distinct[:-1] == b".")[codes])
@@ -159,13 +159,15 @@ class Windows:
         ids[ends] = np.unique(pairs, return_inverse=True)[1]
         self.hashes, self.ids, self.here, self.words = hashes, ids, longer, self.words + 1
 
+    def keep(self, frequent: Frequent) -> None:
+        """Go on with only those phrases that are in ``frequent``."""
+        self.here = self.here & frequent.has(self.hashes)
+
     def totals(self) -> tuple[np.ndarray, np.ndarray]:
         """Where each distinct phrase ends for the first time, and its occurrences."""
         ends = np.flatnonzero(self.here & self.counted)
         _, first, group = np.unique(self.ids[ends], return_index=True, return_inverse=True)
-        sums = np.zeros(len(first), dtype=np.int64)
-        np.add.at(sums, group, self.times[ends])
-        return ends[first], sums
+        return ends[first], np.bincount(group, weights=self.times[ends], minlength=len(first)).astype(np.int64)
 
     def phrases(self, ends: np.ndarray) -> list[bytes]:
         words, n = self.tokens.words, self.words
@@ -175,13 +177,16 @@ class Windows:
 def _count(chunks: DataFrame, shorter: list[Frequent], lengths: range, named: bool) -> DataFrame:
     """Occurrences of phrases with as many words as ``lengths`` has: by name, or else by hash."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((lang, chunk, mark) for batch in batches for lang, chunk, *mark in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        rows = ((lang, chunk, mark) for batch in batches for lang, chunk, *mark in zip(
+            *(c.to_numpy(zero_copy_only=False).tolist() for c in batch.columns), strict=True))
         for lang, texts, marks in _by_lang(rows):
             windows = Windows(lang, texts, marks)
             for n in range(1, lengths.stop):
                 if n > 1:
                     windows.lengthen(shorter[min(n - 2, len(shorter) - 1)])
                 if n in lengths:
+                    if n <= len(shorter):  # what is frequent among these is known already
+                        windows.keep(shorter[n - 1])
                     ends, sums = windows.totals()
                     key = ({"lang": pa.repeat(lang, len(ends)), "phrase": pa.array(windows.phrases(ends), pa.binary())} if named
                            else {"hash": pa.array(windows.hashes[ends].view(np.int64))})
