@@ -9,7 +9,6 @@ hash is always kept, so that a short text has a fingerprint too.
 from __future__ import annotations
 
 import base64
-import re
 from functools import lru_cache
 
 import numpy as np
@@ -21,27 +20,30 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType
 SHINGLE_WORDS = 5
 KEPT_SHARE = 8          # one hash in eight is kept
 HASH_BITS = 48          # eight characters of base64 each
-_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _FACTOR, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
 def shingle_hashes(text: str | None, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
-    """The distinct shingle hashes of a text, ascending. Fewer words than a shingle has are one shingle."""
-    words = _WORD.findall((text or "").encode("utf-8", "surrogatepass").lower())
+    """The shingle hashes of a text, with repeats. Words are what ASCII white space separates, A-Z in lower case.
+
+    Fewer words than a shingle has are one shingle.
+    """
+    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.zeros(0, dtype=np.uint64)
-    hashes = pd.util.hash_array(np.array(words, dtype=object))
+    hashes = pd.util.hash_array(np.array(words, dtype=object), categorize=False)
     length = min(shingle_words, len(words))
     shingles = np.zeros(len(words) - length + 1, dtype=np.uint64)
     for place in range(length):
         shingles = (shingles + hashes[place:place + len(shingles)]) * _FACTOR
     shingles = (shingles ^ (shingles >> np.uint64(32))) * _MIX
-    return np.unique(shingles >> np.uint64(64 - HASH_BITS))
+    return shingles >> np.uint64(64 - HASH_BITS)
 
 
 def _kept(hashes: np.ndarray) -> np.ndarray:
-    """Of ascending hashes those that a fingerprint keeps."""
-    return hashes[:max(1, int(np.searchsorted(hashes, (1 << HASH_BITS) // KEPT_SHARE)))]
+    """Of some hashes those that a fingerprint keeps, ascending and each once."""
+    small = hashes[hashes < (1 << HASH_BITS) // KEPT_SHARE]
+    return np.unique(small) if len(small) or not len(hashes) else hashes.min(keepdims=True)
 
 
 def _written(hashes: np.ndarray) -> str:
