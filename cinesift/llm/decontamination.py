@@ -44,8 +44,12 @@ def _fingerprint(shingles: str) -> str:
 
 
 def _numbered(shingles: str) -> str:
-    """Repeats made distinct by their number, so that sets of them weigh every repeat."""
-    return (f"transform({shingles}, (h, i) -> xxhash64(h, size(filter(slice({shingles}, 1, i), x -> x = h))))")
+    """Repeats made distinct by their number, so that sets of them weigh every repeat.
+
+    In order, a shingle's number is its distance from the first one like it. Without repeats all are 0.
+    """
+    in_order = f"aggregate(array(array_sort({shingles})), CAST(NULL AS ARRAY<BIGINT>), (x, s) -> transform(s, (h, i) -> xxhash64(h, i + 1 - array_position(s, h))))"
+    return (f"IF(size(array_distinct({shingles})) = size({shingles}), transform({shingles}, h -> xxhash64(h, 0L)), {in_order})")
 
 
 def _block(column: str, first: int, end: int) -> str:
@@ -100,19 +104,26 @@ def find_passages(docs: DataFrame, items: DataFrame, shingle_words: int = SHINGL
         F.when(F.size("shingles") > 0, F.sequence(F.lit(1), F.size("shingles"))),
         lambda i: F.getbit(marks[F.shiftrightunsigned(F.col("shingles")[i - 1].bitwiseAND(F.lit(mask)), 6).cast("int")],
                            F.col("shingles")[i - 1].bitwiseAND(F.lit(63)).cast("int")) == 1).alias("starts"))
-    places = marked.selectExpr("doc_id", "text_hash", "explode_outer(transform(starts, i -> struct("
-                               f"i - 1 AS start, shingles[i - 1] AS shingle, slice(shingles, i, {longest}) AS ahead))) AS place")
-    windows = places.join(anchors, F.col("place.shingle") == F.col("anchor")).selectExpr(
-        "doc_id", "text_hash", "place.start", "slice(place.ahead, 1, length) AS window")
-    windows = materialize(windows.selectExpr("*", f"{_fingerprint('window')} AS print"), "windows")
+    # each window is cut out after the rows are split, so that long texts never stand in one row many times
+    places = marked.selectExpr("doc_id", "text_hash", "shingles", "starts", "posexplode_outer(starts) AS (place, i)").selectExpr(
+        "doc_id", "text_hash", "i - 1 AS start", "shingles[i - 1] AS shingle", f"slice(shingles, i, {longest}) AS ahead",
+        f"slice(starts, place + 1, {longest}) AS known")
+    # a similar window shares so many shingles with the item, and each of them is some item's
+    least = f"CAST(ceil({min_similarity}D / (1 + {min_similarity}D) * (least(length, size(ahead)) + length) - 1e-6) AS INT)"
+    windows = places.join(anchors, F.col("shingle") == F.col("anchor")).where(
+        f"size(known) >= {least} AND get(known, {least} - 1) <= start + length").selectExpr(
+        "doc_id", "text_hash", "start", "anchor", "slice(ahead, 1, length) AS window")
+    windows = materialize(windows.selectExpr("*", f"{_fingerprint('window')} AS print", "monotonically_increasing_id() AS window_id"), "windows")
 
     differ = "(print ^ item_print)"
     first_equal = " ".join(f"WHEN {_block(differ, *b)} = 0 THEN {i}" for i, b in enumerate(_BLOCKS))
-    left = windows.selectExpr("*", f"inline({_blocks('print')}) AS (block, bits)")
-    right = known.selectExpr("item_id", "item_print", f"inline({_blocks('item_print')}) AS (item_block, item_bits)")
+    left = windows.selectExpr("window_id", "anchor", "print", f"inline({_blocks('print')}) AS (block, bits)")
+    # windows start at a shingle of their item, so only items with that shingle are compared
+    right = known.selectExpr("item_id", "item_print", "explode(array_distinct(shingles)) AS item_anchor").selectExpr(
+        "item_id", "item_print", "item_anchor", f"inline({_blocks('item_print')}) AS (item_block, item_bits)")
     # a pair that agrees in several blocks is taken at the first one only
-    close = F.expr(f"block = item_block AND bits = item_bits AND bit_count{differ} <= {RADIUS} AND block = CASE {first_equal} END")
-    candidates = left.join(right, close).select("doc_id", "text_hash", "start", "window", "item_id")
+    close = F.expr(f"anchor = item_anchor AND block = item_block AND bits = item_bits AND bit_count{differ} <= {RADIUS} AND block = CASE {first_equal} END")
+    candidates = left.join(right, close).select("window_id", "item_id").join(windows, "window_id")
 
     shared = "size(array_intersect(numbered, item_shingles))"
     scored = candidates.join(known.select("item_id", "item_shingles"), "item_id").selectExpr(
