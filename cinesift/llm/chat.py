@@ -89,17 +89,21 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns) ->
 
 
 def summarize_formatted(formatted: DataFrame) -> DataFrame:
-    """Counts and digests of conversations, read back from the formatted text by its spans.
+    """Counts and digests of conversations written by ``marked_turns``, read back from the formatted text.
 
-    Roles and texts are taken out of the text and unescaped as ``marked_turns`` escapes them.
+    A turn's text stands at its span. Its role stands between the control string before that
+    and the line end. Both are unescaped, and nothing else of the input is looked at.
     """
     def plain(text: str) -> str:
         return rf"replace(replace({text}, '<\\|', '<|'), '\\\\', '\\')"
 
-    text = plain("substr(formatted, t.start + 1, t.end - t.start)")
-    loss = f"array_join(transform(filter(turns, t -> t.role = 'assistant'), t -> {text}), '')"
-    said = f"array_join(transform(turns, t -> concat(t.role, '\\n', {text}, '\\n')), '')"
-    return formatted.selectExpr(
-        "conv_id", "formatted", "size(turns) AS n", f"{said} AS said", f"{loss} AS loss").selectExpr(
+    before = "IF(i = 0, 0, turns[i - 1].end)"
+    header = f"substring_index(substr(formatted, {before} + 1, turns[i].start - {before} - 1), '<|im_start|>', -1)"
+    text = "substr(formatted, turns[i].start + 1, turns[i].end - turns[i].start)"
+    turns = f"transform(sequence(0, size(turns) - 1), i -> struct({plain(header)} AS role, {plain(text)} AS text))"
+    said = "array_join(transform(read, t -> concat(t.role, '\\n', t.text, '\\n')), '')"
+    loss = "array_join(transform(filter(read, t -> t.role = 'assistant'), t -> t.text), '')"
+    return formatted.selectExpr("conv_id", "formatted", f"{turns} AS read").selectExpr(
+        "conv_id", "formatted", "size(read) AS n", f"{said} AS said", f"{loss} AS loss").selectExpr(
         "conv_id", "CAST(n AS BIGINT) AS n_turns", "sha2(said, 256) AS turns_sha256", "CAST(length(loss) AS BIGINT) AS loss_chars",
         "sha2(loss, 256) AS loss_sha256", "CAST(length(formatted) AS BIGINT) AS formatted_chars")

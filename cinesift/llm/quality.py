@@ -82,6 +82,10 @@ def _text_counts(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([text_counts(x) for x in texts], columns=list(COUNTS), dtype="int64")
 
 
+# Otherwise the planner would count every text twice, to filter by the counts before a join too.
+_text_counts = _text_counts.asNondeterministic()
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``lang``, ``source``, ``COUNTS`` and ``base_failed`` of every row."""
     counted = docs.select("doc_id", "lang", "source", _text_counts("text").alias("counts"))

@@ -32,7 +32,7 @@ from cinesift.session import materialize
 MARK = int.from_bytes(b"S8BIDS01", "little")
 CHUNK_IDS = 1 << 20          # a chunk is closed once it has this many ids
 CHUNKS_PER_FILE = 32         # bounds a file to about 80 MB, since readers take files whole
-REMEMBERED_WORDS = 1 << 18   # encoded words that a Python worker keeps twice at most
+REMEMBERED_WORDS = 1 << 19   # encoded words that a Python worker keeps twice at most
 
 
 class _Gap(Exception):
