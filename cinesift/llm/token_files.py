@@ -18,7 +18,10 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +48,11 @@ _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_NAMES = {byte: chr(256 + place) for place, byte in enumerate(x for x in range(256) if x not in _VISIBLE)}
 
 
+def _across_cuts(special: str) -> bool:
+    """Whether a special token could lie across the places where words are cut."""
+    return special.isalpha() or not special.strip(punctuation) or len(special.split()) != 1
+
+
 class _EncodedWords(dict):
     """Ids of each word with the space before it, encoded when first asked for.
 
@@ -54,7 +62,8 @@ class _EncodedWords(dict):
     def __init__(self, tokenizer):
         super().__init__()
         self._tokenizer, self._model, self._before = tokenizer, tokenizer.model, {}
-        self._marks = {x: np.array(tokenizer.encode(x, add_special_tokens=False).ids, dtype="<u4").tobytes() for x in ".,!?"}
+        self._marks = lru_cache(1 << 12)(self.whole)
+        self._newline = self.whole("\n")
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
@@ -62,18 +71,33 @@ class _EncodedWords(dict):
         if len(self) >= REMEMBERED_WORDS:
             self._before = dict(self)
             self.clear()
-        ids = self[word] = self._before.get(word) or self._encode(word)
+        ids = self[word] = self._before.get(word) or self._cut(word)
         return ids
 
-    def _encode(self, word: str) -> bytes:
-        if word[-1] in ".,!?" and word[:-1].isalpha():  # the tokenizer cuts before the mark
-            return self[word[:-1]] + self._marks[word[-1]]
-        if word.isalpha():  # the tokenizer would not cut it, so its model can take it directly
-            named = (b" " + word.encode()).decode("latin-1").translate(_BYTE_NAMES)
-            ids = [x.id for x in self._model.tokenize(named)]
-        else:
-            ids = self._tokenizer.encode(" " + word, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+    def whole(self, text: str) -> bytes:
+        """Ids of any text, by the tokenizer's own rules."""
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _cut(self, word: str) -> bytes:
+        """Ids of a word that may have line breaks in it, where the tokenizer cuts."""
+        first, *lines = word.split("\n")
+        if not lines:
+            return self._encode(word, " ")
+        if any(not x or x[0].isspace() or x[-1].isspace() for x in (first, *lines)):
+            return self.whole(" " + word)
+        return self._newline.join([self[first], *(self._encode(x, "") for x in lines)])
+
+    def _encode(self, word: str, space: str) -> bytes:
+        """Ids of a word without white space in it, after a space or at the start of a line."""
+        letters = word.rstrip(punctuation)
+        if not letters.isalpha():
+            return self.whole(space + word)
+        if letters != word:  # the tokenizer cuts between letters and marks
+            return (self[letters] if space else self._encode(letters, "")) + self._marks(word[len(letters):])
+        # the tokenizer would not cut letters, so its model can take them directly
+        named = space + word
+        named = named.replace(" ", _BYTE_NAMES[32]) if word.isascii() else named.encode().decode("latin-1").translate(_BYTE_NAMES)
+        return array("I", [x.id for x in self._model.tokenize(named)]).tobytes()
 
 
 class TextEncoder:
@@ -83,32 +107,33 @@ class TextEncoder:
     and encode what lies between the cuts independently. So each distinct word is encoded
     once and remembered. Texts with wider gaps, and other tokenizers, go through whole.
     The string of a special token in a text becomes that token, as the library has it.
+    Tokenizers with special tokens that are only letters, only marks or hold white space
+    also take texts whole, since such tokens could lie across the cuts.
     """
 
     def __init__(self, tokenizer_path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        parts = json.loads(self._tokenizer.to_str())
+        tokenizer = Tokenizer.from_file(tokenizer_path)
+        parts = json.loads(tokenizer.to_str())
         splitter = parts["pre_tokenizer"] or {}
         self._by_word = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-                         and not splitter.get("add_prefix_space") and not parts["normalizer"])
-        self._words = _EncodedWords(self._tokenizer)
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+                         and not splitter.get("add_prefix_space") and not parts["normalizer"]
+                         and not any(_across_cuts(x["content"]) for x in parts["added_tokens"]))
+        self._words = _EncodedWords(tokenizer)
 
     def __call__(self, text: str) -> bytes:
+        whole = self._words.whole
         if not self._by_word:
-            return self._encode(text)
+            return whole(text)
         first, *words = text.split(" ")
         if not words or not first or first[-1].isspace():
-            return self._encode(text)
+            return whole(text)
         try:
-            return self._encode(first) + b"".join(map(self._words.__getitem__, words))
+            return whole(first) + b"".join(map(self._words.__getitem__, words))
         except _Gap:
-            return self._encode(text)
+            return whole(text)
 
 
 _encoders: dict[str, TextEncoder] = {}
