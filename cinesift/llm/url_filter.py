@@ -17,7 +17,7 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.session import materialize
+from cinesift.session import materialize, scratch_path
 
 MAX_LABELLED = 20_000  # labelled URLs that a classifier is fitted on at most, chosen by a hash
 FEATURES = 1 << 16
@@ -77,10 +77,15 @@ def fit_url_classifier(labelled: DataFrame) -> PipelineModel | None:
     rows = materialize(_with_ngrams(rows), "labelled-urls")
     if rows.isEmpty():
         return None
-    return Pipeline(stages=[
+    model = Pipeline(stages=[
         HashingTF(inputCol="ngrams", outputCol="features", numFeatures=FEATURES, binary=True),
         LogisticRegression(labelCol="blocked", regParam=0.01, maxIter=50),
     ]).fit(rows)
+    # A fitted model holds its session, which can't be sent to executors once it has observed
+    # metrics. A stored and reloaded one doesn't.
+    path = scratch_path(labelled.sparkSession, "url-classifier")
+    model.save(path)
+    return PipelineModel.load(path)
 
 
 def classify_urls(urls: DataFrame, model: PipelineModel | None) -> DataFrame:
