@@ -6,7 +6,9 @@ fingerprint gets, for every ordered pair of segments, keys made of the first seg
 and of the Golay codewords near the second. Two such fingerprints share a key, which a join
 finds; the bits that really differ are then counted.
 
-Equal fingerprints are joined as one, so copies never multiply.
+Equal fingerprints are joined as one, so copies never multiply. Fingerprints that differ only
+inside one block of three bits are linked first, at most eight at a time. That brings dense
+clusters together with few links, and the join then only reports links between clusters.
 """
 
 from __future__ import annotations
@@ -93,12 +95,49 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     ``prints`` has a column ``fingerprint`` without repeats. A pair may come several times,
     once for each key that it shares. Distances above three need longer keys and are refused.
     """
+    return _close_pairs(prints.select("fingerprint", F.col("fingerprint").alias("cluster")), max_distance).select("a", "b")
+
+
+def _close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Close fingerprints ``a < b`` of different clusters, with their clusters ``in_a`` and ``in_b``."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be 0 to {MAX_DISTANCE}, not {max_distance}")
-    left = prints.select(F.col("fingerprint").alias("a"), F.explode(_own_keys("fingerprint")).alias("key"))
-    right = prints.select(F.col("fingerprint").alias("b"), F.explode(_near_keys("fingerprint")).alias("key"))
+    own = prints.select(F.col("fingerprint").alias("a"), F.col("cluster").alias("in_a"), F.explode(_own_keys("fingerprint")).alias("key"))
+    near = prints.select(F.col("fingerprint").alias("b"), F.col("cluster").alias("in_b"), F.explode(_near_keys("fingerprint")).alias("key"))
+    # members of a key's largest cluster only meet those of other clusters, so that a dense cluster never meets itself
+    largest = own.groupBy("key", "in_a").count().groupBy("key").agg(F.max_by("in_a", "count").alias("largest"), F.count("*").alias("clusters"))
+    sought = F.when(F.col("in_b") == F.col("largest"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    near = near.join(largest, "key").where("clusters > 1 OR in_b <> largest").select("b", "in_b", "key", F.explode(sought).alias("in_largest"))
+    own = own.join(largest, "key").select("a", "in_a", "key", (F.col("in_a") == F.col("largest")).alias("in_largest"))
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
-    return left.join(right, (left["key"] == right["key"]) & (F.col("a") < F.col("b")) & close).select("a", "b")
+    return own.join(near, ["key", "in_largest"]).where((F.col("a") < F.col("b")) & (F.col("in_a") != F.col("in_b")) & close)
+
+
+def block_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Links ``a < b`` that connect all fingerprints which differ only inside one block of bits.
+
+    A block has ``max_distance`` bits, so all that agree outside it are close to one another,
+    and there are at most eight of them: each is linked to the smallest.
+    """
+    blocks = [sum(1 << bit for bit in range(start, min(start + max_distance, 64))) for start in range(0, 64, max_distance or 64)]
+    outside = [F.col("fingerprint").bitwiseAND(F.lit(~block if block < 1 << 63 else ~(block - (1 << 64)))) for block in blocks]
+    alike = prints.select("fingerprint", F.posexplode(F.array(*outside)).alias("block", "rest")).groupBy("block", "rest").agg(
+        F.min("fingerprint").alias("a"), F.collect_list("fingerprint").alias("all")).where(F.size("all") > 1)
+    return alike.select("a", F.explode("all").alias("b")).where("a < b")
+
+
+def fingerprint_components(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """``node`` and ``root``, the smallest fingerprint that links reach, for every fingerprint.
+
+    ``prints`` has a column ``fingerprint`` without repeats or nulls.
+    """
+    near = connected_components(block_links(prints, max_distance))
+    clusters = materialize(prints.join(near, prints["fingerprint"] == near["node"], "left").select(
+        "fingerprint", F.coalesce("root", "fingerprint").alias("cluster")), "fingerprint-clusters")
+    joined = connected_components(_close_pairs(clusters, max_distance).select(
+        F.least("in_a", "in_b").alias("a"), F.greatest("in_a", "in_b").alias("b")))
+    return clusters.join(joined, clusters["cluster"] == joined["node"], "left").select(
+        F.col("fingerprint").alias("node"), F.coalesce("root", "cluster").alias("root"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -110,12 +149,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     rows = materialize(fingerprints(docs, shingle_words), "fingerprints")
     prints = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    nodes = connected_components(fingerprint_links(prints.select("fingerprint"), max_distance))
-    linked = prints.join(nodes.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    firsts = linked.groupBy("root").agg(F.min("first_id").alias("linked_id"))
-    groups = prints.join(linked.select("fingerprint", "root").join(firsts, "root"), "fingerprint", "left").select(
-        "fingerprint", F.coalesce("root", "fingerprint").alias("group"),
-        F.when(F.col("root").isNull(), F.col("first_id")).otherwise(F.col("linked_id")).alias("component_id"))
+    nodes = fingerprint_components(prints.select("fingerprint"), max_distance).select(F.col("node").alias("fingerprint"), F.col("root").alias("group"))
+    linked = materialize(prints.join(nodes, "fingerprint"), "linked-fingerprints")
+    firsts = linked.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    groups = linked.join(firsts, "group").select("fingerprint", "group", "component_id")
     return rows.join(groups, "fingerprint").select("doc_id", "fingerprint", "text_hash", "group", "component_id")
 
 
