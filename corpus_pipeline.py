@@ -47,7 +47,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the ``documents`` of a folder; returns the index of the token files."""
+    """All stages over the ``documents`` of a folder; returns the index of the token files.
+
+    A null text has no words and goes with the first stage, a repeated row with the second.
+    Columns beyond id, text, language and source are carried along. An empty table gives an
+    empty index.
+    """
     docs = jobs.table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
