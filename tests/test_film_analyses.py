@@ -9,8 +9,10 @@ import datetime as dt
 import json
 import random
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from cinesift.plans import activity as A
 from cinesift.plans import history as H
 from cinesift.plans import movies as M
 from cinesift.plans import people as P
+from cinesift.plans import recommendations as RC
 from cinesift.plans import reports as RP
 from cinesift.plans import scores as SC
 from cinesift.plans import similar as SM
@@ -309,3 +312,34 @@ def test_history_job_ends_with_the_table_of_the_later_refresh(spark):
     assert first.agg(F.sum("copies")).first()[0] == jobs.movies_with_ratings(spark, folder).count()
     changed = history.where("valid_to = 2")
     assert changed.count() == history.where("valid_from = 2").count() > 0
+
+
+@pytest.mark.parametrize("at_once, per_pass", [(20_000, 500_000), (7, 20)])
+def test_recommended_films_are_those_of_a_full_search(spark, monkeypatch, at_once, per_pass):
+    monkeypatch.setattr(RC, "FILMS_AT_ONCE", at_once)
+    monkeypatch.setattr(RC, "FILMS_PER_PASS", per_pass)
+    rng = np.random.default_rng(9)
+    people = rng.normal(size=(30, 4)).astype("float32")
+    films = (rng.normal(size=(90, 4)) * rng.exponential(size=(90, 1))).astype("float32")
+    people[0] = 0
+    rated = {(u, f) for u in range(30) for f in range(90) if rng.random() < 0.2 or (u == 1 and f > 4)} | {(u, 0) for u in range(30)}
+
+    def factors(rows):
+        return spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "id int, features array<float>")
+    model = SimpleNamespace(userFactors=factors(people), itemFactors=factors(films))
+    got = defaultdict(dict)
+    for r in RC.best_unrated(model, spark.createDataFrame(sorted(rated), "user long, film long"), 10).collect():
+        got[r["user"]][r["film"]] = r["rest"]
+    for user, row in enumerate(people @ films.T):
+        left = [f for f in range(90) if (user, f) not in rated]
+        assert len(got[user]) == min(10, len(left)) and set(got[user]) <= set(left)
+        assert all(s == pytest.approx(row[f], abs=1e-5) for f, s in got[user].items())
+        assert sorted(got[user].values(), reverse=True) == pytest.approx(sorted(row[left], reverse=True)[:10], abs=1e-5)
+
+
+def test_users_are_finished_before_all_films_are_seen():
+    films = np.array([[4.0, 0], [3, 0], [0, 2], [0, 1]], dtype="float32")
+    users = pd.DataFrame({"features": [np.array([1.0, 0]), np.array([0.0, 1])], "rated": [np.array([0]), np.array([2])],
+                          "films": [np.array([-1])] * 2, "scores": [np.array([-np.inf])] * 2})
+    found = pd.concat(RC.search_films(np.arange(3), films[:3], 1)([users]))
+    assert found["finished"].tolist() == [True, False] and found["films"][0].tolist() == [1]
