@@ -1,8 +1,8 @@
 """Ratings in time: sessions of users, sudden bursts for films, and what was known before each rating.
 
-One film or user may hold a third of all ratings. So each job first adds the ratings up per day or
-week, combined map-side. What is then ordered per film or user is one row per day or week of the
-history, and never the ratings themselves.
+One film or user may hold a third of all ratings. The ratings of such a one are first added up per
+day or week, combined map-side, so that no task orders them all. Those of others are few, and are
+ordered as they are.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ DAY = 86_400
 WEEK = 7 * DAY
 # 1970-01-01 was a Thursday; weeks start on the Monday before.
 FIRST_MONDAY = -3 * DAY
+# Share of all ratings from which a film or user is spread over tasks.
+FREQUENT = 0.01
 
 
 def start_of_day(timestamp: str | Column = "timestamp") -> Column:
@@ -27,15 +29,47 @@ def start_of_day(timestamp: str | Column = "timestamp") -> Column:
     return seconds - F.pmod(seconds, F.lit(DAY))
 
 
+def frequent_keys(rows: DataFrame, key: str) -> list[int]:
+    """The keys that hold more than about ``FREQUENT`` of all rows, from a sketch of bounded size."""
+    found = rows.agg(F.expr(f"approx_top_k({key}, {int(2 / FREQUENT)}, 4096)").alias("top"), F.count("*").alias("rows")).first()
+    return [k["item"] for k in found["top"] or [] if k["count"] > FREQUENT * found["rows"]]
+
+
 # ---- sessions -----------------------------------------------------------------------------
 
 def rating_sessions(ratings: DataFrame) -> DataFrame:
     """Each user's ratings grouped into sessions, in which no pause is longer than a day.
 
+    Ratings are moved once, to their user, and ordered there. Users with very many are left to
+    ``_sessions_by_day``, which spreads them.
+    """
+    known = ratings.where("userId IS NOT NULL")
+    busy = frequent_keys(known, "userId")
+    order = Window.partitionBy("userId").orderBy("timestamp")
+    pause = F.col("timestamp") - F.lag("timestamp").over(order)
+    opened = (known.where(~F.col("userId").isin(busy)).select("userId", "movieId", "rating", "timestamp")
+              .withColumn("opened", F.when(pause.isNull() | (pause > DAY), F.col("timestamp"))))
+    per_film = (opened.withColumn("started", F.last("opened", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+                .groupBy("userId", "started", "movieId")
+                .agg(F.max("timestamp").alias("last"), F.count("*").alias("n"), F.count("rating").alias("rated"), F.sum("rating").alias("stars")))
+    sessions = _add_films(per_film)
+    return sessions.union(_sessions_by_day(known.where(F.col("userId").isin(busy)))) if busy else sessions
+
+
+def _add_films(per_film: DataFrame) -> DataFrame:
+    """Sessions from their sums per film."""
+    return per_film.groupBy("userId", "started").agg(
+        F.max("last").alias("ended"), F.sum("n").alias("ratings"), F.count("*").alias("films"),
+        F.try_divide(F.sum("stars"), F.sum("rated")).alias("mean_rating"))
+
+
+def _sessions_by_day(ratings: DataFrame) -> DataFrame:
+    """Sessions of users of whom no task should order all ratings.
+
     Two ratings of one UTC day are always less than a day apart, so a user's day lies in one
     session as a whole, and sessions are found between days.
     """
-    films = (ratings.where("userId IS NOT NULL").groupBy("userId", start_of_day().alias("day"), "movieId")
+    films = (ratings.groupBy("userId", start_of_day().alias("day"), "movieId")
              .agg(F.count("*").alias("n"), F.count("rating").alias("rated"), F.sum("rating").alias("stars"),
                   F.min("timestamp").alias("first"), F.max("timestamp").alias("last")))
     days = films.groupBy("userId", "day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
@@ -45,9 +79,7 @@ def rating_sessions(ratings: DataFrame) -> DataFrame:
     sessions = opened.select("userId", "day", F.last("opened", ignorenulls=True).over(order).alias("started"))
     per_film = (films.join(sessions, ["userId", "day"]).groupBy("userId", "started", "movieId")
                 .agg(F.max("last").alias("last"), F.sum("n").alias("n"), F.sum("rated").alias("rated"), F.sum("stars").alias("stars")))
-    return per_film.groupBy("userId", "started").agg(
-        F.max("last").alias("ended"), F.sum("n").alias("ratings"), F.count("*").alias("films"),
-        F.try_divide(F.sum("stars"), F.sum("rated")).alias("mean_rating"))
+    return _add_films(per_film)
 
 
 # ---- what was known before ------------------------------------------------------------------

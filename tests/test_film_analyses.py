@@ -55,6 +55,34 @@ def ratings(spark, rows):
     return spark.createDataFrame(rows, tables.RATINGS_SCHEMA)
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("frequent", [0.01, 0.2, 2])
+def test_sessions_match_a_row_by_row_search(rows, ratings, monkeypatch, frequent):
+    monkeypatch.setattr(A, "FREQUENT", frequent)
+    users = defaultdict(list)
+    for user, film, stars, when in rows:
+        if user is not None:
+            users[user].append((when, film, stars))
+    want = {}
+    for user, given in users.items():
+        given.sort(key=lambda r: r[0])
+        starts = [i for i, r in enumerate(given) if i == 0 or r[0] - given[i - 1][0] > DAY]
+        for first, end in zip(starts, [*starts[1:], len(given)], strict=True):
+            part = given[first:end]
+            stars = [s for *_, s in part if s is not None]
+            want[user, part[0][0]] = (part[-1][0], len(part), len({f for _, f, _ in part}), pytest.approx(sum(stars) / len(stars)) if stars else None)
+    found = A.rating_sessions(ratings).collect()
+    assert {(r["userId"], r["started"]): tuple(r)[2:] for r in found} == want and len(found) == len(want)
+
+
+def test_ratings_of_ordinary_users_move_once(ratings, monkeypatch):
+    monkeypatch.setattr(A, "FREQUENT", 2)
+    assert plan_of(A.rating_sessions(ratings)).count("Exchange hashpartitioning") == 1
+
+
 def plain_bursts(weeks):
     """Bursts of one film from {week: ratings}, week by week."""
     found, week = [], min(weeks) + 8
