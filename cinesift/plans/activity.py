@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinesift.session import materialize
+
 DAY = 86_400
 WEEK = 7 * DAY
 # 1970-01-01 was a Thursday; weeks start on the Monday before.
@@ -84,29 +86,33 @@ def _sessions_by_day(ratings: DataFrame) -> DataFrame:
 
 # ---- what was known before ------------------------------------------------------------------
 
-def _with_record_before(ratings: DataFrame, key: str, name: str) -> DataFrame:
+def _with_record_before(rows: DataFrame, ratings: DataFrame, key: str, name: str) -> DataFrame:
     """Add ``<name>_count`` and ``<name>_mean`` over the key's rated rows with smaller timestamps.
 
-    The days before are added up once per key and day; only within a day are single rows ordered.
+    The rows of a key are ordered together. For keys with very many, only those of one day are, and
+    the days before are added up apart. ``rows`` are the ``ratings``, with further columns.
     """
-    days = (ratings.groupBy(F.col(key).alias("_key"), start_of_day().alias("_day"))
+    busy = frequent_keys(ratings, key)
+    days = (ratings.where(F.col(key).isin(busy)).groupBy(F.col(key).alias("_key"), start_of_day().alias("_start"))
             .agg(F.count("rating").alias("n"), F.sum("rating").alias("stars")))
-    before = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = days.select("_key", "_day", F.sum("n").over(before).alias("_n"), F.sum("stars").over(before).alias("_stars"))
-    same_day = Window.partitionBy(key, "_day").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, -1)
-    rows = (ratings.withColumn("_day", start_of_day())
-            .withColumns({"_n_today": F.count("rating").over(same_day), "_stars_today": F.sum("rating").over(same_day)}))
-    joined = rows.join(earlier, (rows[key] == earlier["_key"]) & (rows["_day"] == earlier["_day"]), "left").drop(earlier["_day"])
-    count = F.coalesce("_n", F.lit(0)) + F.col("_n_today")
-    stars = F.coalesce("_stars", F.lit(0.0)) + F.coalesce("_stars_today", F.lit(0.0))
+    before = Window.partitionBy("_key").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    # stored, so that the planner knows how few they are
+    earlier = materialize(days.select("_key", "_start", F.sum("n").over(before).alias("_n"), F.sum("stars").over(before).alias("_stars")), "days_before")
     known = F.col(key).isNotNull()
-    return joined.select(*ratings.columns, F.when(known, count).alias(f"{name}_count"),
+    together = Window.partitionBy(key, "_day").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, -1)
+    counted = (rows.withColumn("_day", F.when(~known | F.col(key).isin(busy), start_of_day()))
+               .withColumns({"_n_here": F.count("rating").over(together), "_stars_here": F.sum("rating").over(together)}))
+    joined = counted.join(earlier, (F.col(key) == F.col("_key")) & (F.col("_day") == F.col("_start")), "left") if busy else (
+        counted.withColumns({"_n": F.lit(0), "_stars": F.lit(0.0)}))
+    count = F.coalesce("_n", F.lit(0)) + F.col("_n_here")
+    stars = F.coalesce("_stars", F.lit(0.0)) + F.coalesce("_stars_here", F.lit(0.0))
+    return joined.select(*rows.columns, F.when(known, count).alias(f"{name}_count"),
                          F.when(known, F.try_divide(stars, count)).alias(f"{name}_mean"))
 
 
 def film_standing_at_rating(ratings: DataFrame) -> DataFrame:
     """Every rating with the number and mean of earlier ratings of its film and of its user."""
-    return _with_record_before(_with_record_before(ratings, "movieId", "film"), "userId", "user")
+    return _with_record_before(_with_record_before(ratings, ratings, "movieId", "film"), ratings, "userId", "user")
 
 
 # ---- bursts -------------------------------------------------------------------------------

@@ -78,9 +78,24 @@ def test_sessions_match_a_row_by_row_search(rows, ratings, monkeypatch, frequent
     assert {(r["userId"], r["started"]): tuple(r)[2:] for r in found} == want and len(found) == len(want)
 
 
-def test_ratings_of_ordinary_users_move_once(ratings, monkeypatch):
+@pytest.mark.parametrize("frequent", [0.01, 0.2, 2])
+def test_standing_counts_all_earlier_ratings(rows, ratings, monkeypatch, frequent):
+    monkeypatch.setattr(A, "FREQUENT", frequent)
+
+    def before(place, row):
+        if row[place] is None:
+            return None, None
+        stars = [r[2] for r in rows if r[place] == row[place] and r[2] is not None and r[3] < row[3]]
+        return len(stars), round(sum(stars) / len(stars), 6) if stars else None
+    want = Counter((*r, *before(1, r), *before(0, r)) for r in rows)
+    got = Counter(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in A.film_standing_at_rating(ratings).collect())
+    assert got == want
+
+
+def test_ratings_of_ordinary_users_and_films_move_once(ratings, monkeypatch):
     monkeypatch.setattr(A, "FREQUENT", 2)
     assert plan_of(A.rating_sessions(ratings)).count("Exchange hashpartitioning") == 1
+    assert plan_of(A.film_standing_at_rating(ratings)).count("Exchange hashpartitioning") == 2
 
 
 def plain_bursts(weeks):
