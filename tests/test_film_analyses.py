@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinesift import jobs
-from cinesift.operators.solvers import NotConverged, solve_symmetric
+from cinesift.operators.solvers import NotConverged, kept_by, solve_symmetric
 from cinesift.plans import activity as A
 from cinesift.plans import history as H
 from cinesift.plans import movies as M
@@ -159,6 +159,31 @@ def test_solver_reports_equations_that_it_cannot_solve(spark):
         solve_symmetric(system, lambda v: v.join(system, "id").selectExpr("id", "diagonal * value + 0.1 * id AS value"), 1e-9, max_steps=1)
 
 
+def test_solver_stops_by_each_entry_s_scale(spark):
+    system = spark.createDataFrame([(i, float(i), 2.0, 10.0 ** i) for i in range(6)], "id long, b double, diagonal double, scale double")
+    steps = []
+
+    def multiply(values):
+        steps.append(1)
+        return values.selectExpr("id", "(2 + id) * value AS value")
+    solve_symmetric(system, multiply, 1e-3)
+    scaled = len(steps)
+    found = {r["id"]: r["x"] for r in solve_symmetric(system.drop("scale"), multiply, 1e-3).collect()}
+    assert scaled < len(steps) - scaled
+    assert found == pytest.approx({i: i / (2 + i) for i in range(6)}, abs=1e-3)
+
+
+def test_kept_links_stay_where_they_are(spark):
+    links = kept_by(spark.range(1000).selectExpr("id % 50 AS film", "id AS person"), "film")
+    values = spark.range(50).selectExpr("id AS film", "1D AS value").hint("merge")
+    try:
+        sums = links.join(values, "film").groupBy("film").agg(F.sum("value"))
+        # one moves the values, one the links before they were kept
+        assert plan_of(sums).count("Exchange hashpartitioning") == 2
+    finally:
+        links.unpersist()
+
+
 def test_people_scores_are_those_of_the_walk(spark):
     rng = random.Random(5)
     films = [(i, [rng.choice([f"p{k}" for k in range(30)]) for _ in range(rng.randint(0, 6))]) for i in range(40)]
