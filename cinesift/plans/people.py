@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinesift.operators.solvers import solve_symmetric
+from cinesift.operators.indexing import store_numbered
+from cinesift.operators.solvers import kept_by, solve_symmetric
 from cinesift.session import materialize
 
 CREDITS = ("director", "producers", "writers", "starring", "composers", "cinematography", "editors")
@@ -33,21 +34,28 @@ def film_people_ranking(films: DataFrame) -> DataFrame:
     """
     credits = materialize(film_credits(films), "film_credits")
     crews = credits.groupBy("src_pos").agg(F.count("*").alias("crew"))
-    people = materialize(credits.join(crews, "src_pos").groupBy(F.col("person").alias("id"))
-                         .agg(F.count("*").alias("films"), F.sum(F.col("crew") - 1).alias("links")), "people")
+    people = store_numbered(credits.join(crews, "src_pos").groupBy("person")
+                            .agg(F.count("*").alias("films"), F.sum(F.col("crew") - 1).alias("links")), "id")
+    # the steps pass numbers instead of names
+    numbered = materialize(credits.join(people, "person").where("links > 0").select("src_pos", "id"), "numbered_credits")
+    by_person, by_film = kept_by(numbered, "id"), kept_by(numbered, "src_pos")
+    counts = people.select("id", "films", "links")
     linked = people.where("links > 0").select("id", F.lit(1.0).alias("b"), F.col("links").cast("double").alias("diagonal"))
 
     def multiply(values: DataFrame) -> DataFrame:
-        named = credits.join(values, credits["person"] == values["id"])
-        crew_sums = named.groupBy("src_pos").agg(F.sum("value").alias("crew_sum"))
-        met = credits.join(crew_sums, "src_pos").groupBy(F.col("person").alias("id")).agg(F.sum("crew_sum").alias("met"))
+        crew_sums = by_person.join(values, "id").groupBy("src_pos").agg(F.sum("value").alias("crew_sum"))
+        met = by_film.join(crew_sums, "src_pos").groupBy("id").agg(F.sum("crew_sum").alias("met"))
         # a film's sum holds the person's own value too, once per film
-        return values.join(people, "id").join(met, "id").select(
+        return values.join(counts, "id").join(met, "id").select(
             "id", (F.col("links") * F.col("value") - FOLLOWED * (F.col("met") - F.col("films") * F.col("value"))).alias("value"))
 
-    solved = solve_symmetric(linked, multiply, tolerance=ACCURACY)
+    try:
+        solved = solve_symmetric(linked, multiply, tolerance=ACCURACY)
+    finally:
+        by_person.unpersist()
+        by_film.unpersist()
     # people without links are only reached by chance, the part that is 1 for everybody
     visits = materialize(people.join(solved, "id", "left").select(
-        F.col("id").alias("person"), "films", F.coalesce(F.col("x") * F.col("links"), F.lit(1.0)).alias("visits")), "visits")
+        "person", "films", F.coalesce(F.col("x") * F.col("links"), F.lit(1.0)).alias("visits")), "visits")
     total = visits.agg(F.sum("visits")).first()[0]
     return visits.select("person", "films", (F.col("visits") / F.lit(total)).alias("score"))

@@ -204,6 +204,19 @@ def test_people_scores_are_those_of_the_walk(spark):
     assert [got[p][1] for p in people] == pytest.approx(score.tolist(), rel=1e-3)
 
 
+def test_people_are_numbers_in_the_steps(spark, monkeypatch):
+    types = []
+
+    def solve(system, *args, **kwargs):
+        types.append(dict(system.dtypes)["id"])
+        return solve_symmetric(system, *args, **kwargs)
+    monkeypatch.setattr(P, "solve_symmetric", solve)
+    frame = spark.createDataFrame([(1, ["a", "b"]), (2, ["b", "c"])], "src_pos long, director array<string>")
+    for c in P.CREDITS[1:]:
+        frame = frame.withColumn(c, F.lit(None).cast("array<string>"))
+    assert P.film_people_ranking(frame).count() == 3 and types == ["bigint"]
+
+
 def true_similarities(rows):
     likers = defaultdict(set)
     for user, film, stars, _ in rows:
