@@ -17,8 +17,8 @@ class NotConverged(RuntimeError):
 def kept_by(links: DataFrame, *ends: str) -> DataFrame:
     """Links kept in memory or on local disk, dealt out by ``ends``.
 
-    Joins and sums over these columns then leave the links where they are, in every step. A lost
-    block is made again from the links' source.
+    Steps then do not read them again. The planner may still move them for a join. A lost block is
+    made again from the links' source.
     """
     return links.repartition(int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")), *ends).persist()
 
