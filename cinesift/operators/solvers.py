@@ -17,10 +17,16 @@ class NotConverged(RuntimeError):
 def kept_by(links: DataFrame, *ends: str) -> DataFrame:
     """Links kept in memory or on local disk, dealt out by ``ends``.
 
-    Steps then do not read them again. The planner may still move them for a join. A lost block is
-    made again from the links' source.
+    Joins and sums over these columns then leave the links where they are, in every step. A lost
+    block is made again from the links' source.
     """
-    return links.repartition(int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")), *ends).persist()
+    conf = links.sparkSession.conf
+    before = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan does not tell how its rows are dealt out
+    try:
+        return links.repartition(int(conf.get("spark.sql.shuffle.partitions")), *ends).persist()
+    finally:
+        conf.set("spark.sql.adaptive.enabled", before)
 
 
 def solve_symmetric(system: DataFrame, multiply: Callable[[DataFrame], DataFrame], tolerance: float,
