@@ -249,6 +249,26 @@ def test_similarities_from_some_likers_stay_near_the_true_ones(spark):
     assert all(abs(r["similarity"] - want[r["movieId"]][r["similar_movieId"]]) < 5 / 4000 ** 0.5 for r in found)
 
 
+def test_users_who_like_very_many_films_are_compared_exactly(spark, monkeypatch):
+    monkeypatch.setattr(SM, "MARKED_FROM", 60)
+    monkeypatch.setattr(SM, "PAIRS_AT_ONCE", 50)
+    rng = random.Random(11)
+    rows = [(user, film, 4.0, 0) for user in range(3) for film in range(300) if rng.random() < 0.5]
+    rows += [(user, int(300 * rng.random() ** 3), 5.0, 0) for user in range(3, 60) for _ in range(8)]
+    want = true_similarities(rows)
+    got = defaultdict(dict)
+    for r in SM.similar_films(spark.createDataFrame(rows, tables.RATINGS_SCHEMA)).orderBy("movieId", "rank").collect():
+        got[r["movieId"]][r["similar_movieId"]] = r["similarity"]
+    for film, others in want.items():
+        assert all(s == pytest.approx(others[other]) for other, s in got[film].items())
+        assert list(got[film].values()) == pytest.approx(sorted(others.values(), reverse=True)[:10])
+
+
+def test_pairs_of_films_are_never_shuffled(ratings):
+    plan = plan_of(SM.similar_films(ratings))
+    assert "FlatMapCoGroupsInArrow" in plan and "SortMergeJoin" not in plan
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
