@@ -60,7 +60,8 @@ def distinct_ratings_stream(stream: DataFrame, late_days: int = LATE_ROWS_ALLOWE
     """The stream without ratings sent again: equal in all four values, null equal to null.
 
     A rating is remembered until the newest timestamp is more than ``late_days`` past it. Rows
-    later than that are left out, so none can come twice.
+    later than that are left out, so none can come twice. A stream keeps these ratings in the
+    executors' memory; ``start_distinct_append`` only does so with one batch at a time.
     """
     timed = stream.withColumn("rated_at", F.timestamp_seconds("timestamp"))
     # rows exactly at the watermark count as late, hence the extra second
@@ -68,9 +69,47 @@ def distinct_ratings_stream(stream: DataFrame, late_days: int = LATE_ROWS_ALLOWE
     return recent.dropDuplicates(["userId", "movieId", "rating", "rated_at"]).drop("rated_at")
 
 
+def _append_unseen(target: str, checkpoint: str, late_days: int):
+    """Add a batch's ratings that the target lacks, looking only at ratings recent enough to come again.
+
+    A batch that was stopped and runs again adds what is still missing. So that it then leaves
+    out the same late rows, the newest timestamp is noted for each batch.
+    """
+    def newest_after(batch_id: int) -> str:
+        return f"{checkpoint}/newest_rating/batch_id={batch_id}"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        newest = spark.read.schema("newest long").parquet(newest_after(batch_id - 1)).agg(F.max("newest")).first()[0]
+        in_time = F.lit(True) if newest is None else F.col("timestamp").isNull() | (F.col("timestamp") >= newest - late_days * 86_400)
+        arrived = distinct_ratings_stream(batch, late_days).where(in_time).alias("arrived")
+        seen = read_appended(spark, target).where(in_time).alias("seen")
+        same = [F.col(f"arrived.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in RATINGS_SCHEMA.names]
+        added = f"{target}/batch_id={batch_id}"
+        arrived.join(seen, same, "left_anti").write.mode("append").parquet(added)
+        latest = spark.read.schema(RATINGS_SCHEMA).parquet(added).agg(F.greatest(F.max("timestamp"), F.lit(newest).cast("bigint")).alias("newest"))
+        latest.write.mode("append").parquet(newest_after(batch_id))
+
+    return write, newest_after(-1)
+
+
+def start_distinct_append(stream: DataFrame, target: str, checkpoint: str, late_days: int = LATE_ROWS_ALLOWED_DAYS,
+                          available_now: bool = True, timeout_s: float | None = None):
+    """Append every distinct rating to a Parquet table exactly once, in a folder for each batch.
+
+    What was passed on before is looked up in the table itself, so however much arrives at once,
+    it is sorted on disk instead of being held in memory.
+    """
+    write, before_first = _append_unseen(target, checkpoint, late_days)
+    none = stream.sparkSession.range(0)
+    none.select(*(F.col("id").cast(f.dataType).alias(f.name) for f in RATINGS_SCHEMA.fields)).write.mode("ignore").parquet(f"{target}/batch_id=-1")
+    none.select(F.col("id").alias("newest")).write.mode("ignore").parquet(before_first)
+    return _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now, timeout_s)
+
+
 def read_appended(spark: SparkSession, target: str) -> DataFrame:
     """Committed rows of an append target (the sink's log hides partial files)."""
-    return spark.read.schema(RATINGS_SCHEMA).parquet(target)
+    return spark.read.schema(RATINGS_SCHEMA).parquet(target).select(*RATINGS_SCHEMA.names)
 
 
 def _log_batch(log_path: str):

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import random
 from collections import Counter, defaultdict
 from types import SimpleNamespace
@@ -400,6 +401,30 @@ def test_repeated_ratings_pass_once_over_restarts(spark, scratch, rows):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_distinct_ratings_are_appended_once_without_state_in_memory(spark, scratch, rows):
+    folder, target, checkpoint = (f"{scratch}/{name}" for name in ("film_ratings.parquet", "once", "checkpoint"))
+    parts = [rows[:1500], rows[1000:2500], rows[2500:] + [(None, 1, None, rows[0][3])] * 2]
+    near = [[(u, f, s, 1_000_000_000 + t % (50 * DAY)) for u, f, s, t in part] for part in parts]
+    for part in near:
+        spark.createDataFrame(part, tables.RATINGS_SCHEMA).repartition(2).write.mode("append").parquet(folder)
+        found = jobs.stream_ratings_once(spark, scratch, target, checkpoint)
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, set().union(*near)))
+    assert not os.path.exists(f"{checkpoint}/state")
+
+
+def test_stopped_batch_adds_what_is_missing_and_late_ratings_never_come_twice(spark, scratch):
+    folder, target, checkpoint = (f"{scratch}/{name}" for name in ("film_ratings.parquet", "once", "checkpoint"))
+    first = [(1, 1, 4.0, 0), (2, 1, 4.0, 500 * DAY)]
+    # as if a first run had been stopped after it had written one of the rows
+    spark.createDataFrame(first[1:], tables.RATINGS_SCHEMA).write.parquet(f"{target}/batch_id=0")
+    late = [(1, 1, 4.0, 0), (3, 1, 4.0, 439 * DAY)]
+    in_time = [(3, 1, 4.0, 440 * DAY), (2, 1, 4.0, 500 * DAY)]
+    for part in (first, late + in_time, in_time):
+        spark.createDataFrame(part, tables.RATINGS_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        found = jobs.stream_ratings_once(spark, scratch, target, checkpoint)
+    assert sorted(map(tuple, found.collect())) == sorted([*first, in_time[0]])
+
+
 def test_jobs_on_empty_ratings(spark, ratings):
     none = ratings.limit(0)
     for job in (A.rating_sessions, A.film_standing_at_rating, A.film_rating_bursts, SC.fair_film_scores, SM.similar_films):
