@@ -308,6 +308,13 @@ def test_misspelled_titles_match_brute_force(spark):
     assert got == want and any(d for d, _ in got.values()) and any(linked for _, linked in got.values())
 
 
+def test_title_distances_are_not_counted_beyond_the_limit(spark):
+    records = spark.createDataFrame([], "src_pos long, record string")
+    films = spark.createDataFrame([], "id long, imdb_id string, title string, original_title string, release_date date")
+    distance = plan_of(U.match_misspelled_films(records, films)).split("levenshtein(")[1]
+    assert " div 5" in distance.split(" AS ")[0]
+
+
 def test_market_totals_count_each_film_once(spark):
     both, one = "[{'name': 'Chad'}, {'name': 'Peru'}]", "[{'name': 'Peru'}]"
     films = [(1, both, "en", dt.date(1994, 1, 1), 5.0, 2, 1), (1, one, "fr", dt.date(1994, 1, 1), 7.0, 2, 1),
