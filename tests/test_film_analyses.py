@@ -308,6 +308,13 @@ def test_misspelled_titles_match_brute_force(spark):
     assert got == want and any(d for d, _ in got.values()) and any(linked for _, linked in got.values())
 
 
+def test_titles_that_share_scattered_pieces_are_not_compared(spark):
+    listed = spark.createDataFrame([("red lantern at night",), ("at red night lantern",)], "listed_title string")
+    titles = spark.createDataFrame([("red lantrn at nigt",)], "title string")
+    met = U.possible_parts(titles).join(U.title_parts(listed), ["size", "part", "text"])
+    assert {r["listed_title"] for r in met.collect()} == {"red lantern at night"}
+
+
 def test_title_distances_are_not_counted_beyond_the_limit(spark):
     records = spark.createDataFrame([], "src_pos long, record string")
     films = spark.createDataFrame([], "id long, imdb_id string, title string, original_title string, release_date date")
